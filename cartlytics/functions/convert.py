@@ -33,11 +33,14 @@ _FLOAT_JSON_TYPES = ["FLOAT", "DOUBLE"]
 # ---------------------------------------------------------------- text values
 
 
-def int_from_text(value: Column, sql_type: str = "bigint") -> Column:
+def int_from_text(value: Column, sql_type: str = "bigint", checked: bool = False) -> Column:
     """Integer from text: null or "" give 0; signed digits with edge white space give
-    their value; anything else (or a value out of range) gives null."""
+    their value; anything else (or a value out of range) gives null.
+
+    ``checked=True`` skips the digit pattern for input already validated with
+    :func:`int_text_is_bad` (a plain cast would also accept "5.0")."""
     stripped = strip(value)
-    parsed = F.when(stripped.rlike(INT_TEXT), stripped.try_cast(sql_type))
+    parsed = stripped.try_cast(sql_type) if checked else F.when(stripped.rlike(INT_TEXT), stripped.try_cast(sql_type))
     return F.when(value.isNull() | (value == F.lit("")), F.lit(0).cast(sql_type)).otherwise(parsed)
 
 

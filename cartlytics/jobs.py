@@ -8,10 +8,22 @@ in :mod:`cartlytics.plans`.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlytics.plans import approximate, baskets, dashboard, quality
-from cartlytics.sources.tables import read_order_products, read_orders
+from cartlytics.operators import payloads
+from cartlytics.plans import approximate, baskets, dashboard, ingest, quality
+from cartlytics.schemas import CLEAN_ORDER_SCALARS
+from cartlytics.session import spread_narrow_input, work_dir
+from cartlytics.sinks.warehouse import Warehouse
+from cartlytics.sources.tables import (
+    read_api_responses,
+    read_lake_files,
+    read_order_feed,
+    read_order_products,
+    read_orders,
+)
 
 
 def _o(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,3 +217,63 @@ def approx_basket_size_quantiles(spark, tables_dir):
 
 def approx_top_products(spark, tables_dir):
     return approximate.approx_top_products(_p(spark, tables_dir))
+
+
+# Fetch task over recorded API responses.
+def validate_api_responses(spark, tables_dir):
+    return ingest.validate_api_responses(spread_narrow_input(read_api_responses(spark, tables_dir)))
+
+
+def fetch_clean_stage_orders(spark, tables_dir):
+    """Clean the orders of every successful response, stage each run as one JSON
+    batch under a fresh folder of the session's checkpoint storage, and return
+    the clean orders (materialised once, then staged from that copy)."""
+    responses = spread_narrow_input(read_api_responses(spark, tables_dir))
+    parsed = payloads.parse_api_responses(responses)
+    clean = payloads.clean_api_orders(parsed).checkpoint()
+    ingest.stage_batches(clean, work_dir(spark, "lake"))
+    return clean.select("response_id", *CLEAN_ORDER_SCALARS, "products")
+
+
+# Raw order feed.
+def quarantine_feed_batches(spark, tables_dir):
+    return ingest.quarantine_feed_batches(spread_narrow_input(read_order_feed(spark, tables_dir)))
+
+
+def clean_feed_orders(spark, tables_dir):
+    return ingest.clean_feed_orders(spread_narrow_input(read_order_feed(spark, tables_dir)))
+
+
+def upsert_feed_orders(spark, tables_dir):
+    """Merge the feed into a fresh keyed table and return the table."""
+    table = f"latest_orders_{uuid.uuid4().hex[:10]}"
+    return ingest.upsert_feed_orders(spark, spread_narrow_input(read_order_feed(spark, tables_dir)), table, work_dir(spark, table))
+
+
+# Load task over the pending lake files.
+def inspect_lake_files(spark, tables_dir):
+    return ingest.inspect_lake_files(spread_narrow_input(read_lake_files(spark, tables_dir)))
+
+
+def _load_all_lake_files(spark, tables_dir):
+    wh = Warehouse(database=f"served_{uuid.uuid4().hex[:10]}", location=work_dir(spark, "warehouse"))
+    metrics = ingest.load_lake(spark, spread_narrow_input(read_lake_files(spark, tables_dir)), wh)
+    return wh, metrics
+
+
+def load_lake_orders(spark, tables_dir):
+    """Load every lake file into a fresh warehouse; return the orders table."""
+    wh, _ = _load_all_lake_files(spark, tables_dir)
+    return spark.table(wh.orders)
+
+
+def load_lake_order_products(spark, tables_dir):
+    """Load every lake file into a fresh warehouse; return the order_products table."""
+    wh, _ = _load_all_lake_files(spark, tables_dir)
+    return spark.table(wh.order_products)
+
+
+def load_run_metrics(spark, tables_dir):
+    """Load every lake file into a fresh warehouse; return the run's metrics."""
+    _, metrics = _load_all_lake_files(spark, tables_dir)
+    return ingest.metrics_frame(spark, metrics)

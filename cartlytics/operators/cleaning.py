@@ -34,30 +34,45 @@ def empty_array(element: T.DataType) -> Column:
     return F.array().cast(T.ArrayType(element))
 
 
-def clean_order_columns(
+def converted_order_columns(
     ints: dict[str, Column], gap: Column, eval_set: Column, products: Column
 ) -> list[Column]:
-    """The 11 clean scalars and the products column, from converted raw values.
-
-    ``ints`` holds the converted order integers, ``gap`` the converted gap in
-    double, ``products`` the already cleaned product array.
-    """
+    """Converted raw values as columns: order integers, the gap in double
+    (``_gap``), the eval set and the cleaned product array. Features are added
+    by :func:`with_order_features` in a second projection, so that the product
+    array and the gap are computed once even though several features read them."""
     return [
         ints["order_id"].alias("order_id"),
         ints["user_id"].alias("user_id"),
         ints["order_number"].alias("order_number"),
         ints["order_dow"].alias("order_dow"),
         ints["order_hour_of_day"].alias("order_hour_of_day"),
-        gap.cast("float").alias("days_since_prior_order"),
+        gap.alias("_gap"),
         eval_set.alias("eval_set"),
-        F.size(products).cast("bigint").alias("total_products"),
-        day_name(ints["order_dow"]).alias("order_day_name"),
-        first_order_flag(gap).alias("is_first_order"),
-        time_category(ints["order_hour_of_day"]).alias("order_time_category"),
         products.alias("products"),
     ]
 
 
+def with_order_features(converted: DataFrame, keep: list[str]) -> DataFrame:
+    """The ``keep`` columns, the 11 clean scalars and ``products``."""
+    gap = F.col("_gap")
+    return converted.select(
+        *keep,
+        "order_id",
+        "user_id",
+        "order_number",
+        "order_dow",
+        "order_hour_of_day",
+        gap.cast("float").alias("days_since_prior_order"),
+        "eval_set",
+        F.size("products").cast("bigint").alias("total_products"),
+        day_name(F.col("order_dow")).alias("order_day_name"),
+        first_order_flag(gap).alias("is_first_order"),
+        time_category(F.col("order_hour_of_day")).alias("order_time_category"),
+        "products",
+    )
+
+
 def clean_product(
     ints: dict[str, Column], name: Column, aisle: Column, department: Column
 ) -> Column:
@@ -85,7 +100,7 @@ def _feed_products(products: Column) -> Column:
     cleaned = F.transform(
         kept,
         lambda p: clean_product(
-            {f: int_from_text(p[f], t) for f, t in PRODUCT_INT_FIELDS.items()},
+            {f: int_from_text(p[f], t, checked=True) for f, t in PRODUCT_INT_FIELDS.items()},
             p["product_name"],
             p["aisle"],
             p["department"],
@@ -94,45 +109,56 @@ def _feed_products(products: Column) -> Column:
     return cleaned.cast(T.ArrayType(CLEAN_PRODUCT_SCHEMA))
 
 
-def feed_bad_values(feed: DataFrame) -> Column:
-    """Number of unconvertible scalars in one feed row: order integers, the gap
-    (where "" is unconvertible) and the integers of every product element."""
-    order_bad = [int_text_is_bad(F.col(f), t).cast("int") for f, t in ORDER_INT_FIELDS.items()]
+def _order_bad_values() -> Column:
+    """Unconvertible order scalars of one feed row: the integers, and the gap
+    when it is present but not decimal number text ("" included)."""
+    total = F.lit(0)
+    for f, t in ORDER_INT_FIELDS.items():
+        total = total + int_text_is_bad(F.col(f), t).cast("int")
     gap = F.col("days_since_prior_order")
-    gap_bad = (gap.isNotNull() & gap_from_text(gap).isNull()).cast("int")
-    products = F.coalesce(F.col("products"), empty_array(RAW_PRODUCT_TEXT_SCHEMA))
-
-    def product_bad(acc, p):
-        total = acc
-        for f, t in PRODUCT_INT_FIELDS.items():
-            total = total + int_text_is_bad(p[f], t).cast("int")
-        return total
-
-    lines_bad = F.aggregate(products, F.lit(0), product_bad)
-    total = lines_bad + gap_bad
-    for c in order_bad:
-        total = total + c
-    return total
-
-
-def clean_feed_rows(feed: DataFrame) -> DataFrame:
-    """Clean every feed row regardless of batch validity (unconvertible values
-    come out null); callers keep only valid batches."""
-    ints = {f: int_from_text(F.col(f), t) for f, t in ORDER_INT_FIELDS.items()}
+    return total + (gap.isNotNull() & gap_from_text(gap).isNull()).cast("int")
+
+
+def _product_bad_values(p: Column) -> Column:
+    total = F.lit(0)
+    for f, t in PRODUCT_INT_FIELDS.items():
+        total = total + int_text_is_bad(p[f], t).cast("int")
+    return F.when(p.isNull(), F.lit(0)).otherwise(total)
+
+
+def clean_feed_rows(feed: DataFrame, checked: bool = False) -> DataFrame:
+    """Clean every feed row. With ``checked=True`` the rows are known to come from
+    valid batches and the integer patterns are not re-tested."""
+    ints = {f: int_from_text(F.col(f), t, checked=checked) for f, t in ORDER_INT_FIELDS.items()}
     gap = gap_from_text(F.col("days_since_prior_order"))
     eval_set = text_or(F.col("eval_set"), "prior")
-    cols = clean_order_columns(ints, gap, eval_set, _feed_products(F.col("products")))
-    return feed.select("batch_id", "received_at", *cols)
+    cols = converted_order_columns(ints, gap, eval_set, _feed_products(F.col("products")))
+    return with_order_features(feed.select("batch_id", "received_at", *cols), ["batch_id", "received_at"])
 
 
 def quarantine_feed_batches(feed: DataFrame) -> DataFrame:
     """Feed batches holding any value the cleaning rules cannot convert, with the
-    batch's rows as stored and its count of bad values. Partial aggregation by
-    batch keeps a hot batch to one row per task before the shuffle."""
+    batch's rows as stored and its count of bad values.
+
+    The check is flat: each row is exploded into its product elements (an order
+    without products keeps one row) and every value is tested with plain,
+    code-generated column expressions; the order scalars and the row itself
+    count on the first element only. The sums per batch are partial
+    aggregates, so a hot batch is reduced map-side."""
+    exploded = feed.select(
+        "batch_id",
+        _order_bad_values().alias("order_bad"),
+        F.posexplode_outer("products").alias("pos", "p"),
+    )
+    first = F.coalesce(F.col("pos"), F.lit(0)) == 0
     return (
-        feed.select("batch_id", feed_bad_values(feed).alias("bad"))
+        exploded.select(
+            "batch_id",
+            F.when(first, 1).otherwise(0).alias("row"),
+            (F.when(first, F.col("order_bad")).otherwise(0) + _product_bad_values(F.col("p"))).alias("bad"),
+        )
         .groupBy("batch_id")
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.sum("bad").cast("bigint").alias("n_bad_values"))
+        .agg(F.sum("row").cast("bigint").alias("n_rows"), F.sum("bad").cast("bigint").alias("n_bad_values"))
         .where(F.col("n_bad_values") > 0)
     )
 
@@ -144,7 +170,7 @@ def clean_feed_orders(feed: DataFrame) -> DataFrame:
     shuffle join (with skew splitting) otherwise."""
     bad = quarantine_feed_batches(feed).select("batch_id")
     valid = feed.join(bad, "batch_id", "left_anti")
-    return clean_feed_rows(valid)
+    return clean_feed_rows(valid, checked=True)
 
 
 def latest_version_per_order(clean: DataFrame) -> DataFrame:

@@ -22,7 +22,6 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,25 +103,28 @@ def clean_feed_orders(feed: DataFrame) -> DataFrame:
     return cleaning.clean_feed_orders(feed)
 
 
-def upsert_feed_orders(spark: SparkSession, feed: DataFrame, target: str) -> DataFrame:
-    """Merge the latest clean version of every feed order into the table at
-    ``target`` (created when missing): new ids are inserted, changed ones
-    replaced. Re-running with the same feed changes nothing.
+LATEST_ORDERS_DDL = """
+  order_id BIGINT, user_id BIGINT, order_number BIGINT, order_dow SMALLINT, order_hour_of_day SMALLINT,
+  days_since_prior_order FLOAT, eval_set STRING, total_products BIGINT, order_day_name STRING,
+  is_first_order SMALLINT, order_time_category STRING, batch_id BIGINT, received_at TIMESTAMP
+"""
+
+
+def upsert_feed_orders(spark: SparkSession, feed: DataFrame, table: str, location: str) -> DataFrame:
+    """Merge the latest clean version of every feed order into the keyed table
+    ``table`` stored at ``location`` (created when missing): new ids are
+    inserted, changed ones replaced. Re-running with the same feed changes
+    nothing.
 
     The merged result is checkpointed to reliable storage before it overwrites
-    the target, so the overwrite never reads the files it replaces.
+    the table, so the overwrite never reads the files it replaces.
     """
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({LATEST_ORDERS_DDL}) USING parquet LOCATION '{location}'")
     updates = cleaning.latest_version_per_order(cleaning.clean_feed_orders(feed)).select(*cleaning.UPSERT_COLUMNS)
-    try:
-        current = spark.read.parquet(target).select(*cleaning.UPSERT_COLUMNS)
-        combined = current.unionByName(updates)
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        combined = updates
-    merged = cleaning.latest_version_per_order(combined).select(*cleaning.UPSERT_COLUMNS).checkpoint()
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    current = spark.table(table).select(*cleaning.UPSERT_COLUMNS)
+    merged = cleaning.latest_version_per_order(current.unionByName(updates)).select(*cleaning.UPSERT_COLUMNS)
+    merged.checkpoint().write.insertInto(table, overwrite=True)
+    return spark.table(table)
 
 
 # ------------------------------------------------------------------------ lake

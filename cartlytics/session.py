@@ -13,7 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -54,3 +54,17 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
+
+
+def spread_narrow_input(df: DataFrame) -> DataFrame:
+    """Redistribute an input that has fewer partitions than the cluster has cores.
+
+    Cleaning raw payloads is CPU-bound per row (array lambdas are interpreted),
+    so a small table read as one split would run on one core. Large inputs
+    already arrive in many splits and are returned unchanged: no extra shuffle
+    at scale. The round-robin repartition is deterministic on retry.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
