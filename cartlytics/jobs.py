@@ -16,8 +16,10 @@ from cartlytics.operators import payloads
 from cartlytics.plans import approximate, baskets, dashboard, ingest, quality
 from cartlytics.schemas import CLEAN_ORDER_SCALARS
 from cartlytics.session import spread_narrow_input, work_dir
-from cartlytics.sinks.warehouse import Warehouse
+from cartlytics.sinks.warehouse import Warehouse, ensure_tables
+from cartlytics.streaming import feed as feed_streams
 from cartlytics.sources.tables import (
+    ORDER_FEED_TABLE,
     read_api_responses,
     read_lake_files,
     read_order_feed,
@@ -277,3 +279,44 @@ def load_run_metrics(spark, tables_dir):
     """Load every lake file into a fresh warehouse; return the run's metrics."""
     _, metrics = _load_all_lake_files(spark, tables_dir)
     return ingest.metrics_frame(spark, metrics)
+
+
+# Streams over the raw order feed, read as a file stream of the feed table.
+def _feed_stream(spark, tables_dir):
+    return feed_streams.read_feed_stream(spark, tables_dir, file_glob=f"{ORDER_FEED_TABLE}.parquet")
+
+
+def _drain(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_orders_per_window(spark, tables_dir):
+    """Stream the feed to the end; return rows and distinct orders per ten-minute window."""
+    root = work_dir(spark, "orders_per_window")
+    _drain(feed_streams.start_orders_per_window(_feed_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint"))
+    return feed_streams.orders_per_window(spark, f"{root}/out")
+
+
+def stream_dedup_feed_orders(spark, tables_dir):
+    """Stream the feed to the end; return the first arrival of every order id."""
+    root = work_dir(spark, "first_arrivals")
+    _drain(feed_streams.start_first_arrivals(_feed_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint"))
+    return feed_streams.first_arrivals(spark, f"{root}/out")
+
+
+def stream_department_running_totals(spark, tables_dir):
+    """Stream the feed to the end; return the line count per department."""
+    root = work_dir(spark, "department_totals")
+    _drain(feed_streams.start_department_totals(_feed_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint"))
+    return feed_streams.department_totals(spark, f"{root}/out")
+
+
+def stream_refresh_latest_batch(spark, tables_dir):
+    """Run the refresh stream over the whole feed; return the served orders table."""
+    root = work_dir(spark, "refresh")
+    wh = Warehouse(database=f"served_{uuid.uuid4().hex[:10]}", location=f"{root}/warehouse")
+    ensure_tables(spark, wh)
+    _drain(feed_streams.start_refresh(spark, _feed_stream(spark, tables_dir), f"{root}/state", wh, f"{root}/checkpoint"))
+    return spark.table(wh.orders)

@@ -136,9 +136,8 @@ def clean_feed_rows(feed: DataFrame, checked: bool = False) -> DataFrame:
     return with_order_features(feed.select("batch_id", "received_at", *cols), ["batch_id", "received_at"])
 
 
-def quarantine_feed_batches(feed: DataFrame) -> DataFrame:
-    """Feed batches holding any value the cleaning rules cannot convert, with the
-    batch's rows as stored and its count of bad values.
+def feed_batch_stats(feed: DataFrame) -> DataFrame:
+    """Per feed batch: rows as stored, unconvertible values and first arrival.
 
     The check is flat: each row is exploded into its product elements (an order
     without products keeps one row) and every value is tested with plain,
@@ -147,6 +146,7 @@ def quarantine_feed_batches(feed: DataFrame) -> DataFrame:
     aggregates, so a hot batch is reduced map-side."""
     exploded = feed.select(
         "batch_id",
+        "received_at",
         _order_bad_values().alias("order_bad"),
         F.posexplode_outer("products").alias("pos", "p"),
     )
@@ -154,12 +154,26 @@ def quarantine_feed_batches(feed: DataFrame) -> DataFrame:
     return (
         exploded.select(
             "batch_id",
+            "received_at",
             F.when(first, 1).otherwise(0).alias("row"),
             (F.when(first, F.col("order_bad")).otherwise(0) + _product_bad_values(F.col("p"))).alias("bad"),
         )
         .groupBy("batch_id")
-        .agg(F.sum("row").cast("bigint").alias("n_rows"), F.sum("bad").cast("bigint").alias("n_bad_values"))
+        .agg(
+            F.sum("row").cast("bigint").alias("n_rows"),
+            F.sum("bad").cast("bigint").alias("n_bad_values"),
+            F.min("received_at").alias("first_received_at"),
+        )
+    )
+
+
+def quarantine_feed_batches(feed: DataFrame) -> DataFrame:
+    """Feed batches holding any value the cleaning rules cannot convert, with the
+    batch's rows as stored and its count of bad values."""
+    return (
+        feed_batch_stats(feed)
         .where(F.col("n_bad_values") > 0)
+        .select("batch_id", "n_rows", "n_bad_values")
     )
 
 

@@ -49,18 +49,6 @@ def approx_basket_size_quantiles(
     )
 
 
-def _merge_summary(summary: pd.Series, counts: pd.Series, capacity: int) -> pd.Series:
-    """Add ``counts`` to a Misra-Gries summary and shrink it back to ``capacity``
-    counters by subtracting the (capacity+1)-th largest count (the mergeable
-    form of the summary). Each kept counter then underestimates its key by at
-    most n / (capacity + 1) over all n keys seen."""
-    combined = summary.add(counts, fill_value=0)
-    if len(combined) > capacity:
-        cut = combined.nlargest(capacity + 1).iloc[-1]
-        combined = combined[combined > cut] - cut
-    return combined
-
-
 def approx_top_products(lines: DataFrame, share: float = 0.01, epsilon: float = 0.001) -> DataFrame:
     """Every product id holding at least ``share`` of all lines, with its count.
 
@@ -75,10 +63,21 @@ def approx_top_products(lines: DataFrame, share: float = 0.01, epsilon: float =
     """
     capacity = int(math.ceil(1.0 / epsilon))
 
+    # Defined here so that they travel to the executors with the task.
+    def merge_summary(summary: pd.Series, counts: pd.Series) -> pd.Series:
+        # Add the counts, then shrink back to `capacity` counters by subtracting
+        # the (capacity+1)-th largest count: the mergeable Misra-Gries step. A
+        # kept counter underestimates its key by at most n / (capacity + 1).
+        combined = summary.add(counts, fill_value=0)
+        if len(combined) > capacity:
+            cut = combined.nlargest(capacity + 1).iloc[-1]
+            combined = combined[combined > cut] - cut
+        return combined
+
     def summarise(batches):
         summary = pd.Series(dtype="int64")
         for batch in batches:
-            summary = _merge_summary(summary, batch["product_id"].value_counts(), capacity)
+            summary = merge_summary(summary, batch["product_id"].value_counts())
         if len(summary):
             yield pd.DataFrame({"product_id": summary.index.astype("int64"), "n_est": summary.values.astype("int64")})
 

@@ -173,6 +173,7 @@ class LakeBatch:
 
     orders: DataFrame
     lines: DataFrame
+    files: DataFrame
     files_found: int
     orders_read: int
     lines_read: int
@@ -207,9 +208,10 @@ def prepare_lake_batch(lake: DataFrame, load_time: dt.datetime) -> LakeBatch:
         ts = F.lit(load_time).cast("timestamp")
         orders = payloads.lake_order_rows(parsed, ts).checkpoint()
         lines = payloads.lake_line_rows(parsed, ts).checkpoint()
+        files = parsed.select("file_path", "n_orders", "n_lines").checkpoint()
     finally:
         parsed.unpersist()
-    return LakeBatch(orders, lines, int(stats["files"]), int(stats["orders"]), int(stats["lines"]))
+    return LakeBatch(orders, lines, files, int(stats["files"]), int(stats["orders"]), int(stats["lines"]))
 
 
 def load_lake(
