@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlytics.operators import payloads
-from cartlytics.plans import approximate, baskets, dashboard, ingest, quality
+from cartlytics.plans import approximate, baskets, dashboard, ingest, mining, models, quality, snapshot
 from cartlytics.schemas import CLEAN_ORDER_SCALARS
 from cartlytics.session import spread_narrow_input, work_dir
 from cartlytics.sinks.warehouse import Warehouse, ensure_tables
@@ -320,3 +320,35 @@ def stream_refresh_latest_batch(spark, tables_dir):
     ensure_tables(spark, wh)
     _drain(feed_streams.start_refresh(spark, _feed_stream(spark, tables_dir), f"{root}/state", wh, f"{root}/checkpoint"))
     return spark.table(wh.orders)
+
+
+# Market-basket mining.
+def product_pair_counts(spark, tables_dir):
+    return mining.product_pair_counts(_p(spark, tables_dir))
+
+
+def association_rules(spark, tables_dir):
+    return mining.association_rules(_p(spark, tables_dir))
+
+
+def frequent_itemsets(spark, tables_dir):
+    return mining.frequent_itemsets(_p(spark, tables_dir))
+
+
+# Models.
+def reorder_probability_model(spark, tables_dir):
+    scored = models.reorder_probability_model(_o(spark, tables_dir), _p(spark, tables_dir))
+    return scored.select("order_id", "product_id", "reorder_probability")
+
+
+def next_basket_products(spark, tables_dir):
+    return models.next_basket_products(_o(spark, tables_dir), _p(spark, tables_dir))
+
+
+def user_segments(spark, tables_dir):
+    return models.user_segments(_o(spark, tables_dir), _p(spark, tables_dir))
+
+
+# Publishing.
+def dashboard_snapshot(spark, tables_dir):
+    return snapshot.dashboard_snapshot(_o(spark, tables_dir), _p(spark, tables_dir))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from cartlytics import jobs
-from cartlytics.plans import baskets, dashboard, quality
+from cartlytics.plans import baskets, dashboard, mining, quality
 from tests.conftest import compare_with_sql, tables_dir
 
 # (report, its SQL, whether the row order is part of the result)
@@ -57,6 +57,8 @@ CASES = [
     ("preview_rows", quality.PREVIEW_ROWS_SQL, True),
     ("dedupe_basket_orders", quality.DEDUPE_BASKET_ORDERS_SQL, False),
     ("table_quality_report", quality.TABLE_QUALITY_REPORT_SQL, False),
+    ("product_pair_counts", mining.PRODUCT_PAIR_COUNTS_SQL, True),
+    ("association_rules", mining.ASSOCIATION_RULES_SQL, False),
 ]
 
 
