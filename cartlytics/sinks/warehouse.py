@@ -113,4 +113,8 @@ def full_refresh(spark: SparkSession, wh: Warehouse, orders: DataFrame, lines: D
     )
     o.write.insertInto(wh.orders, overwrite=True)
     p.write.insertInto(wh.order_products, overwrite=True)
+    # A streaming micro-batch writes through its own session; drop the
+    # caller's cached file listings so that its readers see the new files.
+    spark.catalog.refreshTable(wh.orders)
+    spark.catalog.refreshTable(wh.order_products)
     return {"orders_written": int(o_obs.get["n"]), "lines_written": int(p_obs.get["n"])}
