@@ -10,7 +10,6 @@ adding to it: together with the query checkpoint the result is exactly-once.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,11 +34,8 @@ def latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     return newest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
-def latest_or_none(spark: SparkSession, path: str, keys: list[str]) -> DataFrame | None:
-    """:func:`latest`, or None when nothing has been written yet."""
-    try:
-        return latest(spark, path, keys)
-    except AnalysisException as err:
-        if err.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
+
+def ensure_log(spark: SparkSession, path: str, schema: str) -> None:
+    """Write an empty baseline epoch (-1) so that readers find the log before the
+    first micro-batch; rewriting it on every start is harmless."""
+    write_epoch(spark.createDataFrame([], schema), -1, path)

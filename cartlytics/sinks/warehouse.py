@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlytics.schemas import ORDER_PRODUCTS_COLUMNS, ORDERS_COLUMNS
@@ -106,15 +106,13 @@ def full_refresh(spark: SparkSession, wh: Warehouse, orders: DataFrame, lines: D
     by position into the declared layout.
     """
     ensure_tables(spark, wh)
-    o_obs, p_obs = Observation("orders_written"), Observation("lines_written")
-    o = clustered(orders.select(*ORDERS_COLUMNS), ORDERS_SORT_KEY).observe(o_obs, F.count(F.lit(1)).alias("n"))
-    p = clustered(lines.select(*ORDER_PRODUCTS_COLUMNS), ORDER_PRODUCTS_SORT_KEY).observe(
-        p_obs, F.count(F.lit(1)).alias("n")
+    clustered(orders.select(*ORDERS_COLUMNS), ORDERS_SORT_KEY).write.insertInto(wh.orders, overwrite=True)
+    clustered(lines.select(*ORDER_PRODUCTS_COLUMNS), ORDER_PRODUCTS_SORT_KEY).write.insertInto(
+        wh.order_products, overwrite=True
     )
-    o.write.insertInto(wh.orders, overwrite=True)
-    p.write.insertInto(wh.order_products, overwrite=True)
     # A streaming micro-batch writes through its own session; drop the
     # caller's cached file listings so that its readers see the new files.
     spark.catalog.refreshTable(wh.orders)
     spark.catalog.refreshTable(wh.order_products)
-    return {"orders_written": int(o_obs.get["n"]), "lines_written": int(p_obs.get["n"])}
+    # Rows written, read back from the new files (Parquet footers carry the counts).
+    return {"orders_written": spark.table(wh.orders).count(), "lines_written": spark.table(wh.order_products).count()}

@@ -24,6 +24,7 @@ from cartlytics.sinks import changelog
 from cartlytics.sinks.warehouse import Warehouse, full_refresh
 
 _SCHEME = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//)?"
+LOAD_LOG_SCHEMA = "file_path string, orders_loaded bigint, lines_loaded bigint"
 
 
 def _without_scheme(path: str) -> str:
@@ -113,6 +114,8 @@ def start_lake_loader(
 ) -> StreamingQuery:
     """Start loading the lake as a stream. ``state_dir`` holds the checkpoint,
     the load log and the rejected-file log."""
+    changelog.ensure_log(spark, f"{state_dir}/load_log", LOAD_LOG_SCHEMA)
+    changelog.ensure_log(spark, f"{state_dir}/rejected", "file_path string, reason string")
     stream = read_lake_stream(spark, lake_dir, files_per_refresh)
     sink = _refresh_files(spark, wh, f"{state_dir}/load_log", f"{state_dir}/rejected", lake_dir, archive_dir)
     return (
@@ -126,7 +129,6 @@ def start_lake_loader(
 
 def load_log(spark: SparkSession, state_dir: str) -> DataFrame:
     """One row per loaded file: orders and lines it contributed."""
-    log = changelog.latest_or_none(spark, f"{state_dir}/load_log", ["file_path"])
-    if log is None:
-        return spark.createDataFrame([], "file_path string, orders_loaded bigint, lines_loaded bigint")
-    return log.select("file_path", "orders_loaded", "lines_loaded")
+    return changelog.latest(spark, f"{state_dir}/load_log", ["file_path"]).select(
+        "file_path", "orders_loaded", "lines_loaded"
+    )
