@@ -22,6 +22,10 @@ STRIP_CHARS = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# The same 29 characters as a DuckDB string expression, for SQL statements of
+# the reports that strip text.
+DUCKDB_STRIP_CHARS = "||".join(f"chr({ord(c)})" for c in STRIP_CHARS)
+
 
 def strip(value: Column) -> Column:
     """Remove edge white space (the Python ``str.strip()`` set); null stays null."""

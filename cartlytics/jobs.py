@@ -16,7 +16,7 @@ from cartlytics.operators import payloads
 from cartlytics.plans import approximate, baskets, dashboard, ingest, mining, models, quality, snapshot
 from cartlytics.schemas import CLEAN_ORDER_SCALARS
 from cartlytics.session import spread_narrow_input, work_dir
-from cartlytics.sinks.warehouse import Warehouse, ensure_tables
+from cartlytics.sinks.warehouse import Warehouse, describe_tables, ensure_tables
 from cartlytics.streaming import feed as feed_streams
 from cartlytics.sources.tables import (
     ORDER_FEED_TABLE,
@@ -231,9 +231,9 @@ def fetch_clean_stage_orders(spark, tables_dir):
     batch under a fresh folder of the session's checkpoint storage, and return
     the clean orders (materialised once, then staged from that copy)."""
     responses = spread_narrow_input(read_api_responses(spark, tables_dir))
-    parsed = payloads.parse_api_responses(responses)
+    parsed = payloads.parse_api_responses(responses).checkpoint()
     clean = payloads.clean_api_orders(parsed).checkpoint()
-    ingest.stage_batches(clean, work_dir(spark, "lake"))
+    ingest.stage_batches(spark, parsed, clean, work_dir(spark, "lake"))
     return clean.select("response_id", *CLEAN_ORDER_SCALARS, "products")
 
 
@@ -352,3 +352,10 @@ def user_segments(spark, tables_dir):
 # Publishing.
 def dashboard_snapshot(spark, tables_dir):
     return snapshot.dashboard_snapshot(_o(spark, tables_dir), _p(spark, tables_dir))
+
+
+def describe_served_tables(spark, tables_dir):
+    """Load every lake file into a fresh warehouse and describe its two tables:
+    one row per column with its type, nullability and comment."""
+    wh, _ = _load_all_lake_files(spark, tables_dir)
+    return describe_tables(spark, wh)

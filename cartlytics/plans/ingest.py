@@ -20,6 +20,8 @@ each order.
 from __future__ import annotations
 
 import datetime as dt
+import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 
 from cartlytics.operators import cleaning, payloads
 from cartlytics.schemas import CLEAN_ORDER_SCALARS
+from cartlytics.sinks import files as files_io
 from cartlytics.sinks.warehouse import Warehouse, full_refresh
 
 STAGE_PREFIX = "orders_"
@@ -68,27 +71,54 @@ def batch_name(fetched_at: Column) -> Column:
     return F.concat(F.lit(STAGE_PREFIX), F.date_format(fetched_at, STAGE_TIME_FORMAT))
 
 
-def stage_batches(clean: DataFrame, lake_dir: str) -> None:
-    """Write each successful run as one UTF-8 JSON Lines batch under
-    ``<lake_dir>/batch=orders_<yyyyMMdd_HHmmss>/``. Rows of one run are sent to
-    one writer so that a run is one file; JSON Lines keeps the file splittable."""
-    named = clean.withColumn("batch", batch_name(F.col("fetched_at")))
-    (
-        named.repartition("batch")
-        .sortWithinPartitions("batch", "response_id", "position")
-        .drop("fetched_at", "position", "response_id")
-        .write.mode("append")
-        .option("encoding", "UTF-8")
-        .partitionBy("batch")
-        .json(lake_dir)
-    )
-
+def stage_batches(spark: SparkSession, parsed: DataFrame, clean: DataFrame, lake_dir: str) -> list[str]:
+    """Stage every successful run as one UTF-8 JSON file
+    ``<lake_dir>/orders_<yyyyMMdd_HHmmss>.json`` holding the array of its clean
+    orders, in body order (a run without orders stages ``[]``). Returns the
+    staged paths.
 
-def fetch_and_stage(responses: DataFrame, lake_dir: str) -> DataFrame:
+    One run is one API body, so its array is bounded by the body's size; the
+    runs are written in parallel into a hidden staging folder (invisible to
+    lake readers) and then moved into place. Two runs fetched in the same
+    second get the response id appended to the name.
+    """
+    order_json = F.to_json(F.struct(*CLEAN_ORDER_SCALARS, "products"))
+    arrays = clean.groupBy("response_id").agg(
+        F.array_sort(F.collect_list(F.struct("position", order_json.alias("json")))).alias("items")
+    )
+    runs = parsed.where(F.col("outcome") == "ok").select("response_id", batch_name(F.col("fetched_at")).alias("batch"))
+    files = runs.join(arrays, "response_id", "left").select(
+        "batch",
+        "response_id",
+        F.concat(
+            F.lit("["),
+            F.coalesce(F.array_join(F.transform("items", lambda x: x["json"]), ",\n"), F.lit("")),
+            F.lit("]"),
+        ).alias("value"),
+    )
+    staging = f"{lake_dir.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
+    files.repartition("response_id").write.partitionBy("batch", "response_id").text(staging)
+    written = sorted(files_io.list_files(spark, staging, ".txt"))
+    by_batch: dict[str, list[tuple[str, str]]] = {}
+    for path in written:
+        batch = re.search(r"batch=([^/]+)", path).group(1)
+        response = re.search(r"response_id=([^/]+)", path).group(1)
+        by_batch.setdefault(batch, []).append((response, path))
+    staged = []
+    for batch, items in sorted(by_batch.items()):
+        for response, path in items:
+            name = batch if len(items) == 1 else f"{batch}_{response}"
+            target = f"{lake_dir.rstrip('/')}/{name}.json"
+            files_io.move(spark, path, target)
+            staged.append(target)
+    return staged
+
+
+def fetch_and_stage(spark: SparkSession, responses: DataFrame, lake_dir: str) -> DataFrame:
     """Run the fetch task: stage the clean orders of every successful run and
     return the per-run report (orders received and cleaned)."""
-    parsed = payloads.parse_api_responses(responses)
-    stage_batches(payloads.clean_api_orders(parsed), lake_dir)
+    parsed = payloads.parse_api_responses(responses).checkpoint()
+    stage_batches(spark, parsed, payloads.clean_api_orders(parsed), lake_dir)
     return fetch_run_report(responses)
 
 
@@ -249,10 +279,11 @@ def read_lake_dir(spark: SparkSession, lake_dir: str) -> DataFrame:
     as rows ``(file_path, modified_at, size_bytes, content)``. A whole file is
     one row, so one file is read by one task."""
     files = (
-        spark.read.option("wholetext", True)
+        spark.read.format("text")
+        .option("wholetext", True)
         .option("pathGlobFilter", "*.json")
         .option("recursiveFileLookup", True)
-        .text(lake_dir)
+        .load(lake_dir)
     )
     return files.select(
         F.col("_metadata.file_path").alias("file_path"),

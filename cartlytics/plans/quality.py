@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlytics.functions.text import strip
+from cartlytics.functions.text import DUCKDB_STRIP_CHARS, strip
 from cartlytics.schemas import ORDERS_COLUMNS
 
 
@@ -23,11 +23,12 @@ SELECT 'order_products', COUNT(*) FROM order_products
 """
 
 
-def preview_rows(orders: DataFrame, n: int = 5) -> DataFrame:
+def preview_rows(orders: DataFrame, n: int = 5, columns: list[str] | None = None) -> DataFrame:
     """The first ``n`` orders in storage order (user, order, then every other column),
-    whole rows; planned as a top-n heap per partition, not a full sort."""
+    whole rows or only ``columns``; planned as a top-n heap per partition, not a
+    full sort."""
     sort_keys = ["user_id", "order_id"] + [c for c in ORDERS_COLUMNS if c not in ("user_id", "order_id")]
-    return orders.select(*ORDERS_COLUMNS).orderBy(*sort_keys).limit(n)
+    return orders.select(*ORDERS_COLUMNS).orderBy(*sort_keys).limit(n).select(*(columns or ORDERS_COLUMNS))
 
 
 PREVIEW_ROWS_SQL = """
@@ -99,12 +100,7 @@ def table_quality_report(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-# Python's str.strip() set plus nothing else, spelled for DuckDB's trim().
-_DUCK_STRIP = (
-    "chr(9)||chr(10)||chr(11)||chr(12)||chr(13)||chr(28)||chr(29)||chr(30)||chr(31)||chr(32)||chr(133)||chr(160)"
-    "||chr(5760)||chr(8192)||chr(8193)||chr(8194)||chr(8195)||chr(8196)||chr(8197)||chr(8198)||chr(8199)"
-    "||chr(8200)||chr(8201)||chr(8202)||chr(8232)||chr(8233)||chr(8239)||chr(8287)||chr(12288)"
-)
+_DUCK_STRIP = DUCKDB_STRIP_CHARS
 
 TABLE_QUALITY_REPORT_SQL = f"""
 SELECT 'basket_orders' AS table_name, check_name, n_rows FROM (

@@ -116,3 +116,15 @@ def full_refresh(spark: SparkSession, wh: Warehouse, orders: DataFrame, lines: D
     spark.catalog.refreshTable(wh.order_products)
     # Rows written, read back from the new files (Parquet footers carry the counts).
     return {"orders_written": spark.table(wh.orders).count(), "lines_written": spark.table(wh.order_products).count()}
+
+
+def describe_tables(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The served tables' columns as rows (table_name, column, data_type,
+    nullable, comment), from the catalog."""
+    rows = []
+    for table in spark.catalog.listTables(wh.database):
+        for col in spark.catalog.listColumns(table.name, wh.database):
+            rows.append((table.name, col.name, col.dataType, bool(col.nullable), col.description))
+    return spark.createDataFrame(
+        rows, "table_name string, column string, data_type string, nullable boolean, comment string"
+    )

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartlytics.plans import ingest
 from cartlytics.sinks import changelog
+from cartlytics.sinks import files as files_io
 from cartlytics.sinks.warehouse import Warehouse, full_refresh
 
 _SCHEME = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//)?"
@@ -64,17 +65,11 @@ def read_lake_stream(spark: SparkSession, lake_dir: str, files_per_refresh: int
 
 def _archive(spark: SparkSession, sources: list[str], lake_dir: str, archive_dir: str) -> None:
     """Move loaded files under ``archive_dir``, keeping their path in the lake."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     root = _without_scheme(lake_dir).rstrip("/") + "/"
     for source in sources:
-        src = jvm.org.apache.hadoop.fs.Path(source)
-        fs = src.getFileSystem(conf)
         plain = _without_scheme(source)
         rel = plain[len(root):] if plain.startswith(root) else plain.lstrip("/")
-        dst = jvm.org.apache.hadoop.fs.Path(f"{archive_dir.rstrip('/')}/{rel}")
-        fs.mkdirs(dst.getParent())
-        fs.rename(src, dst)
+        files_io.move(spark, source, f"{archive_dir.rstrip('/')}/{rel}")
 
 
 def _refresh_files(spark: SparkSession, wh: Warehouse, log_dir: str, rejected_dir: str, lake_dir: str, archive_dir: str | None):

@@ -95,13 +95,17 @@ def test_api_clean_orders(responses):
 
 def test_fetch_and_stage_writes_one_batch_per_run(spark, responses, tmp_path):
     lake = str(tmp_path / "lake")
-    report = {r["response_id"]: r for r in ingest.fetch_and_stage(responses, lake).collect()}
+    report = {r["response_id"]: r for r in ingest.fetch_and_stage(spark, responses, lake).collect()}
     assert report[1]["orders_received"] == 2 and report[1]["orders_cleaned"] == 2
     assert report[8]["orders_received"] == 1 and report[8]["orders_cleaned"] == 0
-    batches = [p.name for p in (tmp_path / "lake").iterdir() if p.name.startswith("batch=")]
-    assert batches == ["batch=orders_20260304_194001"]
-    staged = spark.read.json(lake)
-    assert staged.count() == 2
+    ok_runs = sorted(k for k, (outcome, _) in EXPECTED_OUTCOMES.items() if outcome == "ok")
+    staged = sorted(p.name for p in (tmp_path / "lake").iterdir() if p.name.endswith(".json"))
+    assert staged == sorted(f"orders_20260304_194001_{k}.json" for k in ok_runs)
+    contents = {p.name: json.loads(p.read_text(encoding="utf-8")) for p in (tmp_path / "lake").glob("*.json")}
+    assert [o["order_id"] for o in contents["orders_20260304_194001_1.json"]] == [11, 12]
+    assert contents["orders_20260304_194001_10.json"] == []
+    loaded = ingest.inspect_lake_files(ingest.read_lake_dir(spark, lake)).collect()
+    assert sorted((r["shape"], r["n_orders"]) for r in loaded) == [("array", 0), ("array", 0), ("array", 2)]
 
 
 # ------------------------------------------------------------------ lake files
