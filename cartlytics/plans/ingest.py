@@ -150,7 +150,7 @@ def upsert_feed_orders(spark: SparkSession, feed: DataFrame, table: str, locatio
     the table, so the overwrite never reads the files it replaces.
     """
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({LATEST_ORDERS_DDL}) USING parquet LOCATION '{location}'")
-    updates = cleaning.latest_version_per_order(cleaning.clean_feed_orders(feed)).select(*cleaning.UPSERT_COLUMNS)
+    updates = cleaning.clean_feed_orders(feed).select(*cleaning.UPSERT_COLUMNS)
     current = spark.table(table).select(*cleaning.UPSERT_COLUMNS)
     merged = cleaning.latest_version_per_order(current.unionByName(updates)).select(*cleaning.UPSERT_COLUMNS)
     merged.checkpoint().write.insertInto(table, overwrite=True)

@@ -16,6 +16,7 @@ most ``1/min_support``, so no collected basket can grow with the data.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -114,20 +115,25 @@ ORDER BY lift DESC, antecedent, consequent
 def frequent_itemsets(lines: DataFrame, min_support: float = 0.01) -> DataFrame:
     """Every product set, of any size, held by at least ``min_support`` of the
     baskets: its products ascending, its basket count and its support."""
-    items = basket_items(lines)
-    n = basket_count(items)
-    counts = product_basket_counts(items)
-    frequent = counts.where(F.col("n_baskets") >= F.lit(min_support) * n).select("product_id")
-    kept = items.join(frequent, "product_id", "left_semi")
-    trimmed = kept.groupBy("order_id").agg(F.collect_set("product_id").alias("items"))
-    # Every basket takes part, also those without a frequent product, so that
-    # FP-growth's threshold is taken over all N baskets.
-    baskets = items.select("order_id").distinct().join(trimmed, "order_id", "left").select(
-        F.coalesce(F.col("items"), F.array().cast("array<bigint>")).alias("items")
-    )
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(baskets)
-    return model.freqItemsets.select(
-        F.array_sort("items").alias("items"),
-        F.col("freq").cast("bigint").alias("n_baskets"),
-        (F.col("freq").cast("double") / n).alias("support"),
-    ).orderBy(F.col("n_baskets").desc(), "items")
+    # FP-growth runs several jobs over the baskets; they are built once.
+    items = basket_items(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = items.select("order_id").distinct().count()
+        counts = product_basket_counts(items)
+        frequent = counts.where(F.col("n_baskets") >= F.lit(min_support) * F.lit(n)).select("product_id")
+        kept = items.join(frequent, "product_id", "left_semi")
+        trimmed = kept.groupBy("order_id").agg(F.collect_set("product_id").alias("items"))
+        # Every basket takes part, also those without a frequent product, so that
+        # FP-growth's threshold is taken over all N baskets.
+        baskets = items.select("order_id").distinct().join(trimmed, "order_id", "left").select(
+            F.coalesce(F.col("items"), F.array().cast("array<bigint>")).alias("items")
+        )
+        model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(baskets)
+        itemsets = model.freqItemsets.select(
+            F.array_sort("items").alias("items"),
+            F.col("freq").cast("bigint").alias("n_baskets"),
+            (F.col("freq").cast("double") / F.lit(n)).alias("support"),
+        ).checkpoint()
+    finally:
+        items.unpersist()
+    return itemsets.orderBy(F.col("n_baskets").desc(), "items")

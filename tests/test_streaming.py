@@ -106,3 +106,30 @@ def test_lake_stream_loads_each_file_once(spark, tmp_path):
     assert sorted(os.listdir(os.path.join(lake, "s"))) == ["orders_4.json"]
     assert sorted(os.listdir(os.path.join(archive, "s"))) == ["orders_1.json", "orders_2.json", "orders_3.json"]
     assert sorted(r["order_id"] for r in spark.table(wh.orders).collect()) == [20, 21, 22, 23]
+
+
+def test_refresh_with_late_rows_across_micro_batches(spark, tmp_path):
+    folder = tables_dir("sf0.01")
+    feed_dir = str(tmp_path / "feed")
+    os.makedirs(feed_dir)
+    con = duckdb.connect()
+    src = os.path.join(folder, "order_feed.parquet")
+    # Every feed batch is split over two deliveries, so the second micro-batch
+    # brings late rows of batches the first one already applied.
+    for part, cond in (("1", "hash(order_id) % 2 = 0"), ("2", "hash(order_id) % 2 = 1")):
+        con.execute(f"COPY (SELECT * FROM read_parquet('{src}') WHERE {cond}) TO '{feed_dir}/{part}.tmp' (FORMAT parquet)")
+        os.rename(f"{feed_dir}/{part}.tmp", f"{feed_dir}/{part}.parquet")
+        os.utime(f"{feed_dir}/{part}.parquet", (1_700_000_000 + int(part), 1_700_000_000 + int(part)))
+    wh = Warehouse("served_late_rows_test", str(tmp_path / "wh"))
+    stream = feed_streams.read_feed_stream(spark, feed_dir, max_files=1)
+    q = feed_streams.start_refresh(spark, stream, str(tmp_path / "state"), wh, str(tmp_path / "ckpt"))
+    q.awaitTermination()
+    assert q.exception() is None
+    feed = spark.read.parquet(src)
+    stats = cleaning.feed_batch_stats(feed).where(F.col("n_bad_values") == 0)
+    latest = stats.orderBy(F.col("first_received_at").desc(), F.col("batch_id").desc()).first()["batch_id"]
+    clean = cleaning.clean_feed_rows(feed.where(F.col("batch_id") == latest), checked=True)
+    expected_orders = flatten.to_orders(clean, dt.datetime(2000, 1, 1)).drop("ingested_at")
+    expected_lines = flatten.to_order_products(clean, dt.datetime(2000, 1, 1)).drop("ingested_at")
+    assert_same_rows(spark.table(wh.orders).drop("ingested_at").collect(), expected_orders.collect())
+    assert_same_rows(spark.table(wh.order_products).drop("ingested_at").collect(), expected_lines.collect())
