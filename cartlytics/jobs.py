@@ -359,3 +359,20 @@ def describe_served_tables(spark, tables_dir):
     one row per column with its type, nullability and comment."""
     wh, _ = _load_all_lake_files(spark, tables_dir)
     return describe_tables(spark, wh)
+
+
+# Further reports.
+def product_reorder_interval(spark, tables_dir):
+    return baskets.product_reorder_interval(_o(spark, tables_dir), _p(spark, tables_dir))
+
+
+def department_hour_heatmap(spark, tables_dir):
+    return baskets.department_hour_heatmap(_o(spark, tables_dir), _p(spark, tables_dir))
+
+
+def user_retention_by_order_number(spark, tables_dir):
+    return dashboard.user_retention_by_order_number(_o(spark, tables_dir))
+
+
+def aisle_pair_counts(spark, tables_dir):
+    return mining.aisle_pair_counts(_p(spark, tables_dir))

@@ -254,3 +254,49 @@ SELECT COALESCE(o.order_id, p.order_id) AS order_id,
 FROM o FULL OUTER JOIN p ON o.order_id = p.order_id
 """
 
+
+
+def product_reorder_interval(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per product: how many joined lines were reorders, and the mean days since
+    the prior order over those lines (2 decimals): how soon a staple comes back.
+    Pairs are counted as in the other joined reports, from per-order counts."""
+    order_side = orders.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n_order_rows"), F.sum("days_since_prior_order").alias("gap_sum")
+    )
+    reorders = line_rows_by(lines.where(F.col("is_reordered") == 1), "product_id")
+    j = order_side.join(reorders, "order_id")
+    return (
+        j.groupBy("product_id")
+        .agg(
+            F.sum(F.col("n_order_rows") * F.col("n_line_rows")).alias("n_reorders"),
+            F.sum(F.col("gap_sum") * F.col("n_line_rows")).alias("gap_total"),
+        )
+        .select("product_id", "n_reorders", ratio(F.col("gap_total"), F.col("n_reorders"), 2).alias("avg_days_between"))
+        .orderBy("avg_days_between", "product_id")
+    )
+
+
+PRODUCT_REORDER_INTERVAL_SQL = """
+SELECT p.product_id, COUNT(*) AS n_reorders,
+       round_even(SUM(CAST(o.days_since_prior_order AS DOUBLE)) / COUNT(*) * 100, 0) / 100 AS avg_days_between
+FROM basket_orders o JOIN order_products p ON o.order_id = p.order_id
+WHERE p.is_reordered = 1
+GROUP BY p.product_id ORDER BY avg_days_between, p.product_id
+"""
+
+
+def department_hour_heatmap(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Joined lines per (department, hour of day): each department's demand curve."""
+    j = join_counts(order_rows_by(orders, "order_hour_of_day"), line_rows_by(lines, "department"))
+    return (
+        j.groupBy("department", "order_hour_of_day")
+        .agg(F.sum("n_pairs").alias("n_lines"))
+        .orderBy("department", "order_hour_of_day")
+    )
+
+
+DEPARTMENT_HOUR_HEATMAP_SQL = """
+SELECT p.department, o.order_hour_of_day, COUNT(*) AS n_lines
+FROM basket_orders o JOIN order_products p ON o.order_id = p.order_id
+GROUP BY 1, 2 ORDER BY 1, 2
+"""

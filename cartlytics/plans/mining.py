@@ -137,3 +137,28 @@ def frequent_itemsets(lines: DataFrame, min_support: float = 0.01) -> DataFrame:
     finally:
         items.unpersist()
     return itemsets.orderBy(F.col("n_baskets").desc(), "items")
+
+
+def aisle_pair_counts(lines: DataFrame, min_baskets: int = 5) -> DataFrame:
+    """Every pair of aisle ids (a < b) bought together in at least ``min_baskets``
+    baskets: a coarser, smaller co-occurrence map than product pairs. Aisles
+    count once per basket; order 0 is not a basket."""
+    items = (
+        lines.where(F.col("order_id") != 0)
+        .select("order_id", F.col("aisle_id").alias("product_id"))
+        .distinct()
+    )
+    return (
+        _pairs(items, min_baskets)
+        .select(F.col("product_a").alias("aisle_a"), F.col("product_b").alias("aisle_b"), "n_baskets")
+        .orderBy(F.col("n_baskets").desc(), "aisle_a", "aisle_b")
+    )
+
+
+AISLE_PAIR_COUNTS_SQL = """
+WITH b AS (SELECT DISTINCT order_id, aisle_id FROM order_products WHERE order_id <> 0)
+SELECT x.aisle_id AS aisle_a, y.aisle_id AS aisle_b, COUNT(*) AS n_baskets
+FROM b x JOIN b y ON x.order_id = y.order_id AND x.aisle_id < y.aisle_id
+GROUP BY 1, 2 HAVING COUNT(*) >= 5
+ORDER BY n_baskets DESC, aisle_a, aisle_b
+"""

@@ -59,6 +59,10 @@ CASES = [
     ("table_quality_report", quality.TABLE_QUALITY_REPORT_SQL, False),
     ("product_pair_counts", mining.PRODUCT_PAIR_COUNTS_SQL, True),
     ("association_rules", mining.ASSOCIATION_RULES_SQL, False),
+    ("product_reorder_interval", baskets.PRODUCT_REORDER_INTERVAL_SQL, True),
+    ("department_hour_heatmap", baskets.DEPARTMENT_HOUR_HEATMAP_SQL, True),
+    ("user_retention_by_order_number", dashboard.USER_RETENTION_BY_ORDER_NUMBER_SQL, True),
+    ("aisle_pair_counts", mining.AISLE_PAIR_COUNTS_SQL, True),
 ]
 
 
