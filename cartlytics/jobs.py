@@ -376,3 +376,11 @@ def user_retention_by_order_number(spark, tables_dir):
 
 def aisle_pair_counts(spark, tables_dir):
     return mining.aisle_pair_counts(_p(spark, tables_dir))
+
+
+def stream_batch_quality(spark, tables_dir):
+    """Stream the feed to the end; return every batch's rows, bad values, first
+    arrival and whether it is quarantined."""
+    root = work_dir(spark, "batch_quality")
+    _drain(feed_streams.start_batch_quality(_feed_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint"))
+    return feed_streams.batch_quality(spark, f"{root}/out")

@@ -133,3 +133,14 @@ def test_refresh_with_late_rows_across_micro_batches(spark, tmp_path):
     expected_lines = flatten.to_order_products(clean, dt.datetime(2000, 1, 1)).drop("ingested_at")
     assert_same_rows(spark.table(wh.orders).drop("ingested_at").collect(), expected_orders.collect())
     assert_same_rows(spark.table(wh.order_products).drop("ingested_at").collect(), expected_lines.collect())
+
+
+def test_batch_quality_stream_matches_batch_quarantine(spark):
+    folder = tables_dir("sf0.1")
+    got = jobs.stream_batch_quality(spark, folder)
+    feed = spark.read.parquet(os.path.join(folder, "order_feed.parquet"))
+    expected = cleaning.quarantine_feed_batches(feed)
+    quarantined = got.where("quarantined").select("batch_id", "n_rows", "n_bad_values")
+    assert_same_rows(quarantined.collect(), expected.collect())
+    assert quarantined.count() > 0
+    assert got.count() == feed.select("batch_id").distinct().count()
