@@ -265,6 +265,23 @@ def load_lake(
     }
 
 
+def load_lake_dir(
+    spark: SparkSession, lake_dir: str, wh: Warehouse, archive_dir: str | None = None, load_time: dt.datetime | None = None
+) -> dict[str, int]:
+    """Run the load task over the files pending in ``lake_dir``. After both
+    tables are written, the loaded files are moved under ``archive_dir`` (when
+    given), keeping their path in the lake; a failed load moves nothing."""
+    lake = read_lake_dir(spark, lake_dir).cache()
+    try:
+        metrics = load_lake(spark, lake, wh, load_time)
+        if archive_dir and metrics["files_found"]:
+            paths = sorted(r["file_path"] for r in lake.select("file_path").collect())
+            files_io.archive(spark, paths, lake_dir, archive_dir)
+    finally:
+        lake.unpersist()
+    return metrics
+
+
 LOAD_METRICS = ["files_found", "orders_read", "orders_written", "lines_written"]
 
 

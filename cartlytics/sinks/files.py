@@ -4,6 +4,8 @@ the Spark driver here: paths, never file contents."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -39,3 +41,23 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p))
+
+
+_SCHEME = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//)?"
+
+
+def without_scheme(path: str) -> str:
+    """A path without its URI scheme (``file:``, ``hdfs://``, ``s3a://``...)."""
+    return re.sub(_SCHEME, "", path)
+
+
+def relative_to(path: str, root: str) -> str:
+    """``path`` relative to the folder ``root``, whatever URI form either uses."""
+    plain, base = without_scheme(path), without_scheme(root).rstrip("/") + "/"
+    return plain[len(base):] if plain.startswith(base) else plain.lstrip("/")
+
+
+def archive(spark: SparkSession, paths: list[str], root: str, archive_dir: str) -> None:
+    """Move files from under ``root`` to the same place under ``archive_dir``."""
+    for path in paths:
+        move(spark, path, f"{archive_dir.rstrip('/')}/{relative_to(path, root)}")

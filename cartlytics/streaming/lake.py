@@ -13,8 +13,6 @@ into an archive folder. Rejected files stay in the lake for inspection.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,17 +22,13 @@ from cartlytics.sinks import changelog
 from cartlytics.sinks import files as files_io
 from cartlytics.sinks.warehouse import Warehouse, full_refresh
 
-_SCHEME = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//)?"
+_SCHEME = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//)?"  # a URI scheme, as Spark reports file paths
 LOAD_LOG_SCHEMA = "file_path string, orders_loaded bigint, lines_loaded bigint"
 
 
-def _without_scheme(path: str) -> str:
-    return re.sub(_SCHEME, "", path)
-
-
 def relative_path(file_path: Column, lake_dir: str) -> Column:
     """A file's path relative to the lake folder, whatever URI form the source uses."""
-    root = _without_scheme(lake_dir).rstrip("/") + "/"
+    root = files_io.without_scheme(lake_dir).rstrip("/") + "/"
     plain = F.regexp_replace(file_path, _SCHEME, "")
     return F.when(plain.startswith(root), F.substring(plain, len(root) + 1, 1 << 30)).otherwise(plain)
 
@@ -63,15 +57,6 @@ def read_lake_stream(spark: SparkSession, lake_dir: str, files_per_refresh: int
     )
 
 
-def _archive(spark: SparkSession, sources: list[str], lake_dir: str, archive_dir: str) -> None:
-    """Move loaded files under ``archive_dir``, keeping their path in the lake."""
-    root = _without_scheme(lake_dir).rstrip("/") + "/"
-    for source in sources:
-        plain = _without_scheme(source)
-        rel = plain[len(root):] if plain.startswith(root) else plain.lstrip("/")
-        files_io.move(spark, source, f"{archive_dir.rstrip('/')}/{rel}")
-
-
 def _refresh_files(spark: SparkSession, wh: Warehouse, log_dir: str, rejected_dir: str, lake_dir: str, archive_dir: str | None):
     def apply(files: DataFrame, epoch_id: int) -> None:
         files = files.persist()
@@ -91,7 +76,7 @@ def _refresh_files(spark: SparkSession, wh: Warehouse, log_dir: str, rejected_di
             changelog.write_epoch(log, epoch_id, log_dir)
             if archive_dir:
                 sources = [r["source_path"] for r in files.select("source_path").collect()]
-                _archive(spark, sources, lake_dir, archive_dir)
+                files_io.archive(spark, sources, lake_dir, archive_dir)
         finally:
             files.unpersist()
 

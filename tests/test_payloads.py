@@ -212,3 +212,19 @@ def test_twice_staged_content_loads_twice(spark, tmp_path):
     wh = Warehouse("served_twice_test", str(tmp_path / "wh"))
     metrics = ingest.load_lake(spark, lake_frame(spark, [LAKE[0], LAKE[4]]), wh)
     assert metrics["orders_written"] == 4 and metrics["lines_written"] == 6
+
+
+def test_load_lake_dir_archives_only_after_success(spark, tmp_path):
+    lake, archive = tmp_path / "lake", tmp_path / "archive"
+    (lake / "s").mkdir(parents=True)
+    (lake / "s" / "orders_1.json").write_text(ARRAY_FILE, encoding="utf-8")
+    (lake / "orders_2.json").write_text(json.dumps({"orders": [CLEAN_STAGED]}), encoding="utf-8")
+    wh = Warehouse("served_dir_test", str(tmp_path / "wh"))
+    metrics = ingest.load_lake_dir(spark, str(lake), wh, str(archive))
+    assert metrics["files_found"] == 2 and metrics["orders_written"] == 3
+    assert sorted(p.relative_to(archive).as_posix() for p in archive.rglob("*.json")) == ["orders_2.json", "s/orders_1.json"]
+    assert not list(lake.rglob("*.json"))
+    (lake / "bad.json").write_text("{broken", encoding="utf-8")  # made-up malformed file
+    with pytest.raises(ingest.LakeLoadError):
+        ingest.load_lake_dir(spark, str(lake), wh, str(archive))
+    assert (lake / "bad.json").exists() and spark.table(wh.orders).count() == 3
