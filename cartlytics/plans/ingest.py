@@ -238,7 +238,8 @@ def prepare_lake_batch(lake: DataFrame, load_time: dt.datetime) -> LakeBatch:
         ts = F.lit(load_time).cast("timestamp")
         orders = payloads.lake_order_rows(parsed, ts).checkpoint()
         lines = payloads.lake_line_rows(parsed, ts).checkpoint()
-        files = parsed.select("file_path", "n_orders", "n_lines").checkpoint()
+        # Per-file counts, recomputed from the input only where a caller logs them.
+        files = payloads.parse_lake_files(lake).select("file_path", "n_orders", "n_lines")
     finally:
         parsed.unpersist()
     return LakeBatch(orders, lines, files, int(stats["files"]), int(stats["orders"]), int(stats["lines"]))

@@ -7,8 +7,11 @@ refresh replaces both served tables with the files it received and appends
 one row per file to the load log. A refresh holding an unreadable file loads
 nothing and logs the file as rejected instead; the stream goes on.
 
-Files are acknowledged only after both table writes succeeded, by moving them
-into an archive folder. Rejected files stay in the lake for inspection.
+Files are acknowledged only after their refresh has committed, by moving them
+into an archive folder at the start of the next micro-batch (or with
+:func:`finish_archive` once the stream stops), as Spark's own source clean-up
+does: a replayed micro-batch always finds its files. Rejected files stay in the
+lake for inspection.
 """
 
 from __future__ import annotations
@@ -57,8 +60,27 @@ def read_lake_stream(spark: SparkSession, lake_dir: str, files_per_refresh: int
     )
 
 
-def _refresh_files(spark: SparkSession, wh: Warehouse, log_dir: str, rejected_dir: str, lake_dir: str, archive_dir: str | None):
+PENDING_SCHEMA = "source_path string"
+
+
+def _archive_committed(spark: SparkSession, pending_dir: str, epoch_id: int, lake_dir: str, archive_dir: str) -> None:
+    """Archive the files loaded by micro-batch ``epoch_id``, which has committed.
+    Files already moved are skipped, so repeating this is harmless."""
+    folder = f"{pending_dir}/{changelog.EPOCH}={epoch_id}"
+    if epoch_id < 0 or not files_io.exists(spark, folder):
+        return
+    paths = [r["source_path"] for r in spark.read.parquet(folder).collect()]
+    files_io.archive(spark, [p for p in paths if files_io.exists(spark, p)], lake_dir, archive_dir)
+
+
+def _refresh_files(spark: SparkSession, wh: Warehouse, state_dir: str, lake_dir: str, archive_dir: str | None):
+    log_dir, rejected_dir, pending_dir = f"{state_dir}/load_log", f"{state_dir}/rejected", f"{state_dir}/pending"
+
     def apply(files: DataFrame, epoch_id: int) -> None:
+        # A micro-batch starts only after the previous one committed, so its
+        # files can be moved now: a replay of this batch never needs them.
+        if archive_dir:
+            _archive_committed(spark, pending_dir, epoch_id - 1, lake_dir, archive_dir)
         files = files.persist()
         try:
             try:
@@ -74,15 +96,23 @@ def _refresh_files(spark: SparkSession, wh: Warehouse, log_dir: str, rejected_di
                 F.col("n_lines").alias("lines_loaded"),
             )
             changelog.write_epoch(log, epoch_id, log_dir)
-            if archive_dir:
-                sources = [r["source_path"] for r in files.select("source_path").collect()]
-                files_io.archive(spark, sources, lake_dir, archive_dir)
+            changelog.write_epoch(files.select("source_path"), epoch_id, pending_dir)
         finally:
             files.unpersist()
 
     return apply
 
 
+def finish_archive(spark: SparkSession, state_dir: str, lake_dir: str, archive_dir: str) -> None:
+    """After the stream has stopped, archive every loaded file still in the lake
+    (the last micro-batch's files are otherwise moved by the next run)."""
+    pending = f"{state_dir}/pending"
+    if not files_io.exists(spark, pending):
+        return
+    paths = [r["source_path"] for r in spark.read.parquet(pending).select("source_path").collect()]
+    files_io.archive(spark, [p for p in paths if files_io.exists(spark, p)], lake_dir, archive_dir)
+
+
 def start_lake_loader(
     spark: SparkSession,
     lake_dir: str,
@@ -97,7 +127,7 @@ def start_lake_loader(
     changelog.ensure_log(spark, f"{state_dir}/load_log", LOAD_LOG_SCHEMA)
     changelog.ensure_log(spark, f"{state_dir}/rejected", "file_path string, reason string")
     stream = read_lake_stream(spark, lake_dir, files_per_refresh)
-    sink = _refresh_files(spark, wh, f"{state_dir}/load_log", f"{state_dir}/rejected", lake_dir, archive_dir)
+    sink = _refresh_files(spark, wh, state_dir, lake_dir, archive_dir)
     return (
         stream.writeStream.queryName("lake_loader")
         .option("checkpointLocation", f"{state_dir}/checkpoint")
