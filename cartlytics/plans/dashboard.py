@@ -178,7 +178,7 @@ ORDER BY MIN(gap), interval_bucket
 
 def overview_metrics(orders: DataFrame) -> DataFrame:
     """Headline numbers. ``total_products_ordered`` is the number of order rows, not
-    of products, as on the original dashboard; the mean is over order rows and is
+    of products, a name kept for dashboard compatibility; the mean is over order rows and is
     null on an empty table."""
     return orders.agg(
         F.count_distinct("order_id").alias("total_orders"),
