@@ -76,48 +76,52 @@ def json_is_missing(value: Column) -> Column:
     return value.isNull() | F.is_variant_null(value)
 
 
-def _json_truncated_number(value: Column, kind: Column, sql_type: str) -> Column:
-    integer = F.try_variant_get(value, "$", "bigint")
-    decimal = F.try_variant_get(value, "$", "decimal(38,10)").try_cast("bigint")
-    double = F.try_variant_get(value, "$", "double").try_cast("bigint")
-    number = (
-        F.when(kind.isin(*_INTEGER_JSON_TYPES), integer)
-        .when(kind.startswith("DECIMAL"), decimal)
-        .when(kind.isin(*_FLOAT_JSON_TYPES), double)
-    )
-    return number.try_cast(sql_type)
+def _json_kind_and_text(value: Column) -> tuple[Column, Column, Column]:
+    """The JSON type of a value, its text (numbers and booleans in their JSON
+    spelling) and whether it is missing (absent or JSON null). Each value is
+    inspected twice only, which matters inside array lambdas, where Spark does
+    not share repeated subexpressions."""
+    kind = json_type(value)
+    text = F.try_variant_get(value, "$", "string")
+    missing = value.isNull() | (kind == F.lit("VOID"))
+    return kind, text, missing
+
+
+def _is_number(kind: Column) -> Column:
+    return kind.isin(*_INTEGER_JSON_TYPES, *_FLOAT_JSON_TYPES) | kind.startswith("DECIMAL")
 
 
 def int_from_json(value: Column, sql_type: str = "bigint") -> Column:
     """Integer from a JSON value, following Python's ``int(x or 0)``: absent, null,
     "", 0 and false give 0; numbers truncate toward zero; true gives 1; text of
     signed digits (edge white space allowed) gives its value; anything else null."""
-    kind = json_type(value)
-    text = F.try_variant_get(value, "$", "string")
+    kind, text, missing = _json_kind_and_text(value)
     from_text = F.when(text == F.lit(""), F.lit(0).cast(sql_type)).otherwise(int_from_text(text, sql_type))
-    boolean = F.try_variant_get(value, "$", "boolean").cast("int").cast(sql_type)
+    # Decimal to integer casts truncate toward zero; out of range gives null.
+    number = text.try_cast("decimal(38,10)").try_cast("bigint").try_cast(sql_type)
     return (
-        F.when(json_is_missing(value), F.lit(0).cast(sql_type))
-        .when(kind == F.lit("BOOLEAN"), boolean)
+        F.when(missing, F.lit(0).cast(sql_type))
+        .when(kind == F.lit("BOOLEAN"), F.when(text == F.lit("true"), 1).otherwise(0).cast(sql_type))
         .when(kind == F.lit("STRING"), from_text)
-        .otherwise(_json_truncated_number(value, kind, sql_type))
+        .when(_is_number(kind), number)
     )
 
 
-def gap_from_json(value: Column) -> Column:
+def gap_from_json(value: Column, falsy_is_zero: bool = False) -> Column:
     """Days since the prior order from a JSON value: absent or null give 0.0;
     numbers and decimal number text their value; booleans 1.0 or 0.0; anything
-    else (including "") null."""
-    kind = json_type(value)
-    text = F.try_variant_get(value, "$", "string")
+    else (including "") null. With ``falsy_is_zero`` (the loader's rule) "" and
+    false give 0.0 as well."""
+    kind, text, missing = _json_kind_and_text(value)
     stripped = strip(text)
     from_text = F.when(stripped.rlike(DECIMAL_TEXT), stripped.try_cast("double"))
-    is_number = kind.isin(*_INTEGER_JSON_TYPES, *_FLOAT_JSON_TYPES) | kind.startswith("DECIMAL")
+    if falsy_is_zero:
+        from_text = F.when(text == F.lit(""), F.lit(0.0)).otherwise(from_text)
     return (
-        F.when(json_is_missing(value), F.lit(0.0))
-        .when(kind == F.lit("BOOLEAN"), F.try_variant_get(value, "$", "boolean").cast("double"))
+        F.when(missing, F.lit(0.0))
+        .when(kind == F.lit("BOOLEAN"), F.when(text == F.lit("true"), 1.0).otherwise(0.0))
         .when(kind == F.lit("STRING"), from_text)
-        .when(is_number, F.try_variant_get(value, "$", "double"))
+        .when(_is_number(kind), text.try_cast("double"))
     )
 
 

@@ -219,14 +219,7 @@ LAKE_PRODUCT_INTS = dict(PRODUCT_INT_FIELDS, is_reordered="smallint")
 
 def _lake_gap(v: Column) -> Column:
     """Gap as the loader reads it: absent, null, "", 0 and false give 0.0."""
-    text = F.try_variant_get(v, "$", "string")
-    kind = json_type(v)
-    falsy = (
-        json_is_missing(v)
-        | ((kind == F.lit("STRING")) & (text == F.lit("")))
-        | ((kind == F.lit("BOOLEAN")) & (text == F.lit("false")))
-    )
-    return F.when(falsy, F.lit(0.0)).otherwise(gap_from_json(v))
+    return gap_from_json(v, falsy_is_zero=True)
 
 
 def _lake_text(v: Column, default: str) -> Column:
