@@ -144,3 +144,46 @@ def test_batch_quality_stream_matches_batch_quarantine(spark):
     assert_same_rows(quarantined.collect(), expected.collect())
     assert quarantined.count() > 0
     assert got.count() == feed.select("batch_id").distinct().count()
+
+
+def _feed_file(path, rows):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    product = pa.struct([(k, pa.string()) for k in [
+        "product_id", "product_name", "aisle_id", "aisle", "department_id", "department", "add_to_cart_order", "reordered"]])
+    schema = pa.schema(
+        [("batch_id", pa.int64()), ("received_at", pa.timestamp("us", tz="UTC"))]
+        + [(k, pa.string()) for k in [
+            "order_id", "user_id", "order_number", "order_dow", "order_hour_of_day", "days_since_prior_order", "eval_set"]]
+        + [("products", pa.list_(product))]
+    )
+    pq.write_table(pa.Table.from_pylist(rows, schema=schema), path + ".tmp")
+    os.rename(path + ".tmp", path)
+
+
+def _feed_row(batch, order_id, minute, hour="9"):
+    # A made-up raw order.
+    return {
+        "batch_id": batch, "received_at": dt.datetime(2026, 3, 2, 12, minute, tzinfo=dt.timezone.utc),
+        "order_id": order_id, "user_id": "1", "order_number": "2", "order_dow": "1", "order_hour_of_day": hour,
+        "days_since_prior_order": "7", "eval_set": "prior",
+        "products": [{"product_id": "1", "product_name": "Banana", "aisle_id": "1", "aisle": "fruit",
+                      "department_id": "1", "department": "produce", "add_to_cart_order": "1", "reordered": "0"}],
+    }
+
+
+def test_refresh_falls_back_when_late_rows_spoil_the_applied_batch(spark, tmp_path):
+    feed_dir = str(tmp_path / "feed")
+    os.makedirs(feed_dir)
+    _feed_file(f"{feed_dir}/1.parquet", [_feed_row(1, "11", 0), _feed_row(2, "21", 10), _feed_row(2, "22", 10)])
+    wh = Warehouse("served_fallback_test", str(tmp_path / "wh"))
+    state, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
+    q = feed_streams.start_refresh(spark, feed_streams.read_feed_stream(spark, feed_dir), state, wh, ckpt)
+    q.awaitTermination()
+    assert sorted(r["order_id"] for r in spark.table(wh.orders).collect()) == [21, 22]
+    _feed_file(f"{feed_dir}/2.parquet", [_feed_row(2, "23", 12, hour="n/a")])
+    q = feed_streams.start_refresh(spark, feed_streams.read_feed_stream(spark, feed_dir), state, wh, ckpt)
+    q.awaitTermination()
+    assert [r["order_id"] for r in spark.table(wh.orders).collect()] == [11]
+    assert spark.table(wh.order_products).count() == 1
