@@ -145,9 +145,9 @@ def _api_order_bad(o: Column) -> Column:
 def parse_api_responses(responses: DataFrame) -> DataFrame:
     """Classify every API response and keep its orders.
 
-    Columns: ``response_id``, ``fetched_at``, ``outcome``, ``n_orders`` (orders a
-    successful run stages, else 0) and ``orders`` (order field structs, null
-    unless the outcome is ``ok``).
+    Columns: ``response_id``, ``fetched_at``, ``outcome``, ``n_received`` (order
+    elements in the body), ``n_orders`` (orders a successful run stages, else
+    0) and ``orders`` (order field structs, null unless the outcome is ``ok``).
     """
     status = F.col("status_code")
     v = F.col("_v")
@@ -176,6 +176,7 @@ def parse_api_responses(responses: DataFrame) -> DataFrame:
         "response_id",
         "fetched_at",
         "outcome",
+        F.size("_orders").cast("bigint").alias("n_received"),
         F.when(ok, F.size("_orders")).otherwise(F.lit(0)).cast("bigint").alias("n_orders"),
         F.when(ok, F.col("_orders")).alias("orders"),
     )

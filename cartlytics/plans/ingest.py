@@ -50,19 +50,16 @@ def fetch_clean_stage_orders(responses: DataFrame) -> DataFrame:
     return clean.select("response_id", *CLEAN_ORDER_SCALARS, "products")
 
 
-def fetch_run_report(responses: DataFrame) -> DataFrame:
-    """Per API call: its outcome, orders received in the body and orders cleaned.
-    A failed run cleans none."""
-    parsed = payloads.parse_api_responses(responses.select("response_id", "fetched_at", "status_code", "body"))
-    body = F.try_parse_json(F.col("body"))
-    received = responses.select(
+def fetch_run_report(parsed: DataFrame) -> DataFrame:
+    """Per API call (from :func:`payloads.parse_api_responses`): its outcome,
+    the orders received in the body and the orders cleaned; a failed run
+    cleans none."""
+    return parsed.select(
         "response_id",
-        F.coalesce(F.size(F.try_variant_get(body, "$.orders", "array<variant>")), F.lit(0))
-        .cast("bigint")
-        .alias("orders_received"),
-    )
-    return parsed.join(received, "response_id").select(
-        "response_id", "fetched_at", "outcome", "orders_received", F.col("n_orders").alias("orders_cleaned")
+        "fetched_at",
+        "outcome",
+        F.col("n_received").alias("orders_received"),
+        F.col("n_orders").alias("orders_cleaned"),
     )
 
 
@@ -119,7 +116,7 @@ def fetch_and_stage(spark: SparkSession, responses: DataFrame, lake_dir: str) ->
     return the per-run report (orders received and cleaned)."""
     parsed = payloads.parse_api_responses(responses).checkpoint()
     stage_batches(spark, parsed, payloads.clean_api_orders(parsed), lake_dir)
-    return fetch_run_report(responses)
+    return fetch_run_report(parsed)
 
 
 # ------------------------------------------------------------------------ feed
