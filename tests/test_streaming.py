@@ -187,3 +187,28 @@ def test_refresh_falls_back_when_late_rows_spoil_the_applied_batch(spark, tmp_pa
     q.awaitTermination()
     assert [r["order_id"] for r in spark.table(wh.orders).collect()] == [11]
     assert spark.table(wh.order_products).count() == 1
+
+
+def test_batch_and_stream_loads_agree(spark, tmp_path):
+    from cartlytics.plans import ingest
+
+    folder = tables_dir("sf0.01")
+    lake = str(tmp_path / "lake")
+    rows = duckdb.connect().execute(
+        f"SELECT file_path, content, epoch(modified_at) FROM read_parquet('{os.path.join(folder, 'lake_files.parquet')}')"
+    ).fetchall()
+    for rel, content, when in rows:
+        _write_lake_file(lake, rel, content, dt.datetime.fromtimestamp(when, dt.timezone.utc).replace(tzinfo=None))
+    batch_wh = Warehouse("served_batch_agree", str(tmp_path / "wh_batch"))
+    stream_wh = Warehouse("served_stream_agree", str(tmp_path / "wh_stream"))
+    metrics = ingest.load_lake_dir(spark, lake, batch_wh)
+    q = lake_stream.start_lake_loader(spark, lake, stream_wh, str(tmp_path / "state"))
+    q.awaitTermination()
+    assert metrics["files_found"] == len(rows)
+    for table in ("orders", "order_products"):
+        a = spark.table(f"{batch_wh.database}.{table}").drop("ingested_at")
+        b = spark.table(f"{stream_wh.database}.{table}").drop("ingested_at")
+        assert_same_rows(a.collect(), b.collect())
+    log = lake_stream.load_log(spark, str(tmp_path / "state"))
+    assert log.count() == len(rows)
+    assert log.agg(F.sum("orders_loaded")).first()[0] == metrics["orders_written"]
