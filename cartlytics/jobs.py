@@ -37,196 +37,196 @@ def _p(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Orders table.
-def orders_per_day(spark, tables_dir):
+def orders_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.orders_per_day(_o(spark, tables_dir))
 
 
-def first_vs_repeat(spark, tables_dir):
+def first_vs_repeat(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.first_vs_repeat(_o(spark, tables_dir))
 
 
-def peak_hours_first_seven(spark, tables_dir):
+def peak_hours_first_seven(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.peak_hours_first_seven(_o(spark, tables_dir))
 
 
-def peak_hour_per_day(spark, tables_dir):
+def peak_hour_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.peak_hour_per_day(_o(spark, tables_dir))
 
 
-def order_interval_buckets(spark, tables_dir):
+def order_interval_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.order_interval_buckets(_o(spark, tables_dir))
 
 
-def overview_metrics(spark, tables_dir):
+def overview_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.overview_metrics(_o(spark, tables_dir))
 
 
-def orders_per_local_weekday(spark, tables_dir):
+def orders_per_local_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.orders_per_local_weekday(_o(spark, tables_dir))
 
 
-def orders_per_hour(spark, tables_dir):
+def orders_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.orders_per_hour(_o(spark, tables_dir))
 
 
-def basket_size_histogram(spark, tables_dir):
+def basket_size_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.basket_size_histogram(_o(spark, tables_dir))
 
 
-def top_users(spark, tables_dir):
+def top_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.top_users(_o(spark, tables_dir))
 
 
-def user_order_summary(spark, tables_dir):
+def user_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.user_order_summary(_o(spark, tables_dir))
 
 
-def busiest_days(spark, tables_dir):
+def busiest_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.busiest_days(_o(spark, tables_dir))
 
 
-def orders_per_time_category(spark, tables_dir):
+def orders_per_time_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.orders_per_time_category(_o(spark, tables_dir))
 
 
-def hour_weekday_heatmap(spark, tables_dir):
+def hour_weekday_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.hour_weekday_heatmap(_o(spark, tables_dir))
 
 
-def orders_by_eval_set(spark, tables_dir):
+def orders_by_eval_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.orders_by_eval_set(_o(spark, tables_dir))
 
 
 # Lines table.
-def top_products(spark, tables_dir):
+def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.top_products(_p(spark, tables_dir))
 
 
-def department_sales(spark, tables_dir):
+def department_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.department_sales(_p(spark, tables_dir))
 
 
-def department_reorder_rate(spark, tables_dir):
+def department_reorder_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.department_reorder_rate(_p(spark, tables_dir))
 
 
-def department_reorder_summary(spark, tables_dir):
+def department_reorder_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.department_reorder_summary(_p(spark, tables_dir))
 
 
-def department_raw_reorder_rate(spark, tables_dir):
+def department_raw_reorder_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.department_raw_reorder_rate(_p(spark, tables_dir))
 
 
-def department_cart_position(spark, tables_dir):
+def department_cart_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.department_cart_position(_p(spark, tables_dir))
 
 
-def first_in_cart_products(spark, tables_dir):
+def first_in_cart_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.first_in_cart_products(_p(spark, tables_dir))
 
 
-def department_profile(spark, tables_dir):
+def department_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.department_profile(_p(spark, tables_dir))
 
 
-def top_departments(spark, tables_dir):
+def top_departments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.top_departments(_p(spark, tables_dir))
 
 
-def top_products_with_reorders(spark, tables_dir):
+def top_products_with_reorders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.top_products_with_reorders(_p(spark, tables_dir))
 
 
-def top_aisles(spark, tables_dir):
+def top_aisles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.top_aisles(_p(spark, tables_dir))
 
 
-def department_scorecard(spark, tables_dir):
+def department_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.department_scorecard(_p(spark, tables_dir))
 
 
-def product_reorder_rates(spark, tables_dir):
+def product_reorder_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.product_reorder_rates(_p(spark, tables_dir))
 
 
-def aisle_reorder_rates(spark, tables_dir):
+def aisle_reorder_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.aisle_reorder_rates(_p(spark, tables_dir))
 
 
-def user_product_history(spark, tables_dir):
+def user_product_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.user_product_history(_p(spark, tables_dir))
 
 
 # Orders joined to lines.
-def basket_size_by_day(spark, tables_dir):
+def basket_size_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baskets.basket_size_by_day(_o(spark, tables_dir), _p(spark, tables_dir))
 
 
-def basket_size_by_time(spark, tables_dir):
+def basket_size_by_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baskets.basket_size_by_time(_o(spark, tables_dir), _p(spark, tables_dir))
 
 
-def first_vs_repeat_basket(spark, tables_dir):
+def first_vs_repeat_basket(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baskets.first_vs_repeat_basket(_o(spark, tables_dir), _p(spark, tables_dir))
 
 
-def loyalty_funnel(spark, tables_dir):
+def loyalty_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baskets.loyalty_funnel(_o(spark, tables_dir), _p(spark, tables_dir))
 
 
-def first_order_departments(spark, tables_dir):
+def first_order_departments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baskets.first_order_departments(_o(spark, tables_dir), _p(spark, tables_dir))
 
 
-def time_category_department_mix(spark, tables_dir):
+def time_category_department_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baskets.time_category_department_mix(_o(spark, tables_dir), _p(spark, tables_dir))
 
 
-def weekday_reorder_rate(spark, tables_dir):
+def weekday_reorder_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baskets.weekday_reorder_rate(_o(spark, tables_dir), _p(spark, tables_dir))
 
 
-def basket_consistency_check(spark, tables_dir):
+def basket_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baskets.basket_consistency_check(_o(spark, tables_dir), _p(spark, tables_dir))
 
 
 # Checks after a load.
-def table_row_counts(spark, tables_dir):
+def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.table_row_counts(_o(spark, tables_dir), _p(spark, tables_dir))
 
 
-def preview_rows(spark, tables_dir):
+def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.preview_rows(_o(spark, tables_dir))
 
 
-def dedupe_basket_orders(spark, tables_dir):
+def dedupe_basket_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.dedupe_basket_orders(_o(spark, tables_dir))
 
 
-def table_quality_report(spark, tables_dir):
+def table_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.table_quality_report(_o(spark, tables_dir), _p(spark, tables_dir))
 
 
 # Approximate numbers.
-def approx_distinct_users_by_day(spark, tables_dir):
+def approx_distinct_users_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approximate.approx_distinct_users_by_day(_o(spark, tables_dir))
 
 
-def approx_basket_size_quantiles(spark, tables_dir):
+def approx_basket_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approximate.approx_basket_size_quantiles(_o(spark, tables_dir))
 
 
-def approx_top_products(spark, tables_dir):
+def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approximate.approx_top_products(_p(spark, tables_dir))
 
 
 # Fetch task over recorded API responses.
-def validate_api_responses(spark, tables_dir):
+def validate_api_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.validate_api_responses(spread_narrow_input(read_api_responses(spark, tables_dir)))
 
 
-def fetch_clean_stage_orders(spark, tables_dir):
+def fetch_clean_stage_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the orders of every successful response, stage each run as one JSON
     batch under a fresh folder of the session's checkpoint storage, and return
     the clean orders (materialised once, then staged from that copy)."""
@@ -238,51 +238,51 @@ def fetch_clean_stage_orders(spark, tables_dir):
 
 
 # Raw order feed.
-def quarantine_feed_batches(spark, tables_dir):
+def quarantine_feed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.quarantine_feed_batches(spread_narrow_input(read_order_feed(spark, tables_dir)))
 
 
-def clean_feed_orders(spark, tables_dir):
+def clean_feed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.clean_feed_orders(spread_narrow_input(read_order_feed(spark, tables_dir)))
 
 
-def upsert_feed_orders(spark, tables_dir):
+def upsert_feed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the feed into a fresh keyed table and return the table."""
     table = f"latest_orders_{uuid.uuid4().hex[:10]}"
     return ingest.upsert_feed_orders(spark, spread_narrow_input(read_order_feed(spark, tables_dir)), table, work_dir(spark, table))
 
 
 # Load task over the pending lake files.
-def inspect_lake_files(spark, tables_dir):
+def inspect_lake_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.inspect_lake_files(spread_narrow_input(read_lake_files(spark, tables_dir)))
 
 
-def _load_all_lake_files(spark, tables_dir):
+def _load_all_lake_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = Warehouse(database=f"served_{uuid.uuid4().hex[:10]}", location=work_dir(spark, "warehouse"))
     metrics = ingest.load_lake(spark, spread_narrow_input(read_lake_files(spark, tables_dir)), wh)
     return wh, metrics
 
 
-def load_lake_orders(spark, tables_dir):
+def load_lake_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every lake file into a fresh warehouse; return the orders table."""
     wh, _ = _load_all_lake_files(spark, tables_dir)
     return spark.table(wh.orders)
 
 
-def load_lake_order_products(spark, tables_dir):
+def load_lake_order_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every lake file into a fresh warehouse; return the order_products table."""
     wh, _ = _load_all_lake_files(spark, tables_dir)
     return spark.table(wh.order_products)
 
 
-def load_run_metrics(spark, tables_dir):
+def load_run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every lake file into a fresh warehouse; return the run's metrics."""
     _, metrics = _load_all_lake_files(spark, tables_dir)
     return ingest.metrics_frame(spark, metrics)
 
 
 # Streams over the raw order feed, read as a file stream of the feed table.
-def _feed_stream(spark, tables_dir):
+def _feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_streams.read_feed_stream(spark, tables_dir, file_glob=f"{ORDER_FEED_TABLE}.parquet")
 
 
@@ -292,28 +292,28 @@ def _drain(query) -> None:
         raise query.exception()
 
 
-def stream_orders_per_window(spark, tables_dir):
+def stream_orders_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the feed to the end; return rows and distinct orders per ten-minute window."""
     root = work_dir(spark, "orders_per_window")
     _drain(feed_streams.start_orders_per_window(_feed_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint"))
     return feed_streams.orders_per_window(spark, f"{root}/out")
 
 
-def stream_dedup_feed_orders(spark, tables_dir):
+def stream_dedup_feed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the feed to the end; return the first arrival of every order id."""
     root = work_dir(spark, "first_arrivals")
     _drain(feed_streams.start_first_arrivals(_feed_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint"))
     return feed_streams.first_arrivals(spark, f"{root}/out")
 
 
-def stream_department_running_totals(spark, tables_dir):
+def stream_department_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the feed to the end; return the line count per department."""
     root = work_dir(spark, "department_totals")
     _drain(feed_streams.start_department_totals(_feed_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint"))
     return feed_streams.department_totals(spark, f"{root}/out")
 
 
-def stream_refresh_latest_batch(spark, tables_dir):
+def stream_refresh_latest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the refresh stream over the whole feed; return the served orders table."""
     root = work_dir(spark, "refresh")
     wh = Warehouse(database=f"served_{uuid.uuid4().hex[:10]}", location=f"{root}/warehouse")
@@ -323,38 +323,38 @@ def stream_refresh_latest_batch(spark, tables_dir):
 
 
 # Market-basket mining.
-def product_pair_counts(spark, tables_dir):
+def product_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mining.product_pair_counts(_p(spark, tables_dir))
 
 
-def association_rules(spark, tables_dir):
+def association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mining.association_rules(_p(spark, tables_dir))
 
 
-def frequent_itemsets(spark, tables_dir):
+def frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mining.frequent_itemsets(_p(spark, tables_dir))
 
 
 # Models.
-def reorder_probability_model(spark, tables_dir):
+def reorder_probability_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = models.reorder_probability_model(_o(spark, tables_dir), _p(spark, tables_dir))
     return scored.select("order_id", "product_id", "reorder_probability")
 
 
-def next_basket_products(spark, tables_dir):
+def next_basket_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.next_basket_products(_o(spark, tables_dir), _p(spark, tables_dir))
 
 
-def user_segments(spark, tables_dir):
+def user_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.user_segments(_o(spark, tables_dir), _p(spark, tables_dir))
 
 
 # Publishing.
-def dashboard_snapshot(spark, tables_dir):
+def dashboard_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshot.dashboard_snapshot(_o(spark, tables_dir), _p(spark, tables_dir))
 
 
-def describe_served_tables(spark, tables_dir):
+def describe_served_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every lake file into a fresh warehouse and describe its two tables:
     one row per column with its type, nullability and comment."""
     wh, _ = _load_all_lake_files(spark, tables_dir)
@@ -362,23 +362,23 @@ def describe_served_tables(spark, tables_dir):
 
 
 # Further reports.
-def product_reorder_interval(spark, tables_dir):
+def product_reorder_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baskets.product_reorder_interval(_o(spark, tables_dir), _p(spark, tables_dir))
 
 
-def department_hour_heatmap(spark, tables_dir):
+def department_hour_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baskets.department_hour_heatmap(_o(spark, tables_dir), _p(spark, tables_dir))
 
 
-def user_retention_by_order_number(spark, tables_dir):
+def user_retention_by_order_number(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.user_retention_by_order_number(_o(spark, tables_dir))
 
 
-def aisle_pair_counts(spark, tables_dir):
+def aisle_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mining.aisle_pair_counts(_p(spark, tables_dir))
 
 
-def stream_batch_quality(spark, tables_dir):
+def stream_batch_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the feed to the end; return every batch's rows, bad values, first
     arrival and whether it is quarantined."""
     root = work_dir(spark, "batch_quality")
