@@ -98,8 +98,11 @@ def clustered(df: DataFrame, keys: list[str], partitions: int | None = None) ->
     return df.repartitionByRange(*args).sortWithinPartitions(*keys)
 
 
-def full_refresh(spark: SparkSession, wh: Warehouse, orders: DataFrame, lines: DataFrame) -> dict[str, int]:
-    """Replace both tables' contents; returns the rows written to each.
+def full_refresh(
+    spark: SparkSession, wh: Warehouse, orders: DataFrame, lines: DataFrame, count_rows: bool = True
+) -> dict[str, int]:
+    """Replace both tables' contents; returns the rows written to each (empty
+    when ``count_rows`` is off, which saves reading the new files back).
 
     Both inputs should already be materialised (checkpointed) so that the two
     writes see one consistent batch. Columns are selected by name and inserted
@@ -114,6 +117,8 @@ def full_refresh(spark: SparkSession, wh: Warehouse, orders: DataFrame, lines: D
     # caller's cached file listings so that its readers see the new files.
     spark.catalog.refreshTable(wh.orders)
     spark.catalog.refreshTable(wh.order_products)
+    if not count_rows:
+        return {}
     # Rows written, read back from the new files (Parquet footers carry the counts).
     return {"orders_written": spark.table(wh.orders).count(), "lines_written": spark.table(wh.order_products).count()}
 

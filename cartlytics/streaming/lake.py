@@ -89,7 +89,7 @@ def _refresh_files(spark: SparkSession, wh: Warehouse, state_dir: str, lake_dir:
                 rejected = files.select("file_path", F.lit(str(err)).alias("reason"))
                 changelog.write_epoch(rejected, epoch_id, rejected_dir)
                 return
-            full_refresh(spark, wh, batch.orders, batch.lines)
+            full_refresh(spark, wh, batch.orders, batch.lines, count_rows=False)
             log = batch.files.select(
                 "file_path",
                 F.col("n_orders").alias("orders_loaded"),
