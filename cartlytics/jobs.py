@@ -384,3 +384,11 @@ def stream_batch_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "batch_quality")
     _drain(feed_streams.start_batch_quality(_feed_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint"))
     return feed_streams.batch_quality(spark, f"{root}/out")
+
+
+def early_cart_department_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboard.early_cart_department_mix(_p(spark, tables_dir))
+
+
+def repeat_purchase_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.repeat_purchase_cycle(_o(spark, tables_dir), _p(spark, tables_dir))

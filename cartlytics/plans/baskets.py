@@ -300,3 +300,50 @@ SELECT p.department, o.order_hour_of_day, COUNT(*) AS n_lines
 FROM basket_orders o JOIN order_products p ON o.order_id = p.order_id
 GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+
+def repeat_purchase_cycle(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per (user, product) bought in at least two distinct orders: purchases
+    and the median number of orders between consecutive purchases (by order
+    number), to time reminders. Ids 0 (missing) are left out.
+
+    The consecutive gaps come from a window per (user, product); its size is
+    the number of the user's orders holding the product, bounded by the
+    user's history rather than by the table."""
+    numbers = orders.where(F.col("order_id") != 0).select("order_id", "order_number").distinct()
+    bought = (
+        lines.where((F.col("user_id") != 0) & (F.col("order_id") != 0))
+        .select("user_id", "product_id", "order_id")
+        .distinct()
+        .join(numbers, "order_id")
+        .select("user_id", "product_id", "order_number")
+        .distinct()
+    )
+    w = Window.partitionBy("user_id", "product_id").orderBy("order_number")
+    gaps = bought.select(
+        "user_id", "product_id", (F.col("order_number") - F.lag("order_number").over(w)).alias("gap")
+    )
+    return (
+        gaps.groupBy("user_id", "product_id")
+        .agg(F.count(F.lit(1)).alias("n_purchases"), F.percentile("gap", 0.5).alias("median_orders_between"))
+        .where(F.col("n_purchases") >= 2)
+        .select("user_id", "product_id", F.col("n_purchases").cast("bigint"), "median_orders_between")
+    )
+
+
+REPEAT_PURCHASE_CYCLE_SQL = """
+WITH n AS (SELECT DISTINCT order_id, order_number FROM basket_orders WHERE order_id <> 0),
+b AS (
+  SELECT DISTINCT p.user_id, p.product_id, n.order_number
+  FROM (SELECT DISTINCT user_id, product_id, order_id FROM order_products
+        WHERE user_id <> 0 AND order_id <> 0) p
+  JOIN n ON n.order_id = p.order_id
+),
+g AS (
+  SELECT user_id, product_id,
+         order_number - LAG(order_number) OVER (PARTITION BY user_id, product_id ORDER BY order_number) AS gap
+  FROM b
+)
+SELECT user_id, product_id, COUNT(*) AS n_purchases, quantile_cont(gap, 0.5) AS median_orders_between
+FROM g GROUP BY user_id, product_id HAVING COUNT(*) >= 2
+"""

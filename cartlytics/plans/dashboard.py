@@ -700,3 +700,38 @@ SELECT n.order_number,
                   / (SELECT COUNT(*) FROM last) * 100, 0) / 100 AS retained_pct
 FROM n ORDER BY 1
 """
+
+
+def early_cart_department_mix(lines: DataFrame, early_positions: int = 5) -> DataFrame:
+    """Per department: its lines among the first ``early_positions`` cart
+    positions and at later positions, and its share of each (percent, 2
+    decimals): what shoppers reach for first. Position 0 (missing) counts as
+    late. The shares are taken over the department rows, one per department."""
+    pos = F.col("add_to_cart_order")
+    early = (pos >= 1) & (pos <= early_positions)
+    d = lines.groupBy("department").agg(
+        F.count(F.when(early, 1)).alias("early_lines"), F.count(F.when(~early, 1)).alias("late_lines")
+    )
+    total = Window.partitionBy()
+    return d.select(
+        "department",
+        "early_lines",
+        rate_pct(F.col("early_lines"), F.sum("early_lines").over(total), 2).alias("early_share_pct"),
+        "late_lines",
+        rate_pct(F.col("late_lines"), F.sum("late_lines").over(total), 2).alias("late_share_pct"),
+    ).orderBy(F.col("early_lines").desc(), "department")
+
+
+EARLY_CART_DEPARTMENT_MIX_SQL = """
+SELECT department, early_lines,
+       round_even(CAST(early_lines AS DOUBLE) * 100 / SUM(early_lines) OVER () * 100, 0) / 100 AS early_share_pct,
+       late_lines,
+       round_even(CAST(late_lines AS DOUBLE) * 100 / SUM(late_lines) OVER () * 100, 0) / 100 AS late_share_pct
+FROM (
+  SELECT department,
+         COUNT(*) FILTER (WHERE add_to_cart_order BETWEEN 1 AND 5) AS early_lines,
+         COUNT(*) FILTER (WHERE NOT (add_to_cart_order BETWEEN 1 AND 5)) AS late_lines
+  FROM order_products GROUP BY department
+)
+ORDER BY early_lines DESC, department
+"""

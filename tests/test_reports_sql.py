@@ -63,6 +63,8 @@ CASES = [
     ("department_hour_heatmap", baskets.DEPARTMENT_HOUR_HEATMAP_SQL, True),
     ("user_retention_by_order_number", dashboard.USER_RETENTION_BY_ORDER_NUMBER_SQL, True),
     ("aisle_pair_counts", mining.AISLE_PAIR_COUNTS_SQL, True),
+    ("early_cart_department_mix", dashboard.EARLY_CART_DEPARTMENT_MIX_SQL, True),
+    ("repeat_purchase_cycle", baskets.REPEAT_PURCHASE_CYCLE_SQL, False),
 ]
 
 
