@@ -351,7 +351,11 @@ def user_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Publishing.
 def dashboard_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return snapshot.dashboard_snapshot(_o(spark, tables_dir), _p(spark, tables_dir))
+    """Compute every dashboard question, publish them as one dataset in a fresh
+    folder, and return what was published."""
+    path = work_dir(spark, "dashboard_snapshot")
+    snapshot.publish_snapshot(snapshot.dashboard_snapshot(_o(spark, tables_dir), _p(spark, tables_dir)), path)
+    return spark.read.parquet(path).select("published_at", "question", "position", "row")
 
 
 def describe_served_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
