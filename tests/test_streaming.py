@@ -212,3 +212,13 @@ def test_batch_and_stream_loads_agree(spark, tmp_path):
     log = lake_stream.load_log(spark, str(tmp_path / "state"))
     assert log.count() == len(rows)
     assert log.agg(F.sum("orders_loaded")).first()[0] == metrics["orders_written"]
+
+
+def test_window_counts_with_a_lateness_bound(spark, tmp_path):
+    folder = tables_dir("sf0.01")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    stream = feed_streams.read_feed_stream(spark, folder, file_glob="order_feed.parquet")
+    q = feed_streams.start_orders_per_window(stream, out, ckpt, allowed_lateness="1 day")
+    q.awaitTermination()
+    assert q.exception() is None
+    compare_with_sql(feed_streams.orders_per_window(spark, out), feed_streams.ORDERS_PER_WINDOW_SQL, folder)
