@@ -396,3 +396,7 @@ def early_cart_department_mix(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def repeat_purchase_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baskets.repeat_purchase_cycle(_o(spark, tables_dir), _p(spark, tables_dir))
+
+
+def aisle_reorder_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.aisle_reorder_interval(_o(spark, tables_dir), _p(spark, tables_dir))

@@ -347,3 +347,30 @@ g AS (
 SELECT user_id, product_id, COUNT(*) AS n_purchases, quantile_cont(gap, 0.5) AS median_orders_between
 FROM g GROUP BY user_id, product_id HAVING COUNT(*) >= 2
 """
+
+
+def aisle_reorder_interval(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per aisle: joined lines flagged ``is_reordered`` and the median days since
+    the prior order over them, to plan restocking. The median is exact and
+    pair-free: each (order row gap, aisle) combination enters ``percentile``
+    once, weighted by its number of pairs."""
+    gaps = orders.groupBy("order_id", "days_since_prior_order").agg(F.count(F.lit(1)).alias("n_order_rows"))
+    reorders = line_rows_by(lines.where(F.col("is_reordered") == 1), "aisle_id", "aisle")
+    j = gaps.join(reorders, "order_id").withColumn("n_pairs", F.col("n_order_rows") * F.col("n_line_rows"))
+    return (
+        j.groupBy("aisle_id", "aisle")
+        .agg(
+            F.sum("n_pairs").alias("n_reorders"),
+            F.percentile(F.col("days_since_prior_order").cast("double"), 0.5, F.col("n_pairs")).alias("median_days"),
+        )
+        .orderBy("median_days", "aisle_id", "aisle")
+    )
+
+
+AISLE_REORDER_INTERVAL_SQL = """
+SELECT p.aisle_id, p.aisle, COUNT(*) AS n_reorders,
+       quantile_cont(CAST(o.days_since_prior_order AS DOUBLE), 0.5) AS median_days
+FROM basket_orders o JOIN order_products p ON o.order_id = p.order_id
+WHERE p.is_reordered = 1
+GROUP BY p.aisle_id, p.aisle ORDER BY median_days, p.aisle_id, p.aisle
+"""

@@ -65,6 +65,7 @@ CASES = [
     ("aisle_pair_counts", mining.AISLE_PAIR_COUNTS_SQL, True),
     ("early_cart_department_mix", dashboard.EARLY_CART_DEPARTMENT_MIX_SQL, True),
     ("repeat_purchase_cycle", baskets.REPEAT_PURCHASE_CYCLE_SQL, False),
+    ("aisle_reorder_interval", baskets.AISLE_REORDER_INTERVAL_SQL, False),
 ]
 
 
