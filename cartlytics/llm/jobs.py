@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlytics.llm import exact_copies, language_id, personal_data, piece_encoding, simhash, toxicity, url_rules
+from cartlytics.llm import benchmark_overlap, exact_copies, hidden_markov, language_id, line_templates, personal_data, piece_encoding, simhash, toxicity, url_rules
 from cartlytics.llm.common import fold
 from cartlytics.sources.tables import read_table
 
@@ -84,3 +84,30 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language_id.train(docs.filter(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language_id.identify(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def find_benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document with the benchmark items that it contains."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = benchmark_overlap.benchmark_overlaps(docs, read_table(spark, tables_dir, "benchmark"))
+    by_document = found.groupBy("doc_id").agg(
+        F.array_sort(F.collect_list("item_id")).alias("item_ids"), F.max("coverage").alias("coverage")
+    )
+    return docs.select("doc_id").join(by_document, "doc_id", "left").select(
+        "doc_id",
+        F.col("item_ids").isNotNull().alias("contaminated"),
+        F.coalesce("item_ids", F.array().cast("array<bigint>")).alias("item_ids"),
+        F.coalesce("coverage", F.lit(0.0)).alias("coverage"),
+    )
+
+
+def score_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability of each document under a model learned from nine tenths of the documents."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    scores = hidden_markov.score_texts(docs, training=fold(F.col("doc_id"), 10) != 0)
+    return scores.select("doc_id", (fold(F.col("doc_id"), 10) == 0).alias("held_out"), *scores.columns[1:])
+
+
+def drop_template_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document without the lines that repeat a template of other documents."""
+    return line_templates.drop_repeated_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
