@@ -8,9 +8,10 @@ then named in the same way until one name is left for each text: its identity,
 free of collisions.
 
 The first naming round takes the length and the first few characters. A text that
-shares neither with another one has no copy, so only the others are cut up. All
-rounds name distinct values, which are combined before each shuffle, so a text
-with any number of copies costs one row per task there.
+does not share both with another one has no copy, so only the others are cut up; a
+filter of fixed size keeps most of the rest from being shuffled. All rounds name
+distinct values, which are combined before each shuffle, so a text with any number
+of copies costs one row per task there.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from cartlytics.llm.common import materialise
 UNEVEN_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 BLOCK_CHARS = 4096
 HEAD_CHARS = 64
+RANGE_CHARS = 32
 
 
 def normalised(text: Column) -> Column:
@@ -39,8 +41,24 @@ def _row_key(doc_id: Column, text: Column) -> Column:
 
 
 def _named(values: DataFrame, by: list[str]) -> DataFrame:
-    """Every distinct value with its integer name, given in sorted order."""
-    return values.select(*by).distinct().orderBy(*by).withColumn("name", F.monotonically_increasing_id())
+    """Every distinct value with its integer name, given in sorted order.
+
+    Ranges are cut by the first characters, since Spark samples what it cuts ranges by.
+    """
+    start = [F.substring(c, 1, RANGE_CHARS) if values.schema[c].dataType.typeName() == "string" else F.col(c) for c in by]
+    ranges = values.select(*by).distinct().repartitionByRange(*start)
+    return ranges.sortWithinPartitions(*by).withColumn("name", F.monotonically_increasing_id())
+
+
+def _sharing(texts: DataFrame, shared: DataFrame) -> DataFrame:
+    """The ``texts`` whose ``head_hash`` may be in ``shared``, and a few others.
+
+    The hashes set bits in 2**18 longs, so what is broadcast has the same size for any input.
+    """
+    slot, bit = F.shiftrightunsigned("head_hash", 46), F.col("head_hash").bitwiseAND(F.lit(63)).cast("int")
+    bits = shared.groupBy(slot.alias("slot")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    near = texts.withColumn("slot", slot).join(F.broadcast(bits), "slot")
+    return near.filter(F.getbit("bits", bit) == 1).drop("slot", "bits")
 
 
 def text_names(blocks: DataFrame, rounds: int) -> DataFrame:
@@ -73,20 +91,22 @@ def exact_copies(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     columns of ``docs`` are ignored; an empty table gives an empty result.
     """
     texts = docs.select("doc_id", normalised(F.col("text")).alias("text"))
+    head_hash = F.xxhash64(F.length("text"), F.substring("text", 1, HEAD_CHARS))
     rows = materialise(
         texts.select(
             _row_key(F.col("doc_id"), F.col("text")).alias("key"),
             F.length("text").alias("n_chars"),
-            F.substring("text", 1, HEAD_CHARS).alias("head"),
+            head_hash.alias("head_hash"),
             F.sha2("text", 256).alias("text_sha256"),
         ).withColumn("row", F.monotonically_increasing_id()),
         "text-rows",
     )
-    shared = rows.groupBy("n_chars", "head").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
-    suspects = materialise(rows.join(shared, ["n_chars", "head"]).drop("head", "text_sha256"), "shared-heads")
+    shared = rows.groupBy("head_hash").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
+    suspects = materialise(rows.join(shared, "head_hash").drop("text_sha256"), "shared-heads")
     longest = suspects.agg(F.max("n_chars")).first()[0] or 0
     blocks = (
-        texts.withColumn("key", _row_key(F.col("doc_id"), F.col("text")))
+        _sharing(texts.withColumn("head_hash", head_hash), suspects.select("head_hash"))
+        .withColumn("key", _row_key(F.col("doc_id"), F.col("text")))
         .join(suspects.select("key").distinct(), "key")
         .dropDuplicates(["key"])
         .select(
