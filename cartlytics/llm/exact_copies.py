@@ -27,7 +27,6 @@ from cartlytics.llm.common import materialise
 UNEVEN_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 BLOCK_CHARS = 4096
 HEAD_CHARS = 64
-RANGE_CHARS = 32
 
 
 def normalised(text: Column) -> Column:
@@ -43,11 +42,12 @@ def _row_key(doc_id: Column, text: Column) -> Column:
 def _named(values: DataFrame, by: list[str]) -> DataFrame:
     """Every distinct value with its integer name, given in sorted order.
 
-    Ranges are cut by the first characters, since Spark samples what it cuts ranges by.
+    Hashes come first in that order: Spark samples what it cuts ranges by, and values
+    that begin alike would fill one range.
     """
-    start = [F.substring(c, 1, RANGE_CHARS) if values.schema[c].dataType.typeName() == "string" else F.col(c) for c in by]
-    ranges = values.select(*by).distinct().repartitionByRange(*start)
-    return ranges.sortWithinPartitions(*by).withColumn("name", F.monotonically_increasing_id())
+    ranges = values.select(*by).distinct().withColumn("order", F.xxhash64(*by))
+    ranges = ranges.repartitionByRange("order").sortWithinPartitions("order", *by)
+    return ranges.select(*by, F.monotonically_increasing_id().alias("name"))
 
 
 def _sharing(texts: DataFrame, shared: DataFrame) -> DataFrame:
