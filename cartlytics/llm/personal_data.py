@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlytics.llm.common import materialise
+
 #: The kinds in the order in which spans are listed. Each pattern finds leftmost
 #: matches that do not overlap; possessive repeats and the look-behind keep the
 #: search linear in long runs of letters or digits.
@@ -112,8 +114,11 @@ def revealing_terms(found: DataFrame, generalise_from: float = GENERALISE_FROM)
     least two different contexts of the entity, in different documents, so neither
     copies of a text nor repeats within one prove anything.
     """
-    contexts = found.select("doc_id", "text", F.explode("spans").alias("span")).select(
-        "doc_id", F.lower("span.value").alias("entity"), _context(F.col("text"), F.col("span")).alias("context")
+    contexts = materialise(
+        found.select("doc_id", "text", F.explode("spans").alias("span")).select(
+            "doc_id", F.lower("span.value").alias("entity"), _context(F.col("text"), F.col("span")).alias("context")
+        ),
+        "entity-contexts",
     )
     words = F.array_distinct(F.regexp_extract_all("context", F.lit(WORD), F.lit(0)))
     together = (
@@ -134,13 +139,12 @@ def revealing_terms(found: DataFrame, generalise_from: float = GENERALISE_FROM)
         .groupBy("term")
         .agg(F.count("*").alias("n_term"))
     )
-    total = found.agg(F.count("*").alias("n_all"))
-    information = F.log(F.col("n_together") / F.col("n_contexts") * F.col("n_all") / F.col("n_term"))
-    whole = F.log(F.col("n_all") / F.col("n_docs"))
+    n_all = F.lit(found.count())
+    information = F.log(F.col("n_together") / F.col("n_contexts") * n_all / F.col("n_term"))
+    whole = F.log(n_all / F.col("n_docs"))
     strong = (
         together.join(entities, "entity")
         .join(terms, "term")
-        .join(F.broadcast(total))
         .withColumn("disclosure", F.when(whole > 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0), information / whole))).otherwise(0.0))
         .filter(F.col("disclosure") >= generalise_from)
         .select("entity", "term", "disclosure")
