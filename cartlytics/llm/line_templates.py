@@ -2,13 +2,14 @@
 
 Lines are filed in a tree of fixed depth: by their number of words, then by their first
 words, where words with a digit count as one. In each leaf a word is constant at its place
-if enough documents have it there; any other word is a variable field. The constant words
+if enough documents have it there (one with several different lines counts for each); any
+other word is a variable field. The constant words
 and the fields make the line's template. A template that enough documents share is
 boilerplate: its first line stays and the others are dropped.
 
 Leaves that too few documents reach are left out early, by a filter of fixed size, so
 most lines never leave the scan. A leaf is never gathered: its words, templates and
-documents are counted by partial sums.
+documents are counted by partial sums, and equal lines are parsed once.
 """
 
 from __future__ import annotations
@@ -41,12 +42,12 @@ def leaf_of(words: list[bytes], leading: int = LEADING_WORDS) -> int:
 
 
 def _filed_lines(texts: DataFrame, packed: np.ndarray | None) -> DataFrame:
-    """``key``, ``line`` and ``leaf`` of each line, with its ``words`` once ``packed`` filters the leaves."""
+    """``key``, ``line`` and ``leaf`` of each line, with its ``content`` once ``packed`` filters the leaves."""
     with_words = packed is not None
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, lines, leaves, words = [], [], [], []
+            rows, lines, leaves, contents = [], [], [], []
             for row, text in enumerate(batch["text"].cast(pa.binary()).to_pylist()):
                 for number, line in enumerate((text or b"").split(b"\n")):
                     split = line.split()
@@ -55,7 +56,7 @@ def _filed_lines(texts: DataFrame, packed: np.ndarray | None) -> DataFrame:
                         lines.append(number)
                         leaves.append(leaf_of(split))
                         if with_words:
-                            words.append(line)
+                            contents.append(b" ".join(split))
             marks = np.array(leaves, dtype=np.uint64)
             picked = np.flatnonzero(may_hold(packed, marks)) if with_words else np.arange(len(marks))
             columns = [
@@ -64,11 +65,11 @@ def _filed_lines(texts: DataFrame, packed: np.ndarray | None) -> DataFrame:
                 pa.array(marks[picked].view(np.int64)),
             ]
             if with_words:
-                columns.append(pa.array([words[i].split() for i in picked], pa.list_(pa.binary())).cast(pa.list_(pa.string())))
-            yield pa.RecordBatch.from_arrays(columns, ["key", "line", "leaf", "words"][: len(columns)])
+                columns.append(pa.array([contents[i] for i in picked], pa.binary()).cast(pa.string()))
+            yield pa.RecordBatch.from_arrays(columns, ["key", "line", "leaf", "content"][: len(columns)])
 
     kind = texts.schema["key"].dataType.simpleString()
-    return texts.mapInArrow(of_batches, f"key {kind}, line int, leaf long" + ", words array<string>" * with_words)
+    return texts.mapInArrow(of_batches, f"key {kind}, line int, leaf long" + ", content string" * with_words)
 
 
 def _shared(rows: DataFrame, by: list[str], min_documents: int) -> DataFrame:
@@ -86,19 +87,23 @@ def repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataF
     texts = docs.select(key.alias("key"), "text")
     leaves = _shared(_filed_lines(texts, None), ["leaf"], min_documents)
     lines = materialise(_filed_lines(texts, build_filter(leaves, "leaf")).distinct(), "filed-lines")
-    placed = lines.select("key", "line", "leaf", F.size("words").alias("n_words"), F.posexplode("words").alias("place", "word"))
-    constant = _shared(placed, ["leaf", "place", "word"], min_documents)
-    templates = (
+    kinds = lines.select("leaf", "content", "key.id").distinct().groupBy("leaf", "content").agg(F.count("*").alias("n_docs"))
+    kinds = materialise(kinds.withColumn("kind", F.monotonically_increasing_id()), "line-kinds")
+    placed = kinds.select("kind", "leaf", "n_docs", F.posexplode(F.split("content", " ")).alias("place", "word"))
+    constant = placed.groupBy("leaf", "place", "word").agg(F.sum("n_docs").alias("held")).filter(F.col("held") >= min_documents)
+    word = F.when(F.col("held").isNull(), FIELD).otherwise(F.col("word"))
+    patterns = (
         placed.join(constant, ["leaf", "place", "word"], "left")
-        .groupBy("key", "line", "leaf", "n_words")
+        .groupBy("kind")
         .agg(
-            F.count("n_docs").alias("n_constant"),
-            F.array_sort(F.collect_list(F.struct("place", F.when(F.col("n_docs").isNull(), FIELD).otherwise(F.col("word")).alias("word")))).alias("words"),
+            (F.count("held") / F.count("*")).alias("constant_share"),
+            F.array_sort(F.collect_list(F.struct("place", word.alias("word")))).alias("words"),
         )
-        .filter(F.col("n_constant") >= F.col("n_words") * MIN_CONSTANT)
-        .select("key", "line", F.array_join("words.word", " ").alias("template"))
+        .filter(F.col("constant_share") >= MIN_CONSTANT)
+        .select("kind", F.array_join("words.word", " ").alias("template"))
     )
-    templates = materialise(templates, "line-templates")
+    known = kinds.join(patterns, "kind").select("leaf", "content", "template")
+    templates = materialise(lines.join(known, ["leaf", "content"]).select("key", "line", "template"), "line-templates")
     first = templates.groupBy("template").agg(F.min(F.struct("key", "line")).alias("first"))
     recurring = _shared(templates, ["template"], min_documents).join(first, "template")
     return (
