@@ -63,9 +63,8 @@ def encode_documents(spark: SparkSession, tables_dir: str, model_file: str | Non
     """
     model = piece_encoding.load_pieces(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    encoded = docs.withColumn("token_ids", piece_encoding.encode(F.col("text"), model))
-    restored = piece_encoding.decode(F.col("token_ids"), model).eqNullSafe(F.col("text"))
-    return encoded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), restored.alias("restored"))
+    encoded = docs.select("doc_id", piece_encoding.encode_and_verify(F.col("text"), model).alias("found"))
+    return encoded.select("doc_id", "found.token_ids", F.size("found.token_ids").alias("n_tokens"), "found.restored")
 
 
 def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

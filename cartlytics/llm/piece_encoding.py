@@ -28,7 +28,7 @@ from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
 #: Words whose pieces a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 #: How much worse than the rarest piece a character without a piece is.
 UNKNOWN_PENALTY = 10.0
 #: Rank offset of the Zipf-Mandelbrot law that turns merge ranks into log-probabilities.
@@ -207,3 +207,23 @@ def decode(ids: Column, model: PieceModel) -> Column:
             )
 
     return of_batches(ids)
+
+
+def encode_and_verify(text: Column, model: PieceModel) -> Column:
+    """``token_ids`` of each text and whether they are ``restored`` to it, in one pass over the texts."""
+
+    @F.arrow_udf("token_ids array<int>, restored boolean")
+    def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, spelling = _encoder(model), _spelling(model)
+        for batch in batches:
+            parts, same = [], []
+            for item in batch:
+                given = item.as_py() or ""
+                parts.append(encoder.encode(given))
+                same.append(spelling.decode(np.frombuffer(parts[-1], dtype=np.int32)) == given)
+            offsets = (np.cumsum([0, *map(len, parts)]) // 4).astype(np.int32)
+            values = pa.array(np.frombuffer(b"".join(parts), dtype=np.int32))
+            ids = pa.ListArray.from_arrays(pa.array(offsets), values, mask=batch.is_null())
+            yield pa.StructArray.from_arrays([ids, pa.array(same, pa.bool_())], ["token_ids", "restored"])
+
+    return of_batches(text)

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlytics.llm.common import materialise
+
 #: About how many texts of either kind the classifier is fitted on.
 SAMPLE_TEXTS = 20_000
 N_WORDS = 400
@@ -84,7 +86,6 @@ def train(docs: DataFrame, labels: DataFrame, prior: float | None = None, sample
     the model gives every text the score 0.
     """
     marks = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    texts = docs.select("doc_id", "text").join(marks, "doc_id", "left")
     n_all, n_labelled, n_toxic = (
         docs.select("doc_id").join(marks, "doc_id", "left")
         .agg(F.count("*"), F.count("toxic"), F.count(F.when(F.col("toxic") == 1, 1)))
@@ -94,9 +95,15 @@ def train(docs: DataFrame, labels: DataFrame, prior: float | None = None, sample
         return ToxicityModel((), (), -30.0)
     prior = min(0.99, max(1e-4, prior if prior is not None else n_toxic / n_labelled))
     words = F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(WORD), F.lit(0)))
-    chosen = _sample(texts.filter("toxic = 1"), n_toxic, sample_texts).withColumn("confirmed", F.lit(1)).unionByName(
-        _sample(texts, n_all, sample_texts).withColumn("confirmed", F.lit(0))
-    ).select("confirmed", words.alias("words"))
+    texts = docs.select("doc_id", words.alias("words"))
+    examples = _sample(marks.filter("toxic = 1").join(docs.select("doc_id").distinct(), "doc_id", "left_semi"), n_toxic, sample_texts)
+    confirmed = texts.join(F.broadcast(examples.select("doc_id")), "doc_id", "left_semi")
+    chosen = materialise(
+        confirmed.select(F.lit(1).alias("confirmed"), "words").union(
+            _sample(texts, n_all, sample_texts).select(F.lit(0).alias("confirmed"), "words")
+        ),
+        "toxicity-sample",
+    )
     sizes = dict(chosen.groupBy("confirmed").count().collect())
     with_word = (
         chosen.select("confirmed", F.explode("words").alias("word"))

@@ -47,9 +47,8 @@ def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     The model is ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names.
     """
     model = piece_encoding.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    encoded = docs.withColumn("token_ids", piece_encoding.encode(F.col("text"), model))
-    restored = piece_encoding.decode(F.col("token_ids"), model).eqNullSafe(F.col("text"))
-    return encoded.withColumn("restored", restored).select("doc_id", "lang", "source", "token_ids", "restored")
+    encoded = docs.withColumn("_found", piece_encoding.encode_and_verify(F.col("text"), model))
+    return encoded.select("doc_id", "lang", "source", "_found.token_ids", "_found.restored")
 
 
 STAGES = [
