@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlytics.operators import payloads
 from cartlytics.plans import approximate, baskets, dashboard, ingest, mining, models, quality, snapshot
 from cartlytics.schemas import CLEAN_ORDER_SCALARS
-from cartlytics.session import spread_narrow_input, work_dir
+from cartlytics.session import work_dir
 from cartlytics.sinks.warehouse import Warehouse, describe_tables, ensure_tables
 from cartlytics.streaming import feed as feed_streams
 from cartlytics.sources.tables import (
@@ -223,14 +223,14 @@ def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Fetch task over recorded API responses.
 def validate_api_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.validate_api_responses(spread_narrow_input(read_api_responses(spark, tables_dir)))
+    return ingest.validate_api_responses(read_api_responses(spark, tables_dir))
 
 
 def fetch_clean_stage_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the orders of every successful response, stage each run as one JSON
     batch under a fresh folder of the session's checkpoint storage, and return
     the clean orders (materialised once, then staged from that copy)."""
-    responses = spread_narrow_input(read_api_responses(spark, tables_dir))
+    responses = read_api_responses(spark, tables_dir)
     parsed = payloads.parse_api_responses(responses).checkpoint()
     clean = payloads.clean_api_orders(parsed).checkpoint()
     ingest.stage_batches(spark, parsed, clean, work_dir(spark, "lake"))
@@ -239,27 +239,27 @@ def fetch_clean_stage_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Raw order feed.
 def quarantine_feed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.quarantine_feed_batches(spread_narrow_input(read_order_feed(spark, tables_dir)))
+    return ingest.quarantine_feed_batches(read_order_feed(spark, tables_dir))
 
 
 def clean_feed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.clean_feed_orders(spread_narrow_input(read_order_feed(spark, tables_dir)))
+    return ingest.clean_feed_orders(read_order_feed(spark, tables_dir))
 
 
 def upsert_feed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the feed into a fresh keyed table and return the table."""
     table = f"latest_orders_{uuid.uuid4().hex[:10]}"
-    return ingest.upsert_feed_orders(spark, spread_narrow_input(read_order_feed(spark, tables_dir)), table, work_dir(spark, table))
+    return ingest.upsert_feed_orders(spark, read_order_feed(spark, tables_dir), table, work_dir(spark, table))
 
 
 # Load task over the pending lake files.
 def inspect_lake_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.inspect_lake_files(spread_narrow_input(read_lake_files(spark, tables_dir)))
+    return ingest.inspect_lake_files(read_lake_files(spark, tables_dir))
 
 
 def _load_all_lake_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = Warehouse(database=f"served_{uuid.uuid4().hex[:10]}", location=work_dir(spark, "warehouse"))
-    metrics = ingest.load_lake(spark, spread_narrow_input(read_lake_files(spark, tables_dir)), wh)
+    metrics = ingest.load_lake(spark, read_lake_files(spark, tables_dir), wh)
     return wh, metrics
 
 
@@ -318,7 +318,8 @@ def stream_refresh_latest_batch(spark: SparkSession, tables_dir: str) -> DataFra
     root = work_dir(spark, "refresh")
     wh = Warehouse(database=f"served_{uuid.uuid4().hex[:10]}", location=f"{root}/warehouse")
     ensure_tables(spark, wh)
-    _drain(feed_streams.start_refresh(spark, _feed_stream(spark, tables_dir), f"{root}/state", wh, f"{root}/checkpoint"))
+    feed = _feed_stream(spark, tables_dir)
+    _drain(feed_streams.start_refresh(spark, feed, f"{root}/state", wh, f"{root}/checkpoint", {"availableNow": True}))
     return spark.table(wh.orders)
 
 

@@ -310,16 +310,14 @@ def repeat_purchase_cycle(orders: DataFrame, lines: DataFrame) -> DataFrame:
     The consecutive gaps come from a window per (user, product); its size is
     the number of the user's orders holding the product, bounded by the
     user's history rather than by the table."""
-    numbers = orders.where(F.col("order_id") != 0).select("order_id", "order_number").distinct()
+    numbers = orders.where(F.col("order_id") != 0).groupBy("order_id").agg(F.min("order_number").alias("order_number"))
     bought = (
-        lines.where((F.col("user_id") != 0) & (F.col("order_id") != 0))
+        lines.where((F.col("user_id") != 0) & (F.col("order_id") != 0) & (F.col("product_id") != 0))
         .select("user_id", "product_id", "order_id")
         .distinct()
         .join(numbers, "order_id")
-        .select("user_id", "product_id", "order_number")
-        .distinct()
     )
-    w = Window.partitionBy("user_id", "product_id").orderBy("order_number")
+    w = Window.partitionBy("user_id", "product_id").orderBy("order_number", "order_id")
     gaps = bought.select(
         "user_id", "product_id", (F.col("order_number") - F.lag("order_number").over(w)).alias("gap")
     )
@@ -332,16 +330,16 @@ def repeat_purchase_cycle(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 REPEAT_PURCHASE_CYCLE_SQL = """
-WITH n AS (SELECT DISTINCT order_id, order_number FROM basket_orders WHERE order_id <> 0),
+WITH n AS (SELECT order_id, MIN(order_number) AS order_number FROM basket_orders WHERE order_id <> 0 GROUP BY 1),
 b AS (
-  SELECT DISTINCT p.user_id, p.product_id, n.order_number
+  SELECT p.user_id, p.product_id, p.order_id, n.order_number
   FROM (SELECT DISTINCT user_id, product_id, order_id FROM order_products
-        WHERE user_id <> 0 AND order_id <> 0) p
+        WHERE user_id <> 0 AND order_id <> 0 AND product_id <> 0) p
   JOIN n ON n.order_id = p.order_id
 ),
 g AS (
   SELECT user_id, product_id,
-         order_number - LAG(order_number) OVER (PARTITION BY user_id, product_id ORDER BY order_number) AS gap
+         order_number - LAG(order_number) OVER (PARTITION BY user_id, product_id ORDER BY order_number, order_id) AS gap
   FROM b
 )
 SELECT user_id, product_id, COUNT(*) AS n_purchases, quantile_cont(gap, 0.5) AS median_orders_between

@@ -667,33 +667,26 @@ FROM order_products GROUP BY user_id, product_id
 
 
 def user_retention_by_order_number(orders: DataFrame) -> DataFrame:
-    """Users still ordering at order number n, for every n from 1 to the largest
-    order number: users whose highest order number is at least n, and their
-    share of all users (2 decimals). User 0 (missing id) is left out.
+    """The retention curve by order number: users whose highest order number is at
+    least n, and their share of all users (2 decimals), for every n that is some
+    user's highest. In between the curve is flat. User 0 (missing id) is left out.
 
-    Users are reduced to their highest order number, those to a histogram, and
-    the retention curve is a running sum over the histogram, whose size is
-    bounded by the largest order number, not by the rows."""
+    Users are reduced to their highest order number and those to a histogram; the
+    curve is a running sum over its rows."""
     last = orders.where(F.col("user_id") != 0).groupBy("user_id").agg(F.max("order_number").alias("last"))
     hist = last.where(F.col("last") >= 1).groupBy("last").agg(F.count(F.lit(1)).alias("n"))
-    numbers = hist.agg(F.max("last").alias("m")).select(
-        F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("m"))).alias("order_number")
-    )
-    at_least = Window.orderBy(F.col("order_number").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    curve = numbers.join(hist.withColumnRenamed("last", "order_number"), "order_number", "left").select(
-        "order_number", F.sum(F.coalesce(F.col("n"), F.lit(0))).over(at_least).alias("users_retained")
-    )
+    at_least = Window.orderBy(F.col("last").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     total = last.agg(F.count(F.lit(1))).scalar()
-    return curve.select(
-        "order_number",
-        F.col("users_retained").cast("bigint").alias("users_retained"),
-        rate_pct(F.col("users_retained"), total, 2).alias("retained_pct"),
-    ).orderBy("order_number")
+    return (
+        hist.select(F.col("last").alias("order_number"), F.sum("n").over(at_least).cast("bigint").alias("users_retained"))
+        .withColumn("retained_pct", rate_pct(F.col("users_retained"), total, 2))
+        .orderBy("order_number")
+    )
 
 
 USER_RETENTION_BY_ORDER_NUMBER_SQL = """
 WITH last AS (SELECT user_id, MAX(order_number) AS last FROM basket_orders WHERE user_id <> 0 GROUP BY 1),
-n AS (SELECT range AS order_number FROM range(1, (SELECT MAX(last) FROM last) + 1))
+n AS (SELECT DISTINCT last AS order_number FROM last WHERE last >= 1)
 SELECT n.order_number,
        (SELECT COUNT(*) FROM last WHERE last >= n.order_number) AS users_retained,
        round_even(CAST((SELECT COUNT(*) FROM last WHERE last >= n.order_number) AS DOUBLE) * 100

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from cartlytics.operators import cleaning, payloads
 from cartlytics.schemas import CLEAN_ORDER_SCALARS
 from cartlytics.sinks import files as files_io
-from cartlytics.sinks.warehouse import Warehouse, full_refresh
+from cartlytics.sinks.warehouse import Warehouse, ensure_tables, full_refresh
 
 STAGE_PREFIX = "orders_"
 STAGE_TIME_FORMAT = "yyyyMMdd_HHmmss"
@@ -248,9 +248,11 @@ def load_lake(
     """Run the load task over the pending lake files in ``lake`` (one row per
     file: ``file_path``, ``modified_at``, ``content``) and return its metrics.
 
-    No files: the tables are left unchanged. Otherwise both tables are
-    replaced from the same files with one load time.
+    The database and both tables are created if absent. No files: the tables are
+    left unchanged. Otherwise both tables are replaced from the same files with
+    one load time.
     """
+    ensure_tables(spark, wh)
     if lake.isEmpty():
         return {"files_found": 0, "orders_read": 0, "orders_written": 0, "lines_written": 0}
     batch = prepare_lake_batch(lake, load_time or load_time_now())

@@ -4,8 +4,9 @@ Jobs that materialise state (staged batches, loaded tables, streaming
 checkpoints) write under the folder the cluster names in
 ``spark.checkpoint.dir``. That folder must be shared storage on a cluster so
 that the work survives the loss of an executor. Only when the session has no
-such setting (a laptop or a unit test) does :func:`work_dir` create a private
-temporary folder and register it as the checkpoint folder.
+such setting runs locally (a laptop or a unit test) does :func:`work_dir` create a
+private temporary folder and register it as the checkpoint folder; on a cluster it
+raises an error.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError(f"{_CHECKPOINT_KEY} must name a folder that all executors share")
     local = tempfile.mkdtemp(prefix="cartlytics-")
     sc.setCheckpointDir(local)
     spark.conf.set(_CHECKPOINT_KEY, local)
@@ -54,17 +57,3 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
-
-
-def spread_narrow_input(df: DataFrame) -> DataFrame:
-    """Redistribute an input that has fewer partitions than the cluster has cores.
-
-    Cleaning raw payloads is CPU-bound per row (array lambdas are interpreted),
-    so a small table read as one split would run on one core. Large inputs
-    already arrive in many splits and are returned unchanged: no extra shuffle
-    at scale. The round-robin repartition is deterministic on retry.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -20,7 +20,7 @@ from cartlytics.functions.text import is_blank_after_strip, strip, text_or
 from cartlytics.operators import cleaning, flatten, payloads
 from cartlytics.plans import ingest
 from cartlytics.schemas import ORDER_INT_FIELDS, PRODUCT_INT_FIELDS, RAW_PRODUCT_TEXT_SCHEMA
-from cartlytics.session import spread_narrow_input, work_dir
+from cartlytics.session import work_dir
 from cartlytics.sinks.warehouse import Warehouse
 from cartlytics.sources.tables import read_api_responses, read_lake_files, read_order_feed
 
@@ -150,7 +150,7 @@ def feat_is_reordered(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _clean_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.clean_feed_orders(spread_narrow_input(_feed(spark, tables_dir)))
+    return cleaning.clean_feed_orders(_feed(spark, tables_dir))
 
 
 def flatten_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,7 +180,7 @@ def stamp_ingested_at(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def src_unwrap_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per order element of every successful API response, as JSON."""
-    parsed = payloads.parse_api_responses(spread_narrow_input(read_api_responses(spark, tables_dir)))
+    parsed = payloads.parse_api_responses(read_api_responses(spark, tables_dir))
     return parsed.where(F.col("outcome") == "ok").select(
         "response_id", F.posexplode("orders").alias("position", "o")
     ).select("response_id", "position", F.to_json("o").alias("order_json"))
@@ -188,7 +188,7 @@ def src_unwrap_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def src_array_or_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per order element of every lake file, bare array or envelope, as JSON."""
-    parsed = payloads.parse_lake_files(spread_narrow_input(read_lake_files(spark, tables_dir)))
+    parsed = payloads.parse_lake_files(read_lake_files(spark, tables_dir))
     return parsed.select("file_path", "shape", F.posexplode("orders").alias("position", "o")).select(
         "file_path", "shape", "position", F.to_json("o").alias("order_json")
     )
@@ -198,7 +198,7 @@ def sink_stage_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage every successful API run into a fresh lake folder and profile the
     staged files as a load would read them."""
     lake = work_dir(spark, "staged")
-    ingest.fetch_and_stage(spark, spread_narrow_input(read_api_responses(spark, tables_dir)), lake)
+    ingest.fetch_and_stage(spark, read_api_responses(spark, tables_dir), lake)
     staged = ingest.read_lake_dir(spark, lake)
     return ingest.inspect_lake_files(staged).select(
         F.regexp_extract("file_path", r"([^/]+)$", 1).alias("file_name"), "shape", "n_orders", "n_lines"
@@ -209,7 +209,7 @@ def sink_sorted_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the lake into a fresh warehouse and show how the orders table is
     laid out: per stored file, its rows and its first and last (user, order)."""
     wh = Warehouse(database=f"served_{uuid.uuid4().hex[:10]}", location=work_dir(spark, "warehouse"))
-    ingest.load_lake(spark, spread_narrow_input(read_lake_files(spark, tables_dir)), wh)
+    ingest.load_lake(spark, read_lake_files(spark, tables_dir), wh)
     key = F.struct("user_id", "order_id")
     return (
         spark.table(wh.orders)

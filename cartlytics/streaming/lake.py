@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cartlytics.operators import payloads
 from cartlytics.plans import ingest
 from cartlytics.sinks import changelog
 from cartlytics.sinks import files as files_io
@@ -83,12 +84,16 @@ def _refresh_files(spark: SparkSession, wh: Warehouse, state_dir: str, lake_dir:
             _archive_committed(spark, pending_dir, epoch_id - 1, lake_dir, archive_dir)
         files = files.persist()
         try:
-            try:
-                batch = ingest.prepare_lake_batch(files, ingest.load_time_now())
-            except ingest.LakeLoadError as err:
-                rejected = files.select("file_path", F.lit(str(err)).alias("reason"))
-                changelog.write_epoch(rejected, epoch_id, rejected_dir)
+            reason = F.when(F.col("shape") == "invalid", "unreadable file").when(
+                F.col("n_bad_values") > 0, F.concat(F.col("n_bad_values").cast("string"), F.lit(" unconvertible value(s)"))
+            )
+            judged = payloads.parse_lake_files(files).select("file_path", reason.alias("reason"))
+            changelog.write_epoch(judged.where(F.col("reason").isNotNull()), epoch_id, rejected_dir)
+            rejected = changelog.read_log(spark, rejected_dir).where(F.col(changelog.EPOCH) == epoch_id)
+            good = files.join(rejected.select("file_path"), "file_path", "left_anti")
+            if good.isEmpty():
                 return
+            batch = ingest.prepare_lake_batch(good, ingest.load_time_now())
             full_refresh(spark, wh, batch.orders, batch.lines, count_rows=False)
             log = batch.files.select(
                 "file_path",
@@ -96,7 +101,7 @@ def _refresh_files(spark: SparkSession, wh: Warehouse, state_dir: str, lake_dir:
                 F.col("n_lines").alias("lines_loaded"),
             )
             changelog.write_epoch(log, epoch_id, log_dir)
-            changelog.write_epoch(files.select("source_path"), epoch_id, pending_dir)
+            changelog.write_epoch(good.select("source_path"), epoch_id, pending_dir)
         finally:
             files.unpersist()
 

@@ -148,3 +148,17 @@ def test_approximate_reports_within_bounds(spark, scale):
     got = {r[0]: r[1] for r in jobs.approx_top_products(spark, folder).collect()}
     assert {k for k, v in counts.items() if v >= 0.01 * lines_n} <= set(got)
     assert all(counts[k] >= 0.009 * lines_n and abs(v - counts[k]) <= 0.001 * lines_n for k, v in got.items())
+
+
+def test_flags_of_scored_orders_never_reach_their_features(spark):
+    # Made-up orders; order 1 is in both splits.
+    from cartlytics.plans import models
+
+    orders = spark.createDataFrame([(1, 5, "prior"), (1, 5, "train"), (2, 5, "prior")], "order_id bigint, user_id bigint, eval_set string")
+
+    def features(flag):
+        rows = [(1, 5, 7, 1, flag), (2, 5, 7, 1, 1)]
+        lines = spark.createDataFrame(rows, "order_id bigint, user_id bigint, product_id bigint, add_to_cart_order bigint, is_reordered int")
+        return models.reorder_features(orders, lines)[1].drop("label").collect()
+
+    assert features(0) == features(1)

@@ -122,7 +122,7 @@ def test_refresh_with_late_rows_across_micro_batches(spark, tmp_path):
         os.utime(f"{feed_dir}/{part}.parquet", (1_700_000_000 + int(part), 1_700_000_000 + int(part)))
     wh = Warehouse("served_late_rows_test", str(tmp_path / "wh"))
     stream = feed_streams.read_feed_stream(spark, feed_dir, max_files=1)
-    q = feed_streams.start_refresh(spark, stream, str(tmp_path / "state"), wh, str(tmp_path / "ckpt"))
+    q = feed_streams.start_refresh(spark, stream, str(tmp_path / "state"), wh, str(tmp_path / "ckpt"), {"availableNow": True})
     q.awaitTermination()
     assert q.exception() is None
     feed = spark.read.parquet(src)
@@ -179,11 +179,11 @@ def test_refresh_falls_back_when_late_rows_spoil_the_applied_batch(spark, tmp_pa
     _feed_file(f"{feed_dir}/1.parquet", [_feed_row(1, "11", 0), _feed_row(2, "21", 10), _feed_row(2, "22", 10)])
     wh = Warehouse("served_fallback_test", str(tmp_path / "wh"))
     state, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
-    q = feed_streams.start_refresh(spark, feed_streams.read_feed_stream(spark, feed_dir), state, wh, ckpt)
+    q = feed_streams.start_refresh(spark, feed_streams.read_feed_stream(spark, feed_dir), state, wh, ckpt, {"availableNow": True})
     q.awaitTermination()
     assert sorted(r["order_id"] for r in spark.table(wh.orders).collect()) == [21, 22]
     _feed_file(f"{feed_dir}/2.parquet", [_feed_row(2, "23", 12, hour="n/a")])
-    q = feed_streams.start_refresh(spark, feed_streams.read_feed_stream(spark, feed_dir), state, wh, ckpt)
+    q = feed_streams.start_refresh(spark, feed_streams.read_feed_stream(spark, feed_dir), state, wh, ckpt, {"availableNow": True})
     q.awaitTermination()
     assert [r["order_id"] for r in spark.table(wh.orders).collect()] == [11]
     assert spark.table(wh.order_products).count() == 1
@@ -214,11 +214,30 @@ def test_batch_and_stream_loads_agree(spark, tmp_path):
     assert log.agg(F.sum("orders_loaded")).first()[0] == metrics["orders_written"]
 
 
-def test_window_counts_with_a_lateness_bound(spark, tmp_path):
-    folder = tables_dir("sf0.01")
-    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    stream = feed_streams.read_feed_stream(spark, folder, file_glob="order_feed.parquet")
-    q = feed_streams.start_orders_per_window(stream, out, ckpt, allowed_lateness="1 day")
-    q.awaitTermination()
-    assert q.exception() is None
-    compare_with_sql(feed_streams.orders_per_window(spark, out), feed_streams.ORDERS_PER_WINDOW_SQL, folder)
+def test_one_broken_file_does_not_hold_back_the_others(spark, tmp_path):
+    # Made-up lake files; one is cut off on purpose.
+    lake, state = str(tmp_path / "lake"), str(tmp_path / "state")
+    wh = Warehouse("served_broken_file_test", str(tmp_path / "wh"))
+    for i, text in enumerate([_orders(1, 1, 1), _orders(2, 1, 1), "{broken", _orders(3, 1, 1)]):
+        _write_lake_file(lake, f"s/orders_{i}.json", text, dt.datetime(2026, 3, 5))
+    for _ in range(2):
+        lake_stream.start_lake_loader(spark, lake, wh, state).awaitTermination()
+        assert {r["file_path"] for r in lake_stream.load_log(spark, state).collect()} == {
+            "s/orders_0.json", "s/orders_1.json", "s/orders_3.json"
+        }
+    assert spark.table(wh.orders).count() == 3
+
+
+def test_a_late_row_can_move_its_batch_behind_another(spark, tmp_path):
+    feed_dir = str(tmp_path / "feed")
+    os.makedirs(feed_dir)
+    wh = Warehouse("served_moved_batch_test", str(tmp_path / "wh"))
+    served = []
+    for name, row in (("a", _feed_row(1, "11", 30)), ("b", _feed_row(2, "22", 40)), ("c", _feed_row(2, "23", 5))):
+        _feed_file(f"{feed_dir}/{name}.parquet", [row])
+        stream = feed_streams.read_feed_stream(spark, feed_dir)
+        feed_streams.start_refresh(
+            spark, stream, str(tmp_path / "state"), wh, str(tmp_path / "ckpt"), {"availableNow": True}
+        ).awaitTermination()
+        served.append([r["order_id"] for r in spark.table(wh.orders).collect()])
+    assert served == [[11], [22], [11]]
