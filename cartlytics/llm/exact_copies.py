@@ -21,7 +21,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlytics.llm.common import materialise
+from cartlytics.llm.common import apply_verdicts, filter_bit, filter_slot, materialise, set_bit
 
 #: Runs of white space other than a single space.
 UNEVEN_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
@@ -55,10 +55,10 @@ def _sharing(texts: DataFrame, shared: DataFrame) -> DataFrame:
 
     The hashes set bits in 2**18 longs, so what is broadcast has the same size for any input.
     """
-    slot, bit = F.shiftrightunsigned("head_hash", 46), F.col("head_hash").bitwiseAND(F.lit(63)).cast("int")
-    bits = shared.groupBy(slot.alias("slot")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
-    near = texts.withColumn("slot", slot).join(F.broadcast(bits), "slot")
-    return near.filter(F.getbit("bits", bit) == 1).drop("slot", "bits")
+    hashed = F.col("head_hash")
+    bits = shared.groupBy(filter_slot(hashed).alias("slot")).agg(F.bit_or(set_bit(hashed)).alias("bits"))
+    near = texts.withColumn("slot", filter_slot(hashed)).join(F.broadcast(bits), "slot")
+    return near.filter(F.getbit("bits", filter_bit(hashed)) == 1).drop("slot", "bits")
 
 
 def text_names(blocks: DataFrame, rounds: int) -> DataFrame:
@@ -134,10 +134,8 @@ def exact_copies(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that :func:`exact_copies` keeps, with all their columns."""
-    kept = exact_copies(docs).filter("kept").select(F.struct(F.col("doc_id").alias("id"), "mark").alias("_row_key"))
-    return (
-        docs.withColumn("_row_key", _row_key(F.col("doc_id"), normalised(F.col("text"))))
-        .join(kept, "_row_key", "left_semi")
-        .dropDuplicates(["_row_key"])
-        .drop("_row_key")
-    )
+    key = F.struct(F.col("doc_id").alias("id"), "mark").alias("_row_key")
+    verdicts = materialise(exact_copies(docs).select(key, "kept"), "copy-verdicts")
+    keyed = docs.withColumn("_row_key", _row_key(F.col("doc_id"), normalised(F.col("text"))))
+    clear, joined = apply_verdicts(keyed, "_row_key", verdicts)
+    return clear.union(joined.dropDuplicates(["_row_key"])).drop("_row_key")

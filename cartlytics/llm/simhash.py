@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from cartlytics.llm.common import materialise
+from cartlytics.llm.common import apply_verdicts, materialise
 from cartlytics.llm.components import connected_components
 
 BITS = 64
@@ -126,5 +126,7 @@ def drop_near_duplicates(docs: DataFrame, words_per_shingle: int = 3, max_distan
     Rows that repeat that id all stay.
     """
     found = near_duplicates(docs, words_per_shingle, max_distance)
-    kept = found.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    verdicts = materialise(found.select(F.struct("doc_id").alias("_row_key"), kept.alias("kept")), "near-copy-verdicts")
+    clear, joined = apply_verdicts(docs.withColumn("_row_key", F.struct("doc_id")), "_row_key", verdicts)
+    return clear.union(joined).drop("_row_key")

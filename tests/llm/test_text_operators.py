@@ -22,6 +22,7 @@ from cartlytics.llm import (
     toxicity,
     url_rules,
 )
+from cartlytics.llm.common import apply_verdicts
 from cartlytics.llm.components import connected_components
 
 DOCS = "doc_id bigint, text string, name string, row int"
@@ -48,6 +49,14 @@ def test_exact_copies(spark):
     assert exact_copies.exact_copies(docs.limit(0)).count() == 0
 
 
+def test_verdicts_keep_a_key_that_any_row_keeps(spark):
+    rows = spark.createDataFrame([(k, i) for i, k in enumerate([1, 1, 2, 3, 4, None])], "key long, other int")
+    verdicts = spark.createDataFrame([(1, True), (1, False), (2, False), (3, True), (None, True)], "key long, kept boolean")
+    clear, joined = apply_verdicts(rows, "key", verdicts)
+    assert sorted(r.other for r in clear.collect()) == [3, 4, 5]
+    assert sorted(r.other for r in joined.collect()) == [0, 1]
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame(
         [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/es/ok", "allow")],
