@@ -229,11 +229,15 @@ def validate_api_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fetch_clean_stage_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the orders of every successful response, stage each run as one JSON
     batch under a fresh folder of the session's checkpoint storage, and return
-    the clean orders (materialised once, then staged from that copy)."""
+    the clean orders (materialised once, then staged from that copy). The folder
+    ``run_report`` beside the batches tells how many orders each run received and
+    cleaned."""
     responses = read_api_responses(spark, tables_dir)
     parsed = payloads.parse_api_responses(responses).checkpoint()
     clean = payloads.clean_api_orders(parsed).checkpoint()
-    ingest.stage_batches(spark, parsed, clean, work_dir(spark, "lake"))
+    root = work_dir(spark, "fetch")
+    ingest.stage_batches(spark, parsed, clean, f"{root}/lake")
+    ingest.fetch_run_report(parsed).write.parquet(f"{root}/run_report")
     return clean.select("response_id", *CLEAN_ORDER_SCALARS, "products")
 
 

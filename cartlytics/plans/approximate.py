@@ -1,22 +1,16 @@
 """Approximate dashboard numbers for very large tables.
 
-Each uses a mergeable sketch, so every task summarises its rows in bounded
-memory and only the sketches are shuffled:
+Every task summarises its rows before the shuffle:
 
 * distinct counts: HyperLogLog++ (``approx_count_distinct``) at 1 % relative
   standard deviation, well inside a 5 % error budget;
 * quantiles: Greenwald-Khanna (``percentile_approx``) with accuracy 10 000,
   a rank error of at most 0.01 % of the rows;
-* heavy hitters: a Misra-Gries summary per partition (at most ``1/epsilon``
-  counters), merged across partitions, then recounted exactly for the few
-  surviving candidates with a broadcast semi-join of bounded size.
+* heavy hitters: a plain count per product, combined before the shuffle.
 """
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,53 +43,12 @@ def approx_basket_size_quantiles(
     )
 
 
-def approx_top_products(lines: DataFrame, share: float = 0.01, epsilon: float = 0.001) -> DataFrame:
+def approx_top_products(lines: DataFrame, share: float = 0.01) -> DataFrame:
     """Every product id holding at least ``share`` of all lines, with its count.
 
-    Each task folds its Arrow batches into a Misra-Gries summary of
-    ``ceil(1/epsilon)`` counters, so memory per task is bounded whatever the
-    data size. The summaries are merged by product id; a product above
-    ``share`` of the N lines keeps a merged estimate of at least
-    ``(share - epsilon) * N``. Those candidates (at most ``1/(share - epsilon)``
-    of them) are counted exactly in a second pass through a broadcast
-    semi-join whose size is bounded by that number, so reported counts are
-    exact. N enters as a scalar subquery.
+    The counts are exact: partial counts per task leave one row per product and task
+    to shuffle, whatever the number of lines.
     """
-    capacity = int(math.ceil(1.0 / epsilon))
-
-    # Defined here so that they travel to the executors with the task.
-    def merge_summary(summary: pd.Series, counts: pd.Series) -> pd.Series:
-        # Add the counts, then shrink back to `capacity` counters by subtracting
-        # the (capacity+1)-th largest count: the mergeable Misra-Gries step. A
-        # kept counter underestimates its key by at most n / (capacity + 1).
-        combined = summary.add(counts, fill_value=0)
-        if len(combined) > capacity:
-            cut = combined.nlargest(capacity + 1).iloc[-1]
-            combined = combined[combined > cut] - cut
-        return combined
-
-    def summarise(batches):
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            summary = merge_summary(summary, batch["product_id"].value_counts())
-        if len(summary):
-            yield pd.DataFrame({"product_id": summary.index.astype("int64"), "n_est": summary.values.astype("int64")})
-
-    ids = lines.select("product_id")
-    n_lines = ids.agg(F.count(F.lit(1))).scalar()
-    merged = (
-        ids.mapInPandas(summarise, "product_id long, n_est long")
-        .groupBy("product_id")
-        .agg(F.sum("n_est").alias("n_est"))
-    )
-    candidates = merged.where(F.col("n_est") >= F.lit(share - epsilon) * n_lines).select("product_id")
-    exact = (
-        lines.join(F.broadcast(candidates), "product_id", "left_semi")
-        .groupBy("product_id")
-        .agg(F.count(F.lit(1)).alias("n_lines_est"))
-    )
-    return (
-        exact.where(F.col("n_lines_est") >= F.lit(share) * n_lines)
-        .select("product_id", "n_lines_est")
-        .orderBy(F.col("n_lines_est").desc(), "product_id")
-    )
+    n_lines = lines.agg(F.count(F.lit(1))).scalar()
+    counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_lines_est"))
+    return counts.where(F.col("n_lines_est") >= F.lit(share) * n_lines).orderBy(F.col("n_lines_est").desc(), "product_id")

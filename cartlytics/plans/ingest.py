@@ -133,8 +133,10 @@ def clean_feed_orders(feed: DataFrame) -> DataFrame:
 LATEST_ORDERS_DDL = """
   order_id BIGINT, user_id BIGINT, order_number BIGINT, order_dow SMALLINT, order_hour_of_day SMALLINT,
   days_since_prior_order FLOAT, eval_set STRING, total_products BIGINT, order_day_name STRING,
-  is_first_order SMALLINT, order_time_category STRING, batch_id BIGINT, received_at TIMESTAMP
+  is_first_order SMALLINT, order_time_category STRING, batch_id BIGINT, received_at TIMESTAMP, id_bucket INT
 """
+# The keyed table is stored in this many partitions by a hash of the order id.
+ID_BUCKETS = 64
 
 
 def upsert_feed_orders(spark: SparkSession, feed: DataFrame, table: str, location: str) -> DataFrame:
@@ -143,15 +145,28 @@ def upsert_feed_orders(spark: SparkSession, feed: DataFrame, table: str, locatio
     inserted, changed ones replaced. Re-running with the same feed changes
     nothing.
 
-    The merged result is checkpointed to reliable storage before it overwrites
-    the table, so the overwrite never reads the files it replaces.
+    The table is partitioned by a hash of the order id. Only the partitions that hold
+    an order of the feed are read, merged and overwritten; the others keep their files.
+    The merged rows are checkpointed to reliable storage first, so the overwrite never
+    reads the files it replaces.
     """
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({LATEST_ORDERS_DDL}) USING parquet LOCATION '{location}'")
-    updates = cleaning.clean_feed_orders(feed).select(*cleaning.UPSERT_COLUMNS)
-    current = spark.table(table).select(*cleaning.UPSERT_COLUMNS)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({LATEST_ORDERS_DDL}) USING parquet "
+        f"PARTITIONED BY (id_bucket) LOCATION '{location}'"
+    )
+    if files_io.exists(spark, location):
+        spark.catalog.recoverPartitions(table)
+    bucket = F.pmod(F.xxhash64("order_id"), F.lit(ID_BUCKETS)).cast("int")
+    updates = cleaning.clean_feed_orders(feed).select(*cleaning.UPSERT_COLUMNS).checkpoint()
+    touched = [r[0] for r in updates.select(bucket).distinct().collect()]
+    current = spark.table(table).where(F.col("id_bucket").isin(touched)).select(*cleaning.UPSERT_COLUMNS)
     merged = cleaning.latest_version_per_order(current.unionByName(updates)).select(*cleaning.UPSERT_COLUMNS)
-    merged.checkpoint().write.insertInto(table, overwrite=True)
-    return spark.table(table)
+    stored = merged.withColumn("id_bucket", bucket).checkpoint().repartition("id_bucket")
+    overwrite = stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    overwrite.partitionBy("id_bucket").parquet(location)
+    spark.catalog.recoverPartitions(table)
+    spark.catalog.refreshTable(table)
+    return spark.table(table).drop("id_bucket")
 
 
 # ------------------------------------------------------------------------ lake
@@ -269,14 +284,16 @@ def load_lake_dir(
     spark: SparkSession, lake_dir: str, wh: Warehouse, archive_dir: str | None = None, load_time: dt.datetime | None = None
 ) -> dict[str, int]:
     """Run the load task over the files pending in ``lake_dir``. After both
-    tables are written, the loaded files are moved under ``archive_dir`` (when
-    given), keeping their path in the lake; a failed load moves nothing."""
+    tables are written, the loaded files are moved under ``archive_dir``, keeping
+    their path in the lake, so that the next load does not find them; a failed load
+    moves nothing. The default archive is the folder ``_loaded`` of the lake, which
+    readers skip."""
     lake = read_lake_dir(spark, lake_dir).cache()
     try:
         metrics = load_lake(spark, lake, wh, load_time)
-        if archive_dir and metrics["files_found"]:
+        if metrics["files_found"]:
             paths = sorted(r["file_path"] for r in lake.select("file_path").collect())
-            files_io.archive(spark, paths, lake_dir, archive_dir)
+            files_io.archive(spark, paths, lake_dir, archive_dir or f"{lake_dir.rstrip('/')}/_loaded")
     finally:
         lake.unpersist()
     return metrics

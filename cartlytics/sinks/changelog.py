@@ -28,12 +28,23 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 
 def latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """The newest row of every key (``max_by`` over the epoch: a partial aggregate)."""
-    log = read_log(spark, path)
+    return _newest(read_log(spark, path), keys)
+
+
+def _newest(log: DataFrame, keys: list[str]) -> DataFrame:
     values = [c for c in log.columns if c not in keys and c != EPOCH]
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(EPOCH)).alias("v"))
     return newest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
+def write_changes(df: DataFrame, epoch_id: int, path: str, keys: list[str]) -> None:
+    """Write those of one micro-batch's rows whose key is new or has a new value.
+
+    A key that merely receives another row is not written again, also after a restart.
+    """
+    log = read_log(df.sparkSession, path).where(F.col(EPOCH) < epoch_id)
+    write_epoch(df.subtract(_newest(log, keys).select(*df.columns)), epoch_id, path)
+
 
 def ensure_log(spark: SparkSession, path: str, schema: str) -> None:
     """Write an empty baseline epoch (-1) so that readers find the log before the

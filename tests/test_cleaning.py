@@ -231,3 +231,13 @@ def test_upsert_keeps_latest_and_is_idempotent(spark, tmp_path, feed):
     assert second[101]["eval_set"] == "train" and second[101]["total_products"] == 2 and second[101]["batch_id"] == 6
     assert {r["order_id"] for r in first} | {101} == set(second)
     assert sum(1 for r in second.values() if r["order_id"] == 501) == 1
+
+
+def test_upsert_rewrites_only_partitions_with_new_orders(spark, tmp_path):
+    many = spark.createDataFrame([order(1, str(n), products=[product("1", "Banana")]) for n in range(1, 60)], FEED_SCHEMA)
+    one = spark.createDataFrame([order(2, "7", products=[product("1", "Banana")], minutes=30)], FEED_SCHEMA)
+    ingest.upsert_feed_orders(spark, many, "latest_orders_parts", str(tmp_path / "t"))
+    before = set((tmp_path / "t").rglob("*.parquet"))
+    merged = ingest.upsert_feed_orders(spark, one, "latest_orders_parts", str(tmp_path / "t"))
+    assert merged.count() == 59
+    assert len(before - set((tmp_path / "t").rglob("*.parquet"))) == 1

@@ -9,6 +9,7 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 import io
+import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -108,5 +109,8 @@ def test_scans_read_only_needed_columns(spark):
 
 def test_joined_reports_aggregate_before_joining(spark):
     plan = _plan(jobs.first_vs_repeat_basket(spark, tables_dir("sf0.01")))
-    join_at = min(plan.find("BroadcastHashJoin"), plan.find("SortMergeJoin") % len(plan))
-    assert "HashAggregate" in plan[join_at:]
+    tree = plan.split("\n(1) ")[0]
+    below_join = re.split("BroadcastHashJoin|SortMergeJoin", tree)[-1]
+    assert below_join != tree
+    # Both sides aggregate, each in a partial and a final step.
+    assert below_join.count("HashAggregate") >= 4

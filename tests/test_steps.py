@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from cartlytics import jobs, steps
+from cartlytics.sinks.warehouse import clustered
 from tests.conftest import tables_dir
 
 
@@ -31,6 +33,16 @@ def test_parse_steps_agree_with_reports(spark):
     assert steps.src_array_or_envelope(spark, d).count() == lake_orders
     layout = steps.sink_sorted_layout(spark, d)
     assert layout.agg(F.sum("n_rows")).first()[0] == lake_orders
+    ranges = [((r[2], r[3]), (r[4], r[5])) for r in layout.collect()]
+    assert all(last <= first for (_, last), (first, _) in zip(ranges, ranges[1:]))
+
+
+def test_stored_rows_are_sorted(spark, tmp_path):
+    rows = spark.range(5000).select((F.col("id") * 37 % 101).alias("k"), "id")
+    clustered(rows, ["k"], partitions=4).write.parquet(str(tmp_path / "t"))
+    stored = [pq.read_table(f)["k"].to_pylist() for f in sorted((tmp_path / "t").glob("*.parquet"))]
+    assert len(stored) == 4
+    assert sum(stored, []) == sorted(sum(stored, []))
 
 
 def test_feature_steps(spark):

@@ -55,6 +55,19 @@ def _split_feed(folder, out_dir):
     return con
 
 
+def test_orders_sent_again_after_a_restart_are_not_logged_again(spark, tmp_path):
+    feed_dir, out, ckpt = (str(tmp_path / name) for name in ("feed", "out", "ckpt"))
+    con = _split_feed(tables_dir("sf0.001"), feed_dir)
+    os.rename(f"{feed_dir}/staging_a.tmp", f"{feed_dir}/a.parquet")
+    logged = []
+    for _ in range(2):
+        feed_streams.start_first_arrivals(feed_streams.read_feed_stream(spark, feed_dir), out, ckpt).awaitTermination()
+        logged.append(spark.read.parquet(out).count())
+        con.execute(f"COPY (SELECT * FROM read_parquet('{feed_dir}/a.parquet')) TO '{feed_dir}/again.parquet' (FORMAT parquet)")
+    assert os.path.exists(f"{out}/epoch=1")
+    assert logged[0] == logged[1] == feed_streams.first_arrivals(spark, out).count() > 0
+
+
 def test_window_counts_survive_restart(spark, tmp_path):
     folder = tables_dir("sf0.01")
     feed_dir = str(tmp_path / "feed")
@@ -201,9 +214,10 @@ def test_batch_and_stream_loads_agree(spark, tmp_path):
         _write_lake_file(lake, rel, content, dt.datetime.fromtimestamp(when, dt.timezone.utc).replace(tzinfo=None))
     batch_wh = Warehouse("served_batch_agree", str(tmp_path / "wh_batch"))
     stream_wh = Warehouse("served_stream_agree", str(tmp_path / "wh_stream"))
-    metrics = ingest.load_lake_dir(spark, lake, batch_wh)
     q = lake_stream.start_lake_loader(spark, lake, stream_wh, str(tmp_path / "state"))
     q.awaitTermination()
+    metrics = ingest.load_lake_dir(spark, lake, batch_wh)
+    assert ingest.load_lake_dir(spark, lake, batch_wh)["files_found"] == 0
     assert metrics["files_found"] == len(rows)
     for table in ("orders", "order_products"):
         a = spark.table(f"{batch_wh.database}.{table}").drop("ingested_at")
