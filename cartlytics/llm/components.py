@@ -24,6 +24,13 @@ def _smallest_neighbour(links: DataFrame, upward: bool) -> DataFrame:
     return moved.filter("a <> b").distinct()
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every larger end of ``links`` has one link and is no other link's smaller end."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up")).union(links.select("b", F.lit(0)))
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("n_up"), F.min("up").alias("low"))
+    return nodes.filter("n_up > 1 OR (n_up = 1 AND low = 0)").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node in ``links`` (``a``, ``b``).
 
@@ -31,13 +38,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     star around its smallest node; the number of rounds grows with the logarithm of
     the longest chain. Nodes without links do not appear.
     """
-    links = materialise(links.filter("a <> b").distinct(), "links")
-    state = None
-    while True:
+    downward = links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links = materialise(downward.distinct(), "links")
+    while not _are_stars(links):
         links = materialise(_smallest_neighbour(_smallest_neighbour(links, upward=True), upward=False), "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
     centres = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(centres)
