@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlytics.operators import payloads
-from cartlytics.plans import approximate, baskets, dashboard, ingest, mining, models, quality, snapshot
+from cartlytics.plans import approximate, baskets, catalogue, dashboard, history, ingest, mining, models, quality, snapshot
 from cartlytics.schemas import CLEAN_ORDER_SCALARS
 from cartlytics.session import work_dir
 from cartlytics.sinks.warehouse import Warehouse, describe_tables, ensure_tables
@@ -241,7 +241,22 @@ def fetch_clean_stage_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.select("response_id", *CLEAN_ORDER_SCALARS, "products")
 
 
+def profile_api_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payloads.profile_api_fields(read_api_responses(spark, tables_dir))
+
+
+def refresh_run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run every recorded API call into a fresh lake and warehouse; return the report of all runs."""
+    root = work_dir(spark, "refresh_runs")
+    wh = Warehouse(database=f"served_{uuid.uuid4().hex[:10]}", location=f"{root}/warehouse")
+    return history.refresh_run_history(spark, read_api_responses(spark, tables_dir), f"{root}/lake", wh)
+
+
 # Raw order feed.
+def order_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.order_version_history(read_order_feed(spark, tables_dir))
+
+
 def quarantine_feed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.quarantine_feed_batches(read_order_feed(spark, tables_dir))
 
@@ -350,11 +365,20 @@ def next_basket_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.next_basket_products(_o(spark, tables_dir), _p(spark, tables_dir))
 
 
+def recommend_new_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.recommend_new_products(_o(spark, tables_dir), _p(spark, tables_dir))
+
+
 def user_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.user_segments(_o(spark, tables_dir), _p(spark, tables_dir))
 
 
 # Publishing.
+def build_product_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write product, aisle and department tables to a fresh folder; return the products."""
+    return catalogue.build_product_catalogue(spark, _p(spark, tables_dir), work_dir(spark, "catalogue"))
+
+
 def dashboard_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compute every dashboard question, publish them as one dataset in a fresh
     folder, and return what was published."""

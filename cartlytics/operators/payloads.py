@@ -12,7 +12,7 @@ functions inside the row of its response or file: no explode and no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,6 +72,11 @@ def _is_array(v: Column) -> Column:
     return F.coalesce(json_type(v).startswith("ARRAY"), F.lit(False))
 
 
+def _keep_last_of_repeated_keys(df: DataFrame) -> None:
+    """Let the session's JSON parser accept an object that repeats a key, with the last value."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def _sum(arr: Column, value) -> Column:
     return F.aggregate(arr, F.lit(0), lambda acc, x: acc + value(x))
 
@@ -149,6 +154,7 @@ def parse_api_responses(responses: DataFrame) -> DataFrame:
     elements in the body), ``n_orders`` (orders a successful run stages, else
     0) and ``orders`` (order field structs, null unless the outcome is ``ok``).
     """
+    _keep_last_of_repeated_keys(responses)
     status = F.col("status_code")
     v = F.col("_v")
     orders_v = json_field(v, "orders")
@@ -182,6 +188,58 @@ def parse_api_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def profile_api_fields(responses: DataFrame) -> DataFrame:
+    """Every field that the API sends, and the JSON types of its values.
+
+    Covers successful responses whose body is a JSON object. ``level`` is ``envelope`` (the
+    body), ``order`` or ``product``; ``n_values`` counts the level's objects by the type of the
+    field's value. Objects without a field that others have count as ``absent``.
+    """
+    _keep_last_of_repeated_keys(responses)
+    none = F.array().cast("array<variant>")
+    members = lambda v, name: F.filter(F.coalesce(F.try_variant_get(v, f"$.{name}", "array<variant>"), none), _is_object)
+    bodies = (
+        responses.where(F.col("status_code").between(200, 299))
+        .select(F.try_parse_json("body").alias("body"))
+        .where(_is_object(F.col("body")))
+        .withColumn("orders", members(F.col("body"), "orders"))
+        .withColumn("products", F.flatten(F.transform("orders", lambda o: members(o, "products"))))
+    )
+    levels = F.create_map(
+        F.lit("envelope"), F.array("body"), F.lit("order"), F.col("orders"), F.lit("product"), F.col("products")
+    )
+    objects = bodies.select(F.explode(levels).alias("level", "objects")).select("level", F.explode("objects").alias("object"))
+    # One entry without a name stands for the object itself.
+    entries = F.map_entries(F.try_variant_get("object", "$", "map<string, variant>"))
+    named = F.transform(entries, lambda e: F.struct(e["key"].alias("field"), json_type(e["value"]).alias("kind")))
+    itself = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit("").alias("kind")))
+    kind = F.col("kind")
+    json_kind = (
+        F.when(kind.startswith("OBJECT"), "object")
+        .when(kind.startswith("ARRAY"), "array")
+        .when(kind == "VOID", "null")
+        .when(kind == "STRING", "string")
+        .when(kind == "BOOLEAN", "boolean")
+        .otherwise("number")
+    )
+    counts = (
+        objects.select("level", F.inline(F.concat(itself, named)))
+        .groupBy("level", "field", json_kind.alias("json_type"))
+        .agg(F.count(F.lit(1)).alias("n_values"))
+    )
+    fields = counts.groupBy("level", "field").agg(
+        F.sum("n_values").alias("n_present"), F.collect_list(F.struct("json_type", "n_values")).alias("types")
+    )
+    n_objects = F.max(F.when(F.col("field").isNull(), F.col("n_present"))).over(Window.partitionBy("level"))
+    absent = F.array(F.struct(F.lit("absent").alias("json_type"), (F.col("n_objects") - F.col("n_present")).alias("n_values")))
+    return (
+        fields.withColumn("n_objects", n_objects)
+        .where(F.col("field").isNotNull())
+        .select("level", "field", F.inline(F.concat("types", absent)))
+        .where(F.col("n_values") > 0)
+    )
+
+
 def _api_products_clean(o: Column) -> Column:
     kept = F.filter(_products_of(o), _api_kept)
     cleaned = F.transform(
@@ -250,6 +308,7 @@ def parse_lake_files(lake: DataFrame) -> DataFrame:
     (values a load cannot convert). A product array that is null counts as
     empty.
     """
+    _keep_last_of_repeated_keys(lake)
     v = F.col("_v")
     orders_key = json_field(v, "orders")
     shape = (

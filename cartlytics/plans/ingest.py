@@ -20,6 +20,7 @@ each order.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import re
 import uuid
 from dataclasses import dataclass
@@ -32,6 +33,8 @@ from cartlytics.schemas import CLEAN_ORDER_SCALARS
 from cartlytics.sinks import files as files_io
 from cartlytics.sinks.warehouse import Warehouse, ensure_tables, full_refresh
 
+log = logging.getLogger(__name__)
+
 STAGE_PREFIX = "orders_"
 STAGE_TIME_FORMAT = "yyyyMMdd_HHmmss"
 
@@ -269,6 +272,7 @@ def load_lake(
     """
     ensure_tables(spark, wh)
     if lake.isEmpty():
+        log.warning("no lake files found; %s and %s stay as they are", wh.orders, wh.order_products)
         return {"files_found": 0, "orders_read": 0, "orders_written": 0, "lines_written": 0}
     batch = prepare_lake_batch(lake, load_time or load_time_now())
     written = full_refresh(spark, wh, batch.orders, batch.lines)

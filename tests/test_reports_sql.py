@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from cartlytics import jobs
-from cartlytics.plans import baskets, dashboard, mining, quality
+from cartlytics.plans import baskets, catalogue, dashboard, mining, quality
 from tests.conftest import compare_with_sql, tables_dir
 
 # (report, its SQL, whether the row order is part of the result)
@@ -66,6 +66,7 @@ CASES = [
     ("early_cart_department_mix", dashboard.EARLY_CART_DEPARTMENT_MIX_SQL, True),
     ("repeat_purchase_cycle", baskets.REPEAT_PURCHASE_CYCLE_SQL, False),
     ("aisle_reorder_interval", baskets.AISLE_REORDER_INTERVAL_SQL, False),
+    ("build_product_catalogue", catalogue.PRODUCT_CATALOGUE_SQL, False),
 ]
 
 
