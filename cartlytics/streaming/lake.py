@@ -4,8 +4,8 @@ The file stream source records every file it hands out in the query
 checkpoint, so a file is offered to exactly one refresh, also across a stop
 and restart; files are offered oldest first by modification time. Each
 refresh replaces both served tables with the files it received and appends
-one row per file to the load log. A refresh holding an unreadable file loads
-nothing and logs the file as rejected instead; the stream goes on.
+one row per file to the load log. An unreadable file is logged as rejected with
+its reason and left out; the other files of its refresh are loaded.
 
 Files are acknowledged only after their refresh has committed, by moving them
 into an archive folder at the start of the next micro-batch (or with
