@@ -10,8 +10,9 @@ product) table on the basket id; both sides share one shuffle, and adaptive
 execution splits a basket partition that is far larger than the rest.
 
 Frequent itemsets of any size come from Spark ML's parallel FP-growth. Each
-basket is first reduced to its frequent products, of which there are at
-most ``1/min_support``, so no collected basket can grow with the data.
+basket is first reduced to its frequent products, of which there are at most
+the mean basket size divided by ``min_support``, so no collected basket can
+grow with the number of baskets.
 """
 
 from __future__ import annotations
