@@ -3,9 +3,12 @@
 Lines are filed in a tree of fixed depth: by their number of words, then by their first
 words, where words with a digit count as one. In each leaf a word is constant at its place
 if enough documents have it there (one with several different lines counts for each); any
-other word is a variable field. The constant words
-and the fields make the line's template. A template that enough documents share is
-boilerplate: its first line stays and the others are dropped.
+other word is a variable field. The constant words and the fields make the line's template.
+
+Enough is meant in two ways, and each gives a template of its own. By a share of the leaf's
+documents, the values of a field stay a field however many documents there are. By a fixed
+number, a template is also found in a leaf that is mostly other lines. A template that enough
+documents share is boilerplate: its first line stays and the others are dropped.
 
 Leaves that too few documents reach are left out early, by a filter of fixed size, so
 most lines never leave the scan. A leaf is never gathered: its words, templates and
@@ -15,11 +18,11 @@ documents are counted by partial sums, and equal lines are parsed once.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -29,6 +32,8 @@ from cartlytics.llm.hash_filter import build_filter, may_hold
 MIN_DOCUMENTS = 3
 LEADING_WORDS = 3
 MIN_WORDS = 3
+#: The share of a leaf's documents that makes a word constant.
+COMMON_SHARE = 0.25
 #: The share of a line's words that must be constant for its template to count.
 MIN_CONSTANT = 0.6
 FIELD = "<*>"
@@ -77,9 +82,21 @@ def _shared(rows: DataFrame, by: list[str], min_documents: int) -> DataFrame:
     return rows.select(*by, "key.id").distinct().groupBy(*by).agg(F.count("*").alias("n_docs")).filter(F.col("n_docs") >= min_documents)
 
 
+def _templates(words: Column) -> Column:
+    """The templates of a line's words: (place, word, common), with null for ``common`` where few documents have the word."""
+
+    def template(constant: Callable[[Column], Column]) -> Column:
+        enough = F.size(F.filter(words, constant)) >= MIN_CONSTANT * F.size(words)
+        return F.when(enough, F.array_join(F.transform(words, lambda w: F.when(constant(w), w["word"]).otherwise(FIELD)), " "))
+
+    found = F.array(template(lambda w: w["common"].isNotNull()), template(lambda w: F.coalesce(w["common"], F.lit(False))))
+    return F.array_distinct(F.array_compact(found))
+
+
 def repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """The lines of ``docs`` that repeat a template: ``key``, ``line`` (from 0) and ``template``.
 
+    A line that repeats two templates is listed with each.
     ``key`` holds the document id and a hash of its text. The first line of each
     template, by document id and line, is not among them.
     """
@@ -90,17 +107,19 @@ def repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataF
     kinds = lines.select("leaf", "content", "key.id").distinct().groupBy("leaf", "content").agg(F.count("*").alias("n_docs"))
     kinds = materialise(kinds.withColumn("kind", F.monotonically_increasing_id()), "line-kinds")
     placed = kinds.select("kind", "leaf", "n_docs", F.posexplode(F.split("content", " ")).alias("place", "word"))
-    constant = placed.groupBy("leaf", "place", "word").agg(F.sum("n_docs").alias("held")).filter(F.col("held") >= min_documents)
-    word = F.when(F.col("held").isNull(), FIELD).otherwise(F.col("word"))
+    sizes = kinds.groupBy("leaf").agg(F.sum("n_docs").alias("leaf_docs"))
+    constant = (
+        placed.groupBy("leaf", "place", "word")
+        .agg(F.sum("n_docs").alias("held"))
+        .filter(F.col("held") >= min_documents)
+        .join(sizes, "leaf")
+        .select("leaf", "place", "word", (F.col("held") >= COMMON_SHARE * F.col("leaf_docs")).alias("common"))
+    )
     patterns = (
         placed.join(constant, ["leaf", "place", "word"], "left")
         .groupBy("kind")
-        .agg(
-            (F.count("held") / F.count("*")).alias("constant_share"),
-            F.array_sort(F.collect_list(F.struct("place", word.alias("word")))).alias("words"),
-        )
-        .filter(F.col("constant_share") >= MIN_CONSTANT)
-        .select("kind", F.array_join("words.word", " ").alias("template"))
+        .agg(F.array_sort(F.collect_list(F.struct("place", "word", "common"))).alias("words"))
+        .select("kind", F.explode(_templates(F.col("words"))).alias("template"))
     )
     known = kinds.join(patterns, "kind").select("leaf", "content", "template")
     templates = materialise(lines.join(known, ["leaf", "content"]).select("key", "line", "template"), "line-templates")

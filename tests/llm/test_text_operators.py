@@ -217,6 +217,15 @@ def test_line_templates(spark):
     assert [r.n_dropped for r in rows] == [0, 1, 1, 1, 0, 0] and rows[4].text is None and rows[5].text == ""
 
 
+def test_fields_stay_fields_in_many_documents(spark):
+    # Invented lines of one template; each value of its fields stands in about eight documents.
+    names = [a + b for a in "bdfgklm" for b in ("ana", "elo", "iru", "oti", "una", "yra", "ebi")]
+    texts = [f"The parcel for {names[i % 49]} went to {names[i * i % 47]} on {names[i * 5 % 43]} by ordinary mail" for i in range(400)]
+    rare = [f"The parcel for {n} came back from the wrong town without any stamp" for n in ("Xa", "Xe", "Xi")]
+    rows = line_templates.drop_repeated_lines(docs_of(spark, *texts, *rare)).orderBy("doc_id").collect()
+    assert [r.n_dropped for r in rows] == [0] + [1] * 399 + [0, 1, 1]
+
+
 def test_pipeline_stages(spark):
     import corpus_pipeline
 
