@@ -8,7 +8,8 @@ other word is a variable field. The constant words and the fields make the line'
 Enough is meant in two ways, and each gives a template of its own. By a share of the leaf's
 documents, the values of a field stay a field however many documents there are. By a fixed
 number, a template is also found in a leaf that is mostly other lines. A template that enough
-documents share is boilerplate: its first line stays and the others are dropped.
+documents share is boilerplate: its first line stays and the others are dropped. A long line
+that recurs word for word is dropped from its second document on.
 
 Leaves that too few documents reach are left out early, by a filter of fixed size, so
 most lines never leave the scan. A leaf is never gathered: its words, templates and
@@ -30,6 +31,9 @@ from cartlytics.llm.common import materialise
 from cartlytics.llm.hash_filter import build_filter, may_hold
 
 MIN_DOCUMENTS = 3
+#: Lines of at least so many words hardly recur by chance: two documents are enough.
+LONG_WORDS = 50
+LONG_MIN_DOCUMENTS = 2
 LEADING_WORDS = 3
 MIN_WORDS = 3
 #: The share of a leaf's documents that makes a word constant.
@@ -46,13 +50,17 @@ def leaf_of(words: list[bytes], leading: int = LEADING_WORDS) -> int:
     return xxh64_intdigest(b" ".join([b"%d" % len(words), *first]))
 
 
-def _filed_lines(texts: DataFrame, packed: np.ndarray | None) -> DataFrame:
-    """``key``, ``line`` and ``leaf`` of each line, with its ``content`` once ``packed`` filters the leaves."""
+def _filed_lines(texts: DataFrame, min_documents: int, packed: np.ndarray | None = None) -> DataFrame:
+    """``key``, ``line`` and ``leaf`` of each line, with its ``content`` once ``packed`` filters the leaves.
+
+    ``least`` says how many documents must hold the same line for it to be boilerplate.
+    """
+    least_if_long = min(LONG_MIN_DOCUMENTS, min_documents)
     with_words = packed is not None
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, lines, leaves, contents = [], [], [], []
+            rows, lines, leaves, least, contents = [], [], [], [], []
             for row, text in enumerate(batch["text"].cast(pa.binary()).to_pylist()):
                 for number, line in enumerate((text or b"").split(b"\n")):
                     split = line.split()
@@ -60,6 +68,7 @@ def _filed_lines(texts: DataFrame, packed: np.ndarray | None) -> DataFrame:
                         rows.append(row)
                         lines.append(number)
                         leaves.append(leaf_of(split))
+                        least.append(least_if_long if len(split) >= LONG_WORDS else min_documents)
                         if with_words:
                             contents.append(b" ".join(split))
             marks = np.array(leaves, dtype=np.uint64)
@@ -68,18 +77,20 @@ def _filed_lines(texts: DataFrame, packed: np.ndarray | None) -> DataFrame:
                 batch["key"].take(pa.array(np.array(rows, dtype=np.int64)[picked])),
                 pa.array(np.array(lines, dtype=np.int32)[picked]),
                 pa.array(marks[picked].view(np.int64)),
+                pa.array(np.array(least, dtype=np.int32)[picked]),
             ]
             if with_words:
                 columns.append(pa.array([contents[i] for i in picked], pa.binary()).cast(pa.string()))
-            yield pa.RecordBatch.from_arrays(columns, ["key", "line", "leaf", "content"][: len(columns)])
+            yield pa.RecordBatch.from_arrays(columns, ["key", "line", "leaf", "least", "content"][: len(columns)])
 
     kind = texts.schema["key"].dataType.simpleString()
-    return texts.mapInArrow(of_batches, f"key {kind}, line int, leaf long" + ", content string" * with_words)
+    return texts.mapInArrow(of_batches, f"key {kind}, line int, leaf long, least int" + ", content string" * with_words)
 
 
-def _shared(rows: DataFrame, by: list[str], min_documents: int) -> DataFrame:
-    """The values of ``by`` that at least ``min_documents`` documents have."""
-    return rows.select(*by, "key.id").distinct().groupBy(*by).agg(F.count("*").alias("n_docs")).filter(F.col("n_docs") >= min_documents)
+def _shared(rows: DataFrame, by: str) -> DataFrame:
+    """The values of ``by`` that at least ``least`` documents have."""
+    documents = rows.select(by, "least", "key.id").distinct()
+    return documents.groupBy(by, "least").agg(F.count("*").alias("n_docs")).filter("n_docs >= least")
 
 
 def _templates(words: Column) -> Column:
@@ -102,9 +113,10 @@ def repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataF
     """
     key = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("mark"))
     texts = docs.select(key.alias("key"), "text")
-    leaves = _shared(_filed_lines(texts, None), ["leaf"], min_documents)
-    lines = materialise(_filed_lines(texts, build_filter(leaves, "leaf")).distinct(), "filed-lines")
-    kinds = lines.select("leaf", "content", "key.id").distinct().groupBy("leaf", "content").agg(F.count("*").alias("n_docs"))
+    leaves = _shared(_filed_lines(texts, min_documents), "leaf")
+    lines = materialise(_filed_lines(texts, min_documents, build_filter(leaves, "leaf")).distinct(), "filed-lines")
+    same = lines.select("leaf", "content", "least", "key.id").distinct()
+    kinds = same.groupBy("leaf", "content", "least").agg(F.count("*").alias("n_docs"))
     kinds = materialise(kinds.withColumn("kind", F.monotonically_increasing_id()), "line-kinds")
     placed = kinds.select("kind", "leaf", "n_docs", F.posexplode(F.split("content", " ")).alias("place", "word"))
     sizes = kinds.groupBy("leaf").agg(F.sum("n_docs").alias("leaf_docs"))
@@ -121,12 +133,14 @@ def repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataF
         .agg(F.array_sort(F.collect_list(F.struct("place", "word", "common"))).alias("words"))
         .select("kind", F.explode(_templates(F.col("words"))).alias("template"))
     )
-    known = kinds.join(patterns, "kind").select("leaf", "content", "template")
-    templates = materialise(lines.join(known, ["leaf", "content"]).select("key", "line", "template"), "line-templates")
-    first = templates.groupBy("template").agg(F.min(F.struct("key", "line")).alias("first"))
-    recurring = _shared(templates, ["template"], min_documents).join(first, "template")
+    with_fields = kinds.join(patterns, "kind").filter("template != content").withColumn("least", F.lit(min_documents))
+    identical = kinds.filter("n_docs >= least").withColumn("template", F.col("content"))
+    known = with_fields.select("leaf", "content", "template", "least").union(identical.select("leaf", "content", "template", "least"))
+    templates = materialise(lines.drop("least").join(known, ["leaf", "content"]).select("key", "line", "template", "least"), "line-templates")
+    first = templates.groupBy("template", "least").agg(F.min(F.struct("key", "line")).alias("first"))
+    recurring = _shared(templates, "template").join(first, ["template", "least"])
     return (
-        templates.join(recurring, "template")
+        templates.join(recurring, ["template", "least"])
         .filter(F.struct("key", "line") != F.col("first"))
         .select("key", "line", "template")
     )
@@ -135,6 +149,7 @@ def repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataF
 def drop_repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``docs`` without lines whose template at least ``min_documents`` documents share.
 
+    Two documents are enough for a long line that recurs word for word.
     ``text`` loses those lines, ``n_dropped`` counts them; all other columns and all rows
     stay, and a null text stays null. Lines of fewer than three words are never dropped.
     Rows that repeat a document count as one document.

@@ -226,6 +226,14 @@ def test_fields_stay_fields_in_many_documents(spark):
     assert [r.n_dropped for r in rows] == [0] + [1] * 399 + [0, 1, 1]
 
 
+def test_long_lines_go_from_the_second_document_on(spark):
+    # Invented lines: the long one and the short one each stand in two documents.
+    passage = " ".join(f"word{c}{d}" for c in "abcdefg" for d in "abcdefghij")
+    short = "a few words that two documents share"
+    rows = line_templates.drop_repeated_lines(docs_of(spark, *[f"{passage}\n{short}"] * 2, passage + " more")).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [f"{passage}\n{short}", short, passage + " more"]
+
+
 def test_pipeline_stages(spark):
     import corpus_pipeline
 
