@@ -9,7 +9,8 @@ Enough is meant in two ways, and each gives a template of its own. By a share of
 documents, the values of a field stay a field however many documents there are. By a fixed
 number, a template is also found in a leaf that is mostly other lines. A template that enough
 documents share is boilerplate: its first line stays and the others are dropped. A long line
-that recurs word for word is dropped from its second document on.
+that recurs word for word is dropped from its second document on. Lines of one or two words
+have no fields; they are dropped where the same line recurs.
 
 Leaves that too few documents reach are left out early, by a filter of fixed size, so
 most lines never leave the scan. A leaf is never gathered: its words, templates and
@@ -35,6 +36,7 @@ MIN_DOCUMENTS = 3
 LONG_WORDS = 50
 LONG_MIN_DOCUMENTS = 2
 LEADING_WORDS = 3
+#: Shorter lines have no variable fields.
 MIN_WORDS = 3
 #: The share of a leaf's documents that makes a word constant.
 COMMON_SHARE = 0.25
@@ -46,7 +48,8 @@ _DIGIT = re.compile(rb"[0-9]")
 
 def leaf_of(words: list[bytes], leading: int = LEADING_WORDS) -> int:
     """The leaf for a line's words: a hash of their number and the first ones."""
-    first = [FIELD.encode() if _DIGIT.search(w) else w for w in words[:leading]]
+    fields = len(words) >= MIN_WORDS
+    first = [FIELD.encode() if fields and _DIGIT.search(w) else w for w in words[:leading]]
     return xxh64_intdigest(b" ".join([b"%d" % len(words), *first]))
 
 
@@ -64,7 +67,7 @@ def _filed_lines(texts: DataFrame, min_documents: int, packed: np.ndarray | None
             for row, text in enumerate(batch["text"].cast(pa.binary()).to_pylist()):
                 for number, line in enumerate((text or b"").split(b"\n")):
                     split = line.split()
-                    if len(split) >= MIN_WORDS:
+                    if split:
                         rows.append(row)
                         lines.append(number)
                         leaves.append(leaf_of(split))
@@ -118,7 +121,8 @@ def repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataF
     same = lines.select("leaf", "content", "least", "key.id").distinct()
     kinds = same.groupBy("leaf", "content", "least").agg(F.count("*").alias("n_docs"))
     kinds = materialise(kinds.withColumn("kind", F.monotonically_increasing_id()), "line-kinds")
-    placed = kinds.select("kind", "leaf", "n_docs", F.posexplode(F.split("content", " ")).alias("place", "word"))
+    words = F.split("content", " ")
+    placed = kinds.filter(F.size(words) >= MIN_WORDS).select("kind", "leaf", "n_docs", F.posexplode(words).alias("place", "word"))
     sizes = kinds.groupBy("leaf").agg(F.sum("n_docs").alias("leaf_docs"))
     constant = (
         placed.groupBy("leaf", "place", "word")
@@ -151,8 +155,8 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
 
     Two documents are enough for a long line that recurs word for word.
     ``text`` loses those lines, ``n_dropped`` counts them; all other columns and all rows
-    stay, and a null text stays null. Lines of fewer than three words are never dropped.
-    Rows that repeat a document count as one document.
+    stay, and a null text stays null. Blank lines are never dropped. Rows that repeat a
+    document count as one document.
     """
     dropped = repeated_lines(docs, min_documents).groupBy("key").agg(F.collect_set("line").alias("_dropped"))
     key = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("mark"))

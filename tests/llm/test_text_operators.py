@@ -213,8 +213,8 @@ def test_line_templates(spark):
     texts = [f"own text {c * 3} {c * 4} here\nOrder number {n} was sent by mail\nshort" for n, c in enumerate("abcd")]
     rows = line_templates.drop_repeated_lines(docs_of(spark, *texts, None, "")).orderBy("doc_id").collect()
     assert rows[0].text == texts[0]
-    assert [r.text for r in rows[1:4]] == [t.replace(t.split("\n")[1] + "\n", "") for t in texts[1:]]
-    assert [r.n_dropped for r in rows] == [0, 1, 1, 1, 0, 0] and rows[4].text is None and rows[5].text == ""
+    assert [r.text for r in rows[1:4]] == [t.split("\n")[0] for t in texts[1:]]
+    assert [r.n_dropped for r in rows] == [0, 2, 2, 2, 0, 0] and rows[4].text is None and rows[5].text == ""
 
 
 def test_fields_stay_fields_in_many_documents(spark):
@@ -234,6 +234,12 @@ def test_long_lines_go_from_the_second_document_on(spark):
     assert [r.text for r in rows] == [f"{passage}\n{short}", short, passage + " more"]
 
 
+def test_lines_of_one_or_two_words_go_when_they_recur(spark):
+    texts = ["Read more\n\nPage 1\nAbove", "Read more\n\nPage 2\nBelow", " Read  more\n\nPage 3\nBelow"]
+    rows = line_templates.drop_repeated_lines(docs_of(spark, *texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [texts[0], "\nPage 2\nBelow", "\nPage 3\nBelow"]
+
+
 def test_pipeline_stages(spark):
     import corpus_pipeline
 
