@@ -1,12 +1,12 @@
 """Find personal data, and the words that give it away.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by
-pattern and check digit. They are the protected entities. A word that stands near
-an entity can reveal it even when the entity itself is masked, such as a name beside
-its e-mail address. How much it reveals is estimated from the corpus: the pointwise
+pattern and check digit. They are the protected entities. A word that shares texts with
+an entity can reveal it even when the entity itself is masked, such as the name of an
+e-mail address's owner. How much it reveals is estimated from the corpus: the pointwise
 mutual information of word and entity, as a share of all the information that
 naming the entity would give. Words above one threshold are generalised to a
-placeholder, words above a higher one are removed.
+placeholder, words above a higher one are removed, in every text that holds them.
 
 All of it is column expressions and aggregates. An entity that occurs in a large
 share of the documents is counted by partial sums and never gathered.
@@ -34,10 +34,8 @@ TERM_KINDS = ("term", "removed")
 NEEDS = {"email": "@", "ip": ".", "phone": "+"}
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 WORD = r"(?<!\p{L})\p{L}{3,}(?!\p{L})"
-#: Characters on either side of an entity in which words are taken as its context.
-REACH = 60
-#: Contexts of an entity that must hold a word before its share is estimated.
-MIN_CONTEXTS = 2
+#: Texts with an entity that must hold a word before its share is estimated.
+MIN_TEXTS = 2
 GENERALISE_FROM = 0.6
 REMOVE_FROM = 0.9
 
@@ -98,59 +96,53 @@ def span_list(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
-def _context(text: Column, span: Column) -> Column:
-    """The text around a span, without the words that the edges of the window cut through."""
-    before = F.substring(text, F.greatest(F.lit(1), span["start"] - REACH + 1), F.least(F.lit(REACH), span["start"]))
-    after = F.substring(text, span["end"] + 1, F.lit(REACH))
-    before = F.when(span["start"] > REACH, F.regexp_replace(before, r"^\p{L}+", "")).otherwise(before)
-    after = F.when(F.length(after) == REACH, F.regexp_replace(after, r"\p{L}+$", "")).otherwise(after)
-    return F.lower(F.concat_ws(" ", before, after))
+def _words(text: Column) -> Column:
+    """The distinct words of a text, in lower case."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))
 
 
 def revealing_terms(found: DataFrame, generalise_from: float = GENERALISE_FROM) -> DataFrame:
-    """The words that disclose an entity, per document: ``doc_id``, ``term``, ``disclosure`` (0 to 1).
+    """The words that disclose an entity: ``term`` and ``disclosure`` (0 to 1), the highest over all entities.
 
-    ``found`` has ``doc_id``, ``text`` and ``spans``. A word counts if it occurs in at
-    least two different contexts of the entity, in different documents, so neither
+    ``found`` has ``doc_id``, ``text`` and ``spans``. A word counts if at least two
+    different texts hold it together with the entity, in different documents, so neither
     copies of a text nor repeats within one prove anything.
     """
-    contexts = materialise(
-        found.select("doc_id", "text", F.explode("spans").alias("span")).select(
-            "doc_id", F.lower("span.value").alias("entity"), _context(F.col("text"), F.col("span")).alias("context")
+    holders = materialise(
+        found.filter(F.size("spans") > 0).select(
+            "doc_id",
+            F.xxhash64("text").alias("mark"),
+            F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"]))).alias("entities"),
+            _words(F.col("text")).alias("words"),
         ),
-        "entity-contexts",
+        "entity-holders",
     )
-    words = F.array_distinct(F.regexp_extract_all("context", F.lit(WORD), F.lit(0)))
+    held = holders.select("doc_id", "mark", F.explode("entities").alias("entity"))
+    entities = (
+        held.groupBy("entity")
+        .agg(F.count_distinct("mark").alias("n_texts"), F.count_distinct("doc_id").alias("n_docs"))
+        .filter((F.col("n_texts") >= MIN_TEXTS) & (F.col("n_docs") >= MIN_TEXTS))
+    )
+    pairs = held.groupBy("entity", "mark").agg(F.min("doc_id").alias("first_in")).join(entities.select("entity"), "entity")
     together = (
-        contexts.groupBy("entity", "context")
-        .agg(F.min("doc_id").alias("first_in"))
-        .select("entity", "first_in", F.explode(words).alias("term"))
+        pairs.join(holders.select("mark", "words").dropDuplicates(["mark"]), "mark")
+        .select("entity", "first_in", F.explode("words").alias("term"))
         .groupBy("entity", "term")
         .agg(F.count("*").alias("n_together"), F.min("first_in").alias("low"), F.max("first_in").alias("high"))
-        .filter((F.col("n_together") >= MIN_CONTEXTS) & (F.col("low") < F.col("high")))
-    )
-    entities = (
-        contexts.groupBy("entity")
-        .agg(F.count_distinct("context").alias("n_contexts"), F.count_distinct("doc_id").alias("n_docs"))
-        .filter(F.col("n_contexts") >= MIN_CONTEXTS)
-    )
-    terms = (
-        found.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("n_term"))
+        .filter((F.col("n_together") >= MIN_TEXTS) & (F.col("low") < F.col("high")))
     )
+    terms = found.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
     n_all = F.lit(found.count())
-    information = F.log(F.col("n_together") / F.col("n_contexts") * n_all / F.col("n_term"))
+    information = F.log(F.col("n_together") / F.col("n_texts") * n_all / F.col("n_term"))
     whole = F.log(n_all / F.col("n_docs"))
-    strong = (
+    return (
         together.join(entities, "entity")
         .join(terms, "term")
         .withColumn("disclosure", F.when(whole > 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0), information / whole))).otherwise(0.0))
         .filter(F.col("disclosure") >= generalise_from)
-        .select("entity", "term", "disclosure")
+        .groupBy("term")
+        .agg(F.max("disclosure").alias("disclosure"))
     )
-    here = contexts.select("doc_id", "entity", F.explode(words).alias("term"))
-    return here.join(strong, ["entity", "term"]).groupBy("doc_id", "term").agg(F.max("disclosure").alias("disclosure"))
 
 
 def _sanitised(text: Column, spans: Column) -> Column:
@@ -179,12 +171,14 @@ def sanitise(docs: DataFrame, generalise_from: float = GENERALISE_FROM, remove_f
 
     ``base_spans`` holds the personal data itself; ``spans`` adds the revealing words,
     as kind ``term`` (generalised) or ``removed``, except where they touch a base span.
-    A null text counts as empty. Rows that share a document id share its revealing
-    words. Other columns of ``docs`` are ignored.
+    A null text counts as empty. Other columns of ``docs`` are ignored.
     """
     found = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("spans", entity_spans(F.col("text")))
+    strong = materialise(revealing_terms(found, generalise_from), "revealing-terms")
     terms = (
-        revealing_terms(found, generalise_from)
+        found.select("doc_id", F.explode(_words(F.col("text"))).alias("term"))
+        .join(strong, "term")
+        .distinct()
         .groupBy(F.col("doc_id").alias("revealed_in"))
         .agg(
             *(

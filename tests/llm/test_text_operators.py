@@ -97,6 +97,15 @@ def test_words_that_reveal_an_entity_are_masked(spark):
     assert all(r.sanitised == t for r, t in zip(rows[2:], other))
 
 
+def test_revealing_words_are_masked_wherever_they_stand(spark):
+    # Invented people: the name stands far from its address, and once without it.
+    filler = "nothing of note happened on this day " * 5
+    texts = [f"Zelda wrote. {filler} mail z@x.org", f"{filler} send it to z@x.org {filler} says Zelda", f"{filler} but Zelda slept"]
+    rows = personal_data.sanitise(docs_of(spark, *texts, *[filler] * 40)).orderBy("doc_id").collect()
+    assert all("Zelda" not in r.sanitised for r in rows[:3])
+    assert all(r.sanitised == filler for r in rows[3:])
+
+
 def test_simhash_matches_brute_force(spark):
     rng = np.random.default_rng(1)
     base = rng.integers(0, 1 << 62, 40)
