@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlytics.llm.common import materialise
+from cartlytics.llm.common import filter_bit, filter_slot, materialise, set_bit
 
 #: The kinds in the order in which spans are listed. Each pattern finds leftmost
 #: matches that do not overlap; possessive repeats and the look-behind keep the
@@ -145,6 +145,17 @@ def revealing_terms(found: DataFrame, generalise_from: float = GENERALISE_FROM)
     )
 
 
+def _holding(words: DataFrame, strong: DataFrame) -> DataFrame:
+    """The distinct rows of ``words`` whose ``term`` is in ``strong``, with its disclosure.
+
+    A bit filter of fixed size leaves out nearly all other words before the shuffle.
+    """
+    hashed = F.xxhash64("term")
+    bits = strong.groupBy(filter_slot(hashed).alias("slot")).agg(F.bit_or(set_bit(hashed)).alias("bits"))
+    likely = words.withColumn("slot", filter_slot(hashed)).join(F.broadcast(bits), "slot").filter(F.getbit("bits", filter_bit(hashed)) == 1)
+    return likely.drop("slot", "bits").join(strong, "term").distinct()
+
+
 def _sanitised(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in brackets; removed words leave nothing."""
 
@@ -176,9 +187,7 @@ def sanitise(docs: DataFrame, generalise_from: float = GENERALISE_FROM, remove_f
     found = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("spans", entity_spans(F.col("text")))
     strong = materialise(revealing_terms(found, generalise_from), "revealing-terms")
     terms = (
-        found.select("doc_id", F.explode(_words(F.col("text"))).alias("term"))
-        .join(strong, "term")
-        .distinct()
+        _holding(found.select("doc_id", F.explode(_words(F.col("text"))).alias("term")), strong)
         .groupBy(F.col("doc_id").alias("revealed_in"))
         .agg(
             *(
