@@ -11,8 +11,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlytics.llm import benchmark_overlap, exact_copies, hidden_markov, language_id, line_templates, personal_data, piece_encoding, simhash, toxicity, url_rules
-from cartlytics.llm.common import fold
+from cartlytics.llm import (
+    benchmark_overlap,
+    exact_copies,
+    hard_negatives,
+    hidden_markov,
+    language_id,
+    line_templates,
+    mixture_shards,
+    personal_data,
+    piece_encoding,
+    simhash,
+    toxicity,
+    url_rules,
+    vector_codes,
+)
+from cartlytics.llm.common import fold, materialise
 from cartlytics.sources.tables import read_table
 
 #: Which language sections of which hosts a crawl may keep.
@@ -110,3 +124,41 @@ def score_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_template_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document without the lines that repeat a template of other documents."""
     return line_templates.drop_repeated_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def mine_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every fiftieth vector and its best matches of the same label, the hardest vectors of other labels.
+
+    Every seventh vector first moves to the next label, which stands for wrong labels.
+    """
+    vectors = read_table(spark, tables_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(vectors.withColumn("label", label), is_anchor=F.col("vec_id") % 50 == 0)
+
+
+def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard and place of every document when the corpus is cut into 24 shards of one mixture."""
+    raw = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, tables_dir, "documents").select(
+        "doc_id",
+        "source",
+        (F.octet_length(raw) + 8).cast("long").alias("size"),
+        F.crc32(raw.cast("binary")).alias("text_crc32"),
+    )
+    placed = mixture_shards.interleave(docs, F.col("source"), F.col("doc_id"), n_shards=24)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "source"
+    )
+
+
+def compress_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every whole vector as 16 bytes in hexadecimal, with its error and that of its label."""
+    coded, codebooks = vector_codes.compress(read_table(spark, tables_dir, "embeddings"))
+    digest = vector_codes.codebooks_digest(codebooks) if codebooks is not None else None
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    rows = materialise(coded.select("vec_id", code.alias("code"), "error", "label"), "vector-codes")
+    # Written first, so that the planner broadcasts the labels only if their files are small.
+    labels = materialise(rows.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error")), "label-errors")
+    return rows.join(labels, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
