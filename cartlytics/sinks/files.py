@@ -29,6 +29,12 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     return found
 
 
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The folders directly in ``folder``."""
+    fs, root = _fs_path(spark, folder)
+    return [s.getPath().toString() for s in fs.listStatus(root) if s.isDirectory()] if fs.exists(root) else []
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move one file, creating the target's folder."""
     fs, src = _fs_path(spark, source)

@@ -67,7 +67,7 @@ PENDING_SCHEMA = "source_path string"
 def _archive_committed(spark: SparkSession, pending_dir: str, epoch_id: int, lake_dir: str, archive_dir: str) -> None:
     """Archive the files loaded by micro-batch ``epoch_id``, which has committed.
     Files already moved are skipped, so repeating this is harmless."""
-    folder = f"{pending_dir}/{changelog.EPOCH}={epoch_id}"
+    folder = changelog.epoch_path(pending_dir, epoch_id)
     if epoch_id < 0 or not files_io.exists(spark, folder):
         return
     paths = [r["source_path"] for r in spark.read.parquet(folder).collect()]
@@ -78,8 +78,10 @@ def _refresh_files(spark: SparkSession, wh: Warehouse, state_dir: str, lake_dir:
     log_dir, rejected_dir, pending_dir = f"{state_dir}/load_log", f"{state_dir}/rejected", f"{state_dir}/pending"
 
     def apply(files: DataFrame, epoch_id: int) -> None:
-        # A micro-batch starts only after the previous one committed, so its
-        # files can be moved now: a replay of this batch never needs them.
+        # A micro-batch starts only after the previous one committed, so its logs can
+        # be compacted and its files moved now: a replay of this batch needs neither.
+        for log in (log_dir, rejected_dir):
+            changelog.compact(spark, log, epoch_id, changelog.newest(["file_path"]))
         if archive_dir:
             _archive_committed(spark, pending_dir, epoch_id - 1, lake_dir, archive_dir)
         files = files.persist()
