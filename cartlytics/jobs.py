@@ -18,6 +18,7 @@ from cartlytics.schemas import CLEAN_ORDER_SCALARS
 from cartlytics.session import work_dir
 from cartlytics.sinks.warehouse import Warehouse, describe_tables, ensure_tables
 from cartlytics.streaming import feed as feed_streams
+from cartlytics.streaming import live_sales
 from cartlytics.sources.tables import (
     ORDER_FEED_TABLE,
     read_api_responses,
@@ -342,6 +343,13 @@ def stream_refresh_latest_batch(spark: SparkSession, tables_dir: str) -> DataFra
     return spark.table(wh.orders)
 
 
+def stream_live_department_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the feed to the end; return the orders and lines of every department."""
+    root = work_dir(spark, "live_sales")
+    _drain(live_sales.start_live_sales(_feed_stream(spark, tables_dir), f"{root}/out", f"{root}/checkpoint"))
+    return live_sales.live_sales(spark, f"{root}/out")
+
+
 # Market-basket mining.
 def product_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mining.product_pair_counts(_p(spark, tables_dir))

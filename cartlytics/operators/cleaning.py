@@ -126,14 +126,22 @@ def _product_bad_values(p: Column) -> Column:
     return F.when(p.isNull(), F.lit(0)).otherwise(total)
 
 
-def clean_feed_rows(feed: DataFrame, checked: bool = False) -> DataFrame:
+def feed_row_is_bad() -> Column:
+    """Whether a feed row holds any value that the cleaning rules cannot convert."""
+    products = F.coalesce("products", empty_array(RAW_PRODUCT_TEXT_SCHEMA))
+    return (_order_bad_values() > 0) | F.exists(products, lambda p: _product_bad_values(p) > 0)
+
+
+def clean_feed_rows(feed: DataFrame, checked: bool = False, keep: list[str] | None = None) -> DataFrame:
     """Clean every feed row. With ``checked=True`` the rows are known to come from
-    valid batches and the integer patterns are not re-tested."""
+    valid batches and the integer patterns are not re-tested. The columns ``keep``
+    are carried along."""
     ints = {f: int_from_text(F.col(f), t, checked=checked) for f, t in ORDER_INT_FIELDS.items()}
     gap = gap_from_text(F.col("days_since_prior_order"))
     eval_set = text_or(F.col("eval_set"), "prior")
     cols = converted_order_columns(ints, gap, eval_set, _feed_products(F.col("products")))
-    return with_order_features(feed.select("batch_id", "received_at", *cols), ["batch_id", "received_at"])
+    carried = ["batch_id", "received_at", *(keep or [])]
+    return with_order_features(feed.select(*carried, *cols), carried)
 
 
 def feed_batch_stats(feed: DataFrame) -> DataFrame:
