@@ -1,10 +1,14 @@
-"""The served warehouse: two Parquet catalog tables replaced by each load.
+"""The served warehouse: two tables that each load replaces together.
 
-``ensure_tables`` creates the database and both tables if absent, with their
-comments and locations. ``full_refresh`` replaces both tables' contents from
-one materialised batch: the batch is written to reliable checkpoint storage
-first (cutting the lineage back to the raw input), so a bad input fails before
-either table is touched, and the two inserts read the same rows.
+Readers use the views ``orders`` and ``order_products``. Behind each is a Parquet catalog
+table with two slots. A load fills the slot that nobody reads, for both tables, and
+then points the view ``current_load``, which both others go through, at it. That is one
+change in the catalog, so a reader finds both tables of the old load or both of
+the new one, and a load that breaks off changes nothing. A query that started
+before the switch can finish on its slot, as only the load after next overwrites it.
+
+A small changelog beside the tables records every load, so that a session whose catalog
+starts empty finds the current slot again.
 
 Each table is stored clustered on its sort key: rows are range-partitioned on
 the key (with a row hash as the last component, so a single hot key such as
@@ -15,12 +19,14 @@ filters.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlytics.schemas import ORDER_PRODUCTS_COLUMNS, ORDERS_COLUMNS
+from cartlytics.sinks import changelog
 
 ORDERS_DDL = """
   order_id BIGINT NOT NULL COMMENT 'Order id; 0 stands for a missing id',
@@ -56,6 +62,10 @@ ORDERS_SORT_KEY = ["user_id", "order_id"]
 ORDER_PRODUCTS_SORT_KEY = ["order_id", "product_id"]
 
 
+#: ``tables`` is always the same key, so that a snapshot of the log keeps the last load only.
+LOADS_SCHEMA = "tables string, load_number bigint, slot int, loaded_at timestamp"
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A database of the two served tables under one storage folder."""
@@ -71,24 +81,51 @@ class Warehouse:
     def order_products(self) -> str:
         return f"{self.database}.order_products"
 
-    def orders_path(self) -> str:
-        return f"{self.location}/orders"
+    @property
+    def current_load(self) -> str:
+        """The view with the number, slot and time of the load that is served."""
+        return f"{self.database}.current_load"
+
+    @property
+    def loads(self) -> str:
+        """The changelog of all loads."""
+        return f"{self.location}/loads"
+
+    def stored(self, table: str) -> str:
+        """The catalog table that holds both slots of a served table."""
+        return f"{table}_slots"
 
-    def order_products_path(self) -> str:
-        return f"{self.location}/order_products"
+
+def _pointer(load_number: int, slot: int | None, loaded_at: dt.datetime | None) -> str:
+    """The statement behind ``current_load``."""
+    time = f"TIMESTAMP '{loaded_at.isoformat(sep=' ')}'" if loaded_at else "CAST(NULL AS TIMESTAMP)"
+    return f"SELECT {load_number}L AS load_number, CAST({'NULL' if slot is None else slot} AS INT) AS slot, {time} AS loaded_at"
 
 
 def ensure_tables(spark: SparkSession, wh: Warehouse) -> None:
-    """Create the database and both tables if they do not exist yet."""
+    """Create the database, both tables and their views if they do not exist yet."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {wh.database} LOCATION '{wh.location}'")
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {wh.orders} ({ORDERS_DDL}) USING parquet "
-        f"COMMENT 'Served orders, one row per loaded order' LOCATION '{wh.orders_path()}'"
-    )
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {wh.order_products} ({ORDER_PRODUCTS_DDL}) USING parquet "
-        f"COMMENT 'Served basket lines, one row per product of a loaded order' LOCATION '{wh.order_products_path()}'"
-    )
+    if spark.catalog.tableExists(wh.order_products):
+        return
+    changelog.ensure_log(spark, wh.loads, LOADS_SCHEMA)
+    last = changelog.latest(spark, wh.loads, ["tables"]).first()
+    pointer = _pointer(last["load_number"], last["slot"], last["loaded_at"]) if last else _pointer(0, None, None)
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {wh.current_load} AS {pointer}")
+    for table, ddl, columns, comment in (
+        (wh.orders, ORDERS_DDL, ORDERS_COLUMNS, "Served orders, one row per loaded order"),
+        (wh.order_products, ORDER_PRODUCTS_DDL, ORDER_PRODUCTS_COLUMNS, "Served basket lines, one row per product of a loaded order"),
+    ):
+        stored, folder = wh.stored(table), f"{wh.location}/{table.split('.')[-1]}"
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {stored} ({ddl}, slot INT) USING parquet PARTITIONED BY (slot) "
+            f"COMMENT '{comment}' LOCATION '{folder}'"
+        )
+        if last:
+            spark.catalog.recoverPartitions(stored)
+        spark.sql(
+            f"CREATE VIEW IF NOT EXISTS {table} COMMENT '{comment}' AS SELECT {', '.join(columns)} "
+            f"FROM {stored} WHERE slot = (SELECT slot FROM {wh.current_load})"
+        )
 
 
 def clustered(df: DataFrame, keys: list[str], partitions: int | None = None) -> DataFrame:
@@ -98,28 +135,35 @@ def clustered(df: DataFrame, keys: list[str], partitions: int | None = None) ->
     return df.repartitionByRange(*args).sortWithinPartitions(*keys)
 
 
+def _fill_slot(spark: SparkSession, stored: str, slot: int, rows: DataFrame) -> None:
+    """Replace one slot of a stored table."""
+    # A streaming micro-batch has its own session, the only one that knows its rows; the
+    # caller's file listings are dropped so that its readers see the new files.
+    rows.sparkSession.sql(f"INSERT OVERWRITE TABLE {stored} PARTITION (slot = {slot}) SELECT * FROM {{rows}}", rows=rows)
+    spark.catalog.refreshTable(stored)
+
+
 def full_refresh(
     spark: SparkSession, wh: Warehouse, orders: DataFrame, lines: DataFrame, count_rows: bool = True
 ) -> dict[str, int]:
-    """Replace both tables' contents; returns the rows written to each (empty
-    when ``count_rows`` is off, which saves reading the new files back).
+    """Replace both tables' contents at once; returns the rows written to each (empty
+    when ``count_rows`` is off). The counts come from the footers of the new files.
 
     Both inputs should already be materialised (checkpointed) so that the two
     writes see one consistent batch. Columns are selected by name and inserted
-    by position into the declared layout.
+    by position into the declared layout. Loads of one warehouse must not overlap.
     """
     ensure_tables(spark, wh)
-    clustered(orders.select(*ORDERS_COLUMNS), ORDERS_SORT_KEY).write.insertInto(wh.orders, overwrite=True)
-    clustered(lines.select(*ORDER_PRODUCTS_COLUMNS), ORDER_PRODUCTS_SORT_KEY).write.insertInto(
-        wh.order_products, overwrite=True
-    )
-    # A streaming micro-batch writes through its own session; drop the
-    # caller's cached file listings so that its readers see the new files.
-    spark.catalog.refreshTable(wh.orders)
-    spark.catalog.refreshTable(wh.order_products)
+    current = spark.table(wh.current_load).first()
+    number, slot = current["load_number"] + 1, 1 - (current["slot"] or 0)
+    _fill_slot(spark, wh.stored(wh.orders), slot, clustered(orders.select(*ORDERS_COLUMNS), ORDERS_SORT_KEY))
+    _fill_slot(spark, wh.stored(wh.order_products), slot, clustered(lines.select(*ORDER_PRODUCTS_COLUMNS), ORDER_PRODUCTS_SORT_KEY))
+    loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    changelog.compact(spark, wh.loads, number, changelog.newest(["tables"]))
+    changelog.write_epoch(spark.createDataFrame([("served", number, slot, loaded_at)], LOADS_SCHEMA), number, wh.loads)
+    spark.sql(f"ALTER VIEW {wh.current_load} AS {_pointer(number, slot, loaded_at)}")
     if not count_rows:
         return {}
-    # Rows written, read back from the new files (Parquet footers carry the counts).
     return {"orders_written": spark.table(wh.orders).count(), "lines_written": spark.table(wh.order_products).count()}
 
 
@@ -127,9 +171,10 @@ def describe_tables(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """The served tables' columns as rows (table_name, column, data_type,
     nullable, comment), from the catalog."""
     rows = []
-    for table in spark.catalog.listTables(wh.database):
-        for col in spark.catalog.listColumns(table.name, wh.database):
-            rows.append((table.name, col.name, col.dataType, bool(col.nullable), col.description))
+    for table in (wh.order_products, wh.orders):
+        for col in spark.catalog.listColumns(wh.stored(table)):
+            if not col.isPartition:
+                rows.append((table.split(".")[-1], col.name, col.dataType, bool(col.nullable), col.description))
     return spark.createDataFrame(
         rows, "table_name string, column string, data_type string, nullable boolean, comment string"
     )

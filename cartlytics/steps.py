@@ -212,7 +212,7 @@ def sink_sorted_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     ingest.load_lake(spark, read_lake_files(spark, tables_dir), wh)
     key = F.struct("user_id", "order_id")
     return (
-        spark.table(wh.orders)
+        spark.table(wh.stored(wh.orders))
         .select(F.col("_metadata.file_name").alias("file_name"), key.alias("k"))
         .groupBy("file_name")
         .agg(F.count(F.lit(1)).alias("n_rows"), F.min("k").alias("first"), F.max("k").alias("last"))
