@@ -13,10 +13,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlytics.operators import payloads
-from cartlytics.plans import approximate, baskets, catalogue, dashboard, history, ingest, mining, models, quality, snapshot
+from cartlytics.plans import approximate, baskets, catalogue, cube, dashboard, habits, history, ingest, mining, models, quality, repair, runs, snapshot
 from cartlytics.schemas import CLEAN_ORDER_SCALARS
 from cartlytics.session import work_dir
-from cartlytics.sinks.warehouse import Warehouse, describe_tables, ensure_tables
+from cartlytics.sinks.warehouse import Warehouse, describe_tables, ensure_tables, full_refresh
 from cartlytics.streaming import feed as feed_streams
 from cartlytics.streaming import live_sales
 from cartlytics.sources.tables import (
@@ -253,6 +253,11 @@ def refresh_run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.refresh_run_history(spark, read_api_responses(spark, tables_dir), f"{root}/lake", wh)
 
 
+def fetch_runs_with_retry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the recorded API answers as runs with one retry each; stage what they obtain in a fresh lake."""
+    return runs.fetch_runs_with_retry(spark, read_api_responses(spark, tables_dir), f"{work_dir(spark, 'runs')}/lake")
+
+
 # Raw order feed.
 def order_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.order_version_history(read_order_feed(spark, tables_dir))
@@ -350,6 +355,28 @@ def stream_live_department_sales(spark: SparkSession, tables_dir: str) -> DataFr
     return live_sales.live_sales(spark, f"{root}/out")
 
 
+# Both served tables.
+def dashboard_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cube.dashboard_cube(_o(spark, tables_dir), _p(spark, tables_dir))
+
+
+def repair_served_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair both tables, write them into a fresh warehouse together, and return the orders table."""
+    orders = _o(spark, tables_dir)
+    lines = repair.repair_lines(orders, _p(spark, tables_dir)).checkpoint()
+    wh = Warehouse(database=f"served_{uuid.uuid4().hex[:10]}", location=work_dir(spark, "warehouse"))
+    full_refresh(spark, wh, repair.repair_orders(orders, lines), lines, count_rows=False)
+    return spark.table(wh.orders)
+
+
+def next_basket_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return habits.next_basket_training_set(_o(spark, tables_dir), _p(spark, tables_dir))
+
+
+def product_substitutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return habits.product_substitutes(_o(spark, tables_dir), _p(spark, tables_dir))
+
+
 # Market-basket mining.
 def product_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mining.product_pair_counts(_p(spark, tables_dir))

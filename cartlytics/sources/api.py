@@ -1,39 +1,55 @@
 """Call the order API for a table of endpoints, on the executors.
 
-Each endpoint is fetched once with a timeout (30 s by default). Calls run
-inside ``mapInPandas`` so that a large set of endpoints is spread over the
-cluster; per-row Python here is only the HTTP call. A failed call is
-recorded, not raised: status and body are null and ``error`` says why, so
-one bad endpoint never fails the job. The result has the shape of the
-recorded ``api_responses`` table and feeds the same validation and cleaning.
+Each endpoint is fetched with a timeout (30 s by default). A call that fails, by an
+error or by a status other than 2xx, is made again after a pause: once after two
+minutes by default. Calls run inside ``mapInPandas`` so that a large set of endpoints is
+spread over the cluster; per-row Python here is only the HTTP call. An endpoint that
+fails for good is recorded, not raised: ``error`` says why, so one bad endpoint never
+fails the job. The result has the shape of the recorded ``api_responses`` table and feeds
+the same validation and cleaning.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 import urllib.error
 import urllib.request
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
 DEFAULT_TIMEOUT_S = 30.0
+DEFAULT_RETRIES = 1
+DEFAULT_RETRY_DELAY_S = 120.0
 
 FETCH_SCHEMA = (
     "response_id long, endpoint string, fetched_at timestamp, status_code int, "
-    "content_type string, body string, error string"
+    "content_type string, body string, error string, n_calls int"
 )
 
 
-def fetch_payloads(endpoints: DataFrame, timeout: float = DEFAULT_TIMEOUT_S) -> DataFrame:
+def fetch_payloads(
+    endpoints: DataFrame,
+    timeout: float = DEFAULT_TIMEOUT_S,
+    retries: int = DEFAULT_RETRIES,
+    retry_delay: float = DEFAULT_RETRY_DELAY_S,
+    open_url: Callable = urllib.request.urlopen,
+) -> DataFrame:
     """Fetch every ``endpoint`` of ``endpoints`` (columns ``response_id``,
-    ``endpoint``) and keep status, content type and body per call."""
+    ``endpoint``) and keep status, content type and body of the last call, and the
+    number of calls. Each further retry waits twice as long as the one before.
+    ``open_url`` is called with the URL and ``timeout``.
 
-    # Defined here so that it travels to the executors with the task.
+    The calls are made when the result is computed, and again when it is computed
+    again: ``checkpoint()`` it before sorting it or reading it twice."""
+
+    # Defined here so that they travel to the executors with the task.
     def call(url: str) -> tuple:
         fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         try:
-            with urllib.request.urlopen(url, timeout=timeout) as resp:
+            with open_url(url, timeout=timeout) as resp:
                 raw = resp.read()
                 status = getattr(resp, "status", None) or 200
                 ctype = resp.headers.get("Content-Type") if resp.headers else None
@@ -45,10 +61,17 @@ def fetch_payloads(endpoints: DataFrame, timeout: float = DEFAULT_TIMEOUT_S) ->
         except Exception as err:
             return fetched_at, None, None, None, f"{type(err).__name__}: {err}"
 
+    def call_until_good(url: str) -> tuple:
+        for n_calls in range(1, retries + 2):
+            answer = call(url)
+            if n_calls > retries or 200 <= (answer[1] or 0) < 300:
+                return *answer, n_calls
+            time.sleep(retry_delay * 2 ** (n_calls - 1))
+
     def fetch(batches):
         for pdf in batches:
-            rows = [call(url) for url in pdf["endpoint"]]
-            out = pd.DataFrame(rows, columns=["fetched_at", "status_code", "content_type", "body", "error"])
+            rows = [call_until_good(url) for url in pdf["endpoint"]]
+            out = pd.DataFrame(rows, columns=["fetched_at", "status_code", "content_type", "body", "error", "n_calls"])
             out.insert(0, "endpoint", pdf["endpoint"].to_numpy())
             out.insert(0, "response_id", pdf["response_id"].to_numpy())
             out["status_code"] = out["status_code"].astype("Int32")

@@ -10,11 +10,14 @@ from __future__ import annotations
 import pytest
 
 from cartlytics import jobs
-from cartlytics.plans import baskets, catalogue, dashboard, mining, quality
+from cartlytics.plans import baskets, catalogue, cube, dashboard, habits, mining, quality, repair
 from tests.conftest import compare_with_sql, tables_dir
 
 # (report, its SQL, whether the row order is part of the result)
 CASES = [
+    ("dashboard_cube", cube.DASHBOARD_CUBE_SQL, False),
+    ("repair_served_tables", repair.REPAIRED_ORDERS_SQL, False),
+    ("next_basket_training_set", habits.NEXT_BASKET_TRAINING_SET_SQL, False),
     ("orders_per_day", dashboard.ORDERS_PER_DAY_SQL, True),
     ("first_vs_repeat", dashboard.FIRST_VS_REPEAT_SQL, False),
     ("peak_hours_first_seven", dashboard.PEAK_HOURS_FIRST_SEVEN_SQL, True),
