@@ -2,8 +2,9 @@
 
 Measures are defined over all pairs of an order row and one of its lines. Both tables are
 scanned once for the counts and once for the users, and each is reduced per order before
-they are joined. Subtotals are formed where an order's rows already lie, so the sixteen
-choices of dimensions never multiply what is shuffled; only finished counts travel.
+they are joined. Once the tables are too large to broadcast, the join has brought each order's
+rows together, and subtotals are formed right there: the sixteen choices of dimensions
+then multiply no shuffle, and only finished counts travel.
 """
 
 from __future__ import annotations
