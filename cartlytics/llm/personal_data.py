@@ -14,6 +14,8 @@ share of the documents is counted by partial sums and never gathered.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,12 @@ TERM_KINDS = ("term", "removed")
 NEEDS = {"email": "@", "ip": ".", "phone": "+"}
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 WORD = r"(?<!\p{L})\p{L}{3,}(?!\p{L})"
+#: The type of a span in a text.
+SPAN = "struct<kind:string,start:int,end:int,value:string>"
+#: How many results are appended to one array before the next one is begun.
+RUN = 256
+#: Characters in a block of text that is cut on its own.
+BLOCK = 4096
 #: Texts with an entity that must hold a word before its share is estimated.
 MIN_TEXTS = 2
 GENERALISE_FROM = 0.6
@@ -41,35 +49,60 @@ REMOVE_FROM = 0.9
 
 
 def _no_spans() -> Column:
-    return F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>")
+    return F.array().cast(f"array<{SPAN}>")
+
+
+def _walk(items: Column, out_type: str, after: Callable, make: Callable, keep: Callable) -> Column:
+    """Go through an array with a running position and collect what ``make`` gives for the items to ``keep``.
+
+    All three functions take the position before an item and the item. Appending copies an
+    array, so results are collected in short runs; the time stays in proportion to the
+    number of items.
+    """
+    nothing = F.array().cast(f"array<{out_type}>")
+
+    def walk(items: Column) -> Column:
+        def step(seen: Column, item: Column) -> Column:
+            made = F.array_append(seen["out"], make(seen["at"], item))
+            return F.struct(
+                after(seen["at"], item).alias("at"), F.when(keep(seen["at"], item), made).otherwise(seen["out"]).alias("out")
+            )
+
+        def run(done: Column, first: Column) -> Column:
+            start = F.struct(F.coalesce(F.try_element_at(done, F.lit(-1))["at"], F.lit(0)).alias("at"), nothing.alias("out"))
+            return F.array_append(done, F.aggregate(F.slice(items, first, RUN), start, step))
+
+        firsts = F.filter(F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(RUN)), lambda first: first <= F.size(items))
+        runs = F.aggregate(firsts, F.array().cast(f"array<struct<at:int,out:array<{out_type}>>>"), run)
+        return F.flatten(F.transform(runs, lambda done: done["out"]))
+
+    # The items become a variable of the lambda function; as an expression they would be computed for every run.
+    return F.get(F.transform(F.array(items), walk), F.lit(0))
 
 
 def _matches(text: Column, pattern: Column, kind: str) -> Column:
-    """All matches as an array of (kind, start, end, value); offsets in characters, end exclusive."""
+    """The matches that pass the check of their kind, as an array of (kind, start, end, value); offsets in characters, end exclusive."""
     pieces = F.arrays_zip(
         F.transform(F.split(text, pattern, -1), F.length).alias("gap"),
         F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"),
     )
-    none = _no_spans()
-
-    def step(seen: Column, piece: Column) -> Column:
-        start = seen["at"] + piece["gap"]
-        end = start + F.coalesce(F.length(piece["value"]), F.lit(0))
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), piece["value"].alias("value"))
-        return F.struct(
-            end.alias("at"),
-            F.when(piece["value"].isNull(), seen["spans"]).otherwise(F.array_append(seen["spans"], span)).alias("spans"),
-        )
-
-    found = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda seen: seen["spans"])
-    return F.when(F.regexp_like(text, pattern), found).otherwise(none)
+    start = lambda at, piece: at + piece["gap"]
+    end = lambda at, piece: at + piece["gap"] + F.coalesce(F.length(piece["value"]), F.lit(0))
+    span = lambda at, piece: F.struct(
+        F.lit(kind).alias("kind"), start(at, piece).alias("start"), end(at, piece).alias("end"), piece["value"].alias("value")
+    )
+    passes = lambda at, piece: F.coalesce(_holds(kind, piece["value"]), F.lit(False))
+    found = _walk(pieces, SPAN, end, span, passes)
+    return F.when(F.regexp_like(text, pattern), found).otherwise(_no_spans())
 
 
 def _holds(kind: str, value: Column) -> Column:
-    """Whether a match of the pattern passes the check of its kind."""
+    """Whether a match of the pattern passes the check of its kind; null if there is no match."""
+    if kind in TERM_KINDS:
+        return value.isNotNull()
     digits = F.regexp_replace(value, "[^0-9]", "")
     return {
-        "email": F.lit(True),
+        "email": value.isNotNull(),
         "ip": F.regexp_like(value, F.lit(rf"^{BYTE}(?:\.{BYTE}){{3}}$")),
         "card": F.length(digits).between(13, 19) & F.call_function("luhn_check", digits),
         "phone": F.length(digits).between(9, 15),
@@ -80,7 +113,7 @@ def entity_spans(text: Column) -> Column:
     """Personal data in a text, by kind and then by start, as (kind, start, end, value)."""
 
     def of_kind(kind: str) -> Column:
-        spans = F.filter(_matches(text, F.lit(PATTERNS[kind]), kind), lambda s: _holds(kind, s["value"]))
+        spans = _matches(text, F.lit(PATTERNS[kind]), kind)
         return F.when(F.contains(text, F.lit(NEEDS[kind])), spans).otherwise(_no_spans()) if kind in NEEDS else spans
 
     return F.concat(*(of_kind(kind) for kind in BASE_KINDS))
@@ -156,25 +189,30 @@ def _holding(words: DataFrame, strong: DataFrame) -> DataFrame:
     return likely.drop("slot", "bits").join(strong, "term").distinct()
 
 
+def _cut(blocks: Column, start: Column, end: Column) -> Column:
+    """The characters from ``start`` to ``end`` of a text in blocks; only the blocks they lie in are read."""
+    first = F.floor(start / BLOCK).cast("int")
+    near = F.slice(blocks, first + 1, F.floor(end / BLOCK).cast("int") - first + 1)
+    return F.substring(F.array_join(near, ""), start - first * BLOCK + 1, end - start)
+
+
 def _sanitised(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in brackets; removed words leave nothing."""
 
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, F.greatest(F.lit(0), span["start"] - done["at"]))
-        mask = F.when(span["kind"] == "removed", "").otherwise(F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
-        inside = span["start"] < done["at"]
-        return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"),
-            F.concat(done["text"], F.when(inside, "").otherwise(F.concat(gap, mask))).alias("text"),
-        )
+    def cut_up(blocks: Column) -> Column:
+        def part(at: Column, span: Column) -> Column:
+            mask = F.when(span["kind"].isin("removed", "end"), "").otherwise(F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
+            return F.concat(_cut(blocks, at, span["start"]), mask)
 
-    by_start = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    return F.aggregate(
-        by_start,
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("text")),
-        step,
-        lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))),
-    )
+        parts = _walk(by_start, "string", lambda at, span: F.greatest(at, span["end"]), part, lambda at, span: span["start"] >= at)
+        return F.array_join(parts, "")
+
+    # A last span without length brings what follows the others.
+    last = F.struct(F.length(text).alias("start"), F.length(text).alias("end"), F.lit("end").alias("kind"))
+    ordered = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
+    by_start = F.array_append(F.array_sort(ordered), last)
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    return F.get(F.transform(F.array(blocks), cut_up), F.lit(0))
 
 
 def sanitise(docs: DataFrame, generalise_from: float = GENERALISE_FROM, remove_from: float = REMOVE_FROM) -> DataFrame:
