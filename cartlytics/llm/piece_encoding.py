@@ -99,9 +99,10 @@ class _Encoder(dict):
         best = [0.0] + [-math.inf] * len(chunk)
         last: list[tuple[int, float, int] | None] = [None] * (len(chunk) + 1)
         unknown = [i for i, char in enumerate(chunk) if char not in self.singles] if not self.singles.issuperset(chunk) else []
+        passed = 0
         for final, piece in chain(self.automaton.iter(chunk), ((len(chunk), None),)):
-            while unknown and unknown[0] <= final:
-                at = unknown.pop(0)
+            while passed < len(unknown) and unknown[passed] <= final:
+                at, passed = unknown[passed], passed + 1
                 best[at + 1] = best[at] + self.unknown_score
             if piece is None:
                 break
