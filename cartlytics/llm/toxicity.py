@@ -65,9 +65,12 @@ def fit_positive_unlabelled(toxic: np.ndarray, unlabelled: np.ndarray, prior: fl
 
 
 def _sample(texts: DataFrame, total: int, wanted: int) -> DataFrame:
-    """About ``wanted`` of the ``total`` rows, chosen by a hash of the id, the same ones each time."""
-    share = min(1.0, wanted / max(1, total))
-    return texts.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    """About ``wanted`` of the ``total`` rows, chosen by a hash of the id, the same ones each time.
+
+    The whole range of the hash is used, so any share of any number of rows can be taken.
+    """
+    last = -(1 << 63) + (1 << 64) * wanted // max(1, total, wanted) - 1
+    return texts.filter(F.xxhash64("doc_id") <= F.lit(last))
 
 
 def _matrix(rows: list, n_words: int) -> np.ndarray:
@@ -134,7 +137,7 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
         weights = {w.encode(): v for w, v in zip(model.words, model.weights)}
         known = weights.keys()
         for batch in batches:
-            held = (known & set((t or b"").lower().translate(_LETTERS).split()) for t in batch.cast(pa.binary()).to_pylist())
+            held = (known & set((t or "").lower().encode().translate(_LETTERS).split()) for t in batch.to_pylist())
             z = np.array([model.bias + sum(weights[w] for w in sorted(words)) for words in held])
             yield pa.array(1 / (1 + np.exp(-np.clip(z, -30, 30))))
 

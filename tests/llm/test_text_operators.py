@@ -5,6 +5,9 @@ from __future__ import annotations
 import itertools
 import math
 import os
+import random
+import re
+import time
 
 import numpy as np
 import pytest
@@ -256,3 +259,70 @@ def test_pipeline_stages(spark):
     result = corpus_pipeline.run(spark, small)
     assert 0 < result.count() < spark.read.parquet(f"{small}/documents.parquet").count()
     assert result.filter("not restored").count() == 0
+
+
+def test_personal_data_equals_a_plain_search(spark):
+    # Invented addresses and numbers, put together at random.
+    parts = ["a@b.c", "x.y@q-1.org.", " ", "1", "22", "4111111111111111", "+1 (736) 555-2678", "10.0.0.1", "999.1.2.3", "é", "😀", "-", ".", "@", "\n", "+", "("]
+    chance = random.Random(5)
+    texts = ["".join(chance.choice(parts) for _ in range(chance.randrange(50))) for _ in range(2000)]
+    texts.append("a ".join(chance.choice(parts) for _ in range(3000)))
+    patterns = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([ -]?[0-9])+",
+        "phone": r"\+[0-9][ ().0-9-]+[0-9]",
+    }
+
+    def luhn(digits):
+        doubled = [int(c) * (1 + i % 2) for i, c in enumerate(reversed(digits))]
+        return sum(x - 9 * (x > 9) for x in doubled) % 10 == 0
+
+    def holds(kind, value):
+        digits = re.sub("[^0-9]", "", value)
+        return {
+            "email": True,
+            "ip": kind == "ip" and all(int(part) <= 255 for part in value.split(".")),
+            "card": 13 <= len(digits) <= 19 and luhn(digits),
+            "phone": 9 <= len(digits) <= 15,
+        }[kind]
+
+    spans = personal_data.entity_spans(F.col("text"))
+    rows = docs_of(spark, *texts).select("text", spans.alias("spans"), personal_data._sanitised(F.col("text"), spans).alias("masked"))
+    for row in rows.collect():
+        expected = [(k, m.start(), m.end()) for k, p in patterns.items() for m in re.finditer(p, row.text) if holds(k, m[0])]
+        assert [(s.kind, s.start, s.end) for s in row.spans] == expected
+        masked, at = "", 0
+        for kind, start, end in sorted(expected, key=lambda s: (s[1], s[2], s[0])):
+            masked += f"{row.text[at:start]}[{kind.upper()}]" if start >= at else ""
+            at = max(at, end)
+        assert row.masked == masked + row.text[at:]
+
+
+def test_long_texts_take_time_in_proportion(spark):
+    """A million numbers, or a million characters without a piece, take seconds; once they took hours."""
+    began = time.monotonic()
+    numbers = spark.range(1).select(F.lit(0).alias("doc_id"), F.repeat(F.lit("12 x "), 1_000_000).alias("text"))
+    assert numbers.select(F.size(personal_data.entity_spans(F.col("text")))).first()[0] == 0
+    model = piece_encoding.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    text = "ሴ" * 1_000_000
+    assert piece_encoding.decode_ids(piece_encoding.encode_text(text, model), model) == text
+    assert time.monotonic() - began < 120
+
+
+def test_toxicity_sample_of_a_very_large_corpus(spark):
+    ids = spark.range(200_000).withColumnRenamed("id", "doc_id")
+    share = 200_000 * 20_000 / 50_000_000_000
+    assert toxicity._sample(ids, 50_000_000_000, 20_000).count() < 10 + 10 * share
+    found = toxicity._sample(ids, 50_000_000_000, 2_500_000_000).count()
+    assert 9_000 < found < 11_000
+    assert toxicity._sample(ids, 200_000, 300_000).count() == 200_000
+    least = ids.select(F.min(F.xxhash64("doc_id"))).first()[0] + (1 << 63)
+    enough = (least + 1) * 50_000_000_000 // (1 << 64) + 1
+    assert enough < 1_000_000 and toxicity._sample(ids, 50_000_000_000, enough).count() >= 1
+
+
+def test_toxicity_reads_letter_case_in_all_scripts_alike(spark):
+    model = toxicity.ToxicityModel(("évil",), (4.0,), -2.0)
+    scores = [r[0] for r in docs_of(spark, "ÉVIL", "évil", "Évil plan", "plan", None).select(toxicity.toxicity(F.col("text"), model)).collect()]
+    assert scores[0] == scores[1] == scores[2] > 0.8 > 0.2 > scores[3] == scores[4]
