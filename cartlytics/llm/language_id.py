@@ -1,35 +1,34 @@
 """Identify languages by cross-parsing.
 
-For each language a suffix automaton holds the text of its most frequent words. A word
-is parsed from left to right into the longest phrases that occur in that text. A
-language in which the words of a document fall into few phrases describes it well; the
-language that needs the fewest phrases per letter wins.
-
-Phrases never reach across words, so each distinct word is parsed once and its phrase
-counts are kept for reuse.
+For each language a suffix automaton holds labelled running text. A document is parsed from
+left to right into the longest phrases that occur in that text, across words. A language
+whose text gives long phrases describes the document well; the one that needs the fewest
+phrases wins. All languages parse the same letters, so the counts compare as they are.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
-#: About how many labelled documents of each language are read, and how many words kept.
+#: Characters of labelled text that each language's automaton holds, and at most from one document.
+TEXT_PER_LANGUAGE = 100_000
+TEXT_PER_DOCUMENT = 2_000
+#: About how many labelled documents of each language are looked at for them.
 SAMPLE_TEXTS = 1_000
-WORDS_PER_LANGUAGE = 3_000
-REMEMBERED_WORDS = 200_000
+_WORD = re.compile(r"[^\W\d_]+")
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages in alphabetical order with their most frequent words, spaces around each."""
+    """Languages in alphabetical order, each with its text: lower-cased words with single spaces."""
 
     languages: tuple[str, ...]
     texts: tuple[str, ...]
@@ -79,47 +78,36 @@ class SuffixAutomaton:
         return n
 
 
-class _Parser(dict):
-    """Maps a word to its letters and its phrases in every language, as 32-bit integers."""
-
-    def __init__(self, model: LanguageModel) -> None:
-        self.automata = [SuffixAutomaton(text) for text in model.texts]
-
-    def __missing__(self, word: str) -> bytes:
-        letters = "".join(filter(str.isalpha, word))
-        counts = [a.phrases(f" {letters} ") if letters else 0 for a in self.automata]
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = found = np.array([len(letters), *counts], dtype=np.uint32).tobytes()
-        return found
+def spelled(text: str | None) -> str:
+    """The words of a text in lower case, with a space around each."""
+    return f" {' '.join(_WORD.findall((text or '').lower()))} "
 
 
 @cache
-def _parser(model: LanguageModel) -> _Parser:
-    return _Parser(model)
+def _automata(model: LanguageModel) -> list[SuffixAutomaton]:
+    return [SuffixAutomaton(text) for text in model.texts]
 
 
-def train(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS, words_per_language: int = WORDS_PER_LANGUAGE) -> LanguageModel:
+def train(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS, text_per_language: int = TEXT_PER_LANGUAGE) -> LanguageModel:
     """Learn from ``docs`` with ``doc_id``, ``text`` and ``lang``; rows without a language are left out.
 
-    About ``sample_texts`` whole documents of each language are read.
+    Of about ``sample_texts`` documents of each language, taken by a hash of their id, as
+    many are kept as ``text_per_language`` characters hold. Long ones give their beginning.
     """
     labelled = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang", "text")
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
-    letters = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
-    counts = (
+    mark = F.xxhash64("doc_id")
+    share = F.shiftrightunsigned(mark, 1) / float(1 << 63)
+    sample = (
         labelled.join(F.broadcast(sizes), "lang")
-        .filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.col("n") < sample_texts * 1_000_000)
-        .select("lang", F.explode(letters).alias("word"))
-        .groupBy("lang", "word")
-        .count()
+        .filter(share * F.col("n") < sample_texts)
+        .select("lang", mark.alias("mark"), F.substring("text", 1, TEXT_PER_DOCUMENT).alias("text"))
     )
-    ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word")))
-    rows = ranked.filter(F.col("rank") <= words_per_language).orderBy("lang", "rank").collect()
+    in_turn = Window.partitionBy("lang").orderBy("mark", "text")
+    kept = sample.withColumn("total", F.sum(F.length("text")).over(in_turn.rowsBetween(Window.unboundedPreceding, 0)))
+    rows = kept.filter(F.col("total") <= text_per_language).orderBy("lang", "mark", "text").collect()
     languages = sorted({r.lang for r in rows})
-    return LanguageModel(
-        tuple(languages), tuple(" " + " ".join(r.word for r in rows if r.lang == lang) + " " for lang in languages)
-    )
+    return LanguageModel(tuple(languages), tuple(spelled(" ".join(r.text for r in rows if r.lang == lang)) for lang in languages))
 
 
 def identify(text: Column, model: LanguageModel) -> Column:
@@ -132,15 +120,14 @@ def identify(text: Column, model: LanguageModel) -> Column:
 
     @F.arrow_udf("lang string, score double")
     def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        parser = _parser(model)
-        width = len(model.languages) + 1
+        automata = _automata(model)
         for batch in batches:
             langs, scores = [], []
             for item in batch:
-                words = (item.as_py() or "").lower().split()
-                counts = np.frombuffer(b"".join(map(parser.__getitem__, words)), dtype=np.uint32)
-                n_letters, *phrases = counts.reshape(-1, width).sum(axis=0, dtype=np.int64).tolist()
-                if not n_letters or not phrases:
+                given = item.as_py() or ""
+                has_letter = any(map(str.isalpha, given))
+                phrases = [a.phrases(text) for a in automata] if has_letter and (text := spelled(given)) else []
+                if not phrases:
                     langs.append(UNDETERMINED)
                     scores.append(0.0)
                     continue

@@ -144,10 +144,67 @@ def test_benchmark_overlap_finds_reordered_passages(spark):
 
 
 def test_tiles_never_overlap():
-    tiles = benchmark_overlap.tile([(i, j) for i in range(10) for j in range(3)])
+    # The same word fourteen times in the document and seven times in the item: every shift is a common run.
+    shifts = [(max(0, d), max(0, -d), min(14 - max(0, d), 7 - max(0, -d))) for d in range(-2, 10)]
+    tiles = benchmark_overlap.tile(shifts)
     assert sum(n for _, _, n in tiles) <= 7 and tiles[0][2] == 7
 
 
+def naive_coverage(document, item, run=5):
+    """Greedy string tiling by full search."""
+    free_d, free_i, covered = [True] * len(document), [True] * len(item), 0
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(document)):
+            for j in range(len(item)):
+                n = 0
+                while i + n < len(document) and j + n < len(item) and free_d[i + n] and free_i[j + n] and document[i + n] == item[j + n]:
+                    n += 1
+                best = max(best, (n, -i, -j))
+        n, i, j = best[0], -best[1], -best[2]
+        if n < run:
+            return covered / len(item)
+        free_d[i : i + n], free_i[j : j + n] = [False] * n, [False] * n
+        covered += n
+
+
+def test_benchmark_overlap_equals_a_full_search(spark):
+    # Texts of two invented words, so that nearly everything matches somewhere.
+    chance = random.Random(8)
+    text = lambda n: [chance.choice(["ab", "c"]) for _ in range(n)]
+    documents, items = [text(chance.randrange(40)) for _ in range(40)], [text(chance.randrange(5, 25)) for _ in range(10)]
+    expected = {(d, i): naive_coverage(x, y) for d, x in enumerate(documents) for i, y in enumerate(items)}
+    bench = spark.createDataFrame([(i, " ".join(y)) for i, y in enumerate(items)], "item_id bigint, text string")
+    docs = docs_of(spark, *(" ".join(x) for x in documents))
+    found = {(r.doc_id, r.item_id): r.coverage for r in benchmark_overlap.benchmark_overlaps(docs.union(docs), bench).collect()}
+    assert found == {pair: share for pair, share in expected.items() if share >= 0.8}
+
+
+def test_benchmark_items_that_are_short_or_unspaced(spark):
+    chinese = "今天天气很好，我们去公园散步。"
+    bench = spark.createDataFrame([(1, chinese), (2, "Name the four seasons"), (3, "too short")], "item_id bigint, text string")
+    docs = docs_of(spark, f"他说：{chinese}然后回家", "please name the FOUR seasons now", "name the four cold seasons", "今天我们去别的地方", "too short")
+    found = benchmark_overlap.benchmark_overlaps(docs, bench).collect()
+    assert {(r.doc_id, r.item_id, r.coverage) for r in found} == {(0, 1, 1.0), (1, 2, 1.0)}
+
+
+def test_benchmark_overlap_with_a_text_of_one_word_repeated(spark):
+    bench = spark.createDataFrame([(1, "ha " * 50)], "item_id bigint, text string")
+    found = benchmark_overlap.benchmark_overlaps(docs_of(spark, "ha " * 20_000), bench).collect()
+    assert [(r.coverage, r.n_tiles) for r in found] == [(1.0, 1)]
+
+
+def test_text_operators_on_empty_tables(spark):
+    none = docs_of(spark, "x").limit(0)
+    items = spark.createDataFrame([], "item_id bigint, text string")
+    assert benchmark_overlap.benchmark_overlaps(none, items).count() == 0
+    assert personal_data.sanitise(none).count() == 0
+    assert line_templates.drop_repeated_lines(none).count() == 0
+    assert simhash.near_duplicates(none).count() == 0
+    model = language_id.train(spark.createDataFrame([], "doc_id bigint, text string, lang string"))
+    assert docs_of(spark, "some text").select(language_id.identify(F.col("text"), model)["lang"]).first()[0] == "und"
+
+
 @pytest.fixture(scope="module")
 def pieces():
     words = ["▁", "▁▁", "▁th", "▁the", "e", "t", "h", "he", "is", "i", "s"]
