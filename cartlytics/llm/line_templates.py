@@ -8,7 +8,9 @@ other word is a variable field. The constant words and the fields make the line'
 Enough is meant in two ways, and each gives a template of its own. By a share of the leaf's
 documents, the values of a field stay a field however many documents there are. By a fixed
 number, a template is also found in a leaf that is mostly other lines. A template that enough
-documents share is boilerplate: its first line stays and the others are dropped. A long line
+documents share is boilerplate: its first line stays and the others are dropped. Sentences that
+state different facts in the same words look alike too, so a template with fields that hold words
+needs many more documents, unless nearly all of the line is constant. A long line
 that recurs word for word is dropped from its second document on. Lines of one or two words
 have no fields; they are dropped where the same line recurs.
 
@@ -42,7 +44,13 @@ MIN_WORDS = 3
 COMMON_SHARE = 0.25
 #: The share of a line's words that must be constant for its template to count.
 MIN_CONSTANT = 0.6
+#: Each field that holds words multiplies the documents a template needs by this, ...
+DOCUMENTS_PER_FIELD = 4
+#: ... unless such fields make up no more than this share of the line.
+FEW_FIELDS = 0.1
 FIELD = "<*>"
+#: A field that holds a word with a digit, such as a date or a number.
+NUMBER = "<#>"
 _DIGIT = re.compile(rb"[0-9]")
 
 
@@ -99,14 +107,24 @@ def _shared(rows: DataFrame, by: str) -> DataFrame:
 def _templates(words: Column) -> Column:
     """The templates of a line's words: (place, word, common), with null for ``common`` where few documents have the word."""
 
+    field = lambda word: F.when(F.regexp_like(word, F.lit("[0-9]")), NUMBER).otherwise(FIELD)
+
     def template(constant: Callable[[Column], Column]) -> Column:
         enough = F.size(F.filter(words, constant)) >= MIN_CONSTANT * F.size(words)
-        return F.when(enough, F.array_join(F.transform(words, lambda w: F.when(constant(w), w["word"]).otherwise(FIELD)), " "))
+        return F.when(enough, F.array_join(F.transform(words, lambda w: F.when(constant(w), w["word"]).otherwise(field(w["word"]))), " "))
 
     found = F.array(template(lambda w: w["common"].isNotNull()), template(lambda w: F.coalesce(w["common"], F.lit(False))))
     return F.array_distinct(F.array_compact(found))
 
 
+def _documents_needed(template: Column, min_documents: int) -> Column:
+    """How many documents must share a template with fields for it to be boilerplate."""
+    words = F.split(template, " ")
+    n_fields = F.size(F.filter(words, lambda word: word == FIELD))
+    factor = F.pow(F.lit(DOCUMENTS_PER_FIELD), F.least(n_fields, F.lit(12)))
+    return F.when(n_fields <= FEW_FIELDS * F.size(words), min_documents).otherwise(factor * min_documents).cast("int")
+
+
 def repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """The lines of ``docs`` that repeat a template: ``key``, ``line`` (from 0) and ``template``.
 
@@ -137,7 +155,7 @@ def repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataF
         .agg(F.array_sort(F.collect_list(F.struct("place", "word", "common"))).alias("words"))
         .select("kind", F.explode(_templates(F.col("words"))).alias("template"))
     )
-    with_fields = kinds.join(patterns, "kind").filter("template != content").withColumn("least", F.lit(min_documents))
+    with_fields = kinds.join(patterns, "kind").filter("template != content").withColumn("least", _documents_needed(F.col("template"), min_documents))
     identical = kinds.filter("n_docs >= least").withColumn("template", F.col("content"))
     known = with_fields.select("leaf", "content", "template", "least").union(identical.select("leaf", "content", "template", "least"))
     templates = materialise(lines.drop("least").join(known, ["leaf", "content"]).select("key", "line", "template", "least"), "line-templates")
@@ -153,7 +171,8 @@ def repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataF
 def drop_repeated_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``docs`` without lines whose template at least ``min_documents`` documents share.
 
-    Two documents are enough for a long line that recurs word for word.
+    Two documents are enough for a long line that recurs word for word; a template whose
+    fields hold words rather than numbers needs more.
     ``text`` loses those lines, ``n_dropped`` counts them; all other columns and all rows
     stay, and a null text stays null. Blank lines are never dropped. Rows that repeat a
     document count as one document.

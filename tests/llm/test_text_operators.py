@@ -295,6 +295,13 @@ def test_fields_stay_fields_in_many_documents(spark):
     assert [r.n_dropped for r in rows] == [0] + [1] * 399 + [0, 1, 1]
 
 
+def test_sentences_that_state_different_facts_stay(spark):
+    facts = {"France": "Paris", "Spain": "Madrid", "Italy": "Rome", "Greece": "Athens"}
+    texts = [f"The capital of {land} is the city of {city} now" for land, city in facts.items()]
+    rows = line_templates.drop_repeated_lines(docs_of(spark, *texts)).collect()
+    assert sorted(r.text for r in rows) == sorted(texts)
+
+
 def test_long_lines_go_from_the_second_document_on(spark):
     # Invented lines: the long one and the short one each stand in two documents.
     passage = " ".join(f"word{c}{d}" for c in "abcdefg" for d in "abcdefghij")
