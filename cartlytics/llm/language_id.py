@@ -63,18 +63,21 @@ class SuffixAutomaton:
                     target = copy
                 link[state] = target
             last = state
+        # Steps lead straight to the next state's own steps, so that reading takes one look-up a character.
+        self.follow: list[dict[str, dict]] = [{} for _ in self.steps]
+        for follow, steps in zip(self.follow, self.steps):
+            follow.update((char, self.follow[state]) for char, state in steps.items())
+        del self.steps
 
     def phrases(self, text: str) -> int:
         """How many longest matches cover ``text``; an unknown character is a phrase of its own."""
-        steps, state, n = self.steps, 0, 0
-        start = steps[0]
+        start, nowhere, n = self.follow[0], {}, 0
+        at = nowhere
         for char in text:
-            if state:
-                state = steps[state].get(char, 0)
-                if state:
-                    continue
-            n += 1
-            state = start.get(char, 0)
+            at = at.get(char)
+            if at is None:
+                n += 1
+                at = start.get(char, nowhere)
         return n
 
 
