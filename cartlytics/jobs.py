@@ -417,8 +417,12 @@ def build_product_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dashboard_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compute every dashboard question, publish them as one dataset in a fresh
     folder, and return what was published."""
-    path = work_dir(spark, "dashboard_snapshot")
-    snapshot.publish_snapshot(snapshot.dashboard_snapshot(_o(spark, tables_dir), _p(spark, tables_dir)), path)
+    path, name = work_dir(spark, "dashboard_snapshot"), f"shared_{uuid.uuid4().hex[:10]}"
+    orders, lines = _o(spark, tables_dir), _p(spark, tables_dir)
+    shared = snapshot.share_rows(orders, lines, name, work_dir(spark, name))
+    snapshot.publish_snapshot(snapshot.dashboard_snapshot(orders, lines, shared), path)
+    for table in (f"{name}_orders", f"{name}_lines"):
+        spark.sql(f"DROP TABLE {table}")
     return spark.read.parquet(path).select("published_at", "question", "position", "row")
 
 

@@ -19,16 +19,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlytics.operators.merged_rows import row_count
+
 
 def order_rows_by(orders: DataFrame, *attributes: str | Column) -> DataFrame:
     """One row per (order_id, attributes) with ``n_order_rows``."""
-    return orders.groupBy("order_id", *attributes).agg(F.count(F.lit(1)).alias("n_order_rows"))
+    return orders.groupBy("order_id", *attributes).agg(row_count(orders).alias("n_order_rows"))
 
 
 def line_rows_by(lines: DataFrame, *attributes: str | Column, sums: dict[str, Column] | None = None) -> DataFrame:
     """One row per (order_id, attributes) with ``n_line_rows`` and named line sums."""
     extra = [expr.alias(name) for name, expr in (sums or {}).items()]
-    return lines.groupBy("order_id", *attributes).agg(F.count(F.lit(1)).alias("n_line_rows"), *extra)
+    return lines.groupBy("order_id", *attributes).agg(row_count(lines).alias("n_line_rows"), *extra)
 
 
 def join_counts(order_side: DataFrame, line_side: DataFrame, how: str = "inner") -> DataFrame:

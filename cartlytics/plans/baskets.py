@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from cartlytics.functions.features import order_type_label
 from cartlytics.functions.rounding import rate_pct, ratio
+from cartlytics.operators.merged_rows import row_count, row_sum
 from cartlytics.operators.order_lines import join_counts, line_rows_by, order_rows_by
 
-def _reordered_sum() -> dict:
-    return {"line_reordered": F.sum("is_reordered")}
+def _reordered_sum(lines: DataFrame) -> dict:
+    return {"line_reordered": row_sum(lines, "is_reordered")}
 
 
 def basket_size_by_day(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ ORDER BY avg_basket_size DESC, time_category
 
 def first_vs_repeat_basket(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Distinct orders, joined basket size and reorder rate of first versus repeat orders."""
-    j = join_counts(order_rows_by(orders, "is_first_order"), line_rows_by(lines, sums=_reordered_sum()))
+    j = join_counts(order_rows_by(orders, "is_first_order"), line_rows_by(lines, sums=_reordered_sum(lines)))
     g = j.groupBy("is_first_order").agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.sum("n_pairs").alias("pairs"),
@@ -112,8 +113,8 @@ def loyalty_funnel(orders: DataFrame, lines: DataFrame, loyalty_threshold_pct: f
         F.max(F.when(F.col("is_first_order") == 0, 1).otherwise(0)).alias("is_repeat")
     )
     per_lines = lines.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.sum("is_reordered").alias("reordered"),
+        row_count(lines).alias("n_lines"),
+        row_sum(lines, "is_reordered").alias("reordered"),
         F.max(F.when(F.col("is_reordered") == 1, 1).otherwise(0)).alias("has_reordered"),
     )
     j = per_order.join(per_lines, "order_id", "left")
@@ -200,7 +201,7 @@ FROM (
 
 def weekday_reorder_rate(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Share of joined lines flagged ``is_reordered`` for each (weekday, day name)."""
-    j = join_counts(order_rows_by(orders, "order_dow", "order_day_name"), line_rows_by(lines, sums=_reordered_sum()))
+    j = join_counts(order_rows_by(orders, "order_dow", "order_day_name"), line_rows_by(lines, sums=_reordered_sum(lines)))
     g = j.groupBy("order_dow", "order_day_name").agg(
         F.sum("n_pairs").alias("n_lines"),
         F.sum(F.col("n_order_rows") * F.col("line_reordered")).alias("reordered_pairs"),

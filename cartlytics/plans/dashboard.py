@@ -11,6 +11,9 @@ the shuffles stay small even when one key (user 0, product 24) holds a large
 share of the rows. Top-k questions sort with the grouping keys as tie-breakers
 and plan as ``TakeOrderedAndProject`` (a per-partition heap), never a full sort.
 
+Questions that use :func:`~cartlytics.operators.merged_rows.row_count` and its
+siblings also take merged rows, from which the snapshot answers many at once.
+
 Next to each question, ``<NAME>_SQL`` states the same result in DuckDB SQL over
 views named after the tables; the tests compare the two.
 """
@@ -22,6 +25,8 @@ from pyspark.sql import functions as F
 
 from cartlytics.functions.features import local_weekday_label, order_type_label
 from cartlytics.functions.rounding import rate_pct, round_half_even
+from cartlytics.operators.merged_rows import row_count, row_mean, row_sum
+
 
 def _n_rows():
     return F.count(F.lit(1))
@@ -57,7 +62,7 @@ def first_vs_repeat(orders: DataFrame) -> DataFrame:
     """Order rows labelled first order (flag 1) or repeat order."""
     return (
         orders.groupBy("is_first_order")
-        .agg(_n_rows().alias("total"))
+        .agg(row_count(orders).alias("total"))
         .select(order_type_label(F.col("is_first_order")).alias("order_type"), "total")
     )
 
@@ -154,7 +159,7 @@ def order_interval_buckets(orders: DataFrame) -> DataFrame:
     gap = F.col("days_since_prior_order")
     return (
         orders.groupBy(interval_bucket(gap).alias("interval_bucket"))
-        .agg(_n_rows().alias("total_orders"), F.min(gap).alias("min_gap"))
+        .agg(row_count(orders).alias("total_orders"), F.min(gap).alias("min_gap"))
         .orderBy("min_gap", "interval_bucket")
         .select("interval_bucket", "total_orders")
     )
@@ -202,7 +207,7 @@ def orders_per_local_weekday(orders: DataFrame) -> DataFrame:
     outside 0-6 get a null label."""
     return (
         orders.groupBy("order_dow")
-        .agg(_n_rows().alias("jumlah_order"))
+        .agg(row_count(orders).alias("jumlah_order"))
         .orderBy("order_dow")
         .select(local_weekday_label(F.col("order_dow")).alias("hari"), "order_dow", "jumlah_order")
     )
@@ -223,7 +228,7 @@ def orders_per_hour(orders: DataFrame) -> DataFrame:
     """Order rows per hour of day, in hour order."""
     return (
         orders.groupBy("order_hour_of_day")
-        .agg(_n_rows().alias("jumlah_order"))
+        .agg(row_count(orders).alias("jumlah_order"))
         .orderBy("order_hour_of_day")
         .select(F.col("order_hour_of_day").alias("jam"), "jumlah_order")
     )
@@ -239,7 +244,7 @@ def basket_size_histogram(orders: DataFrame) -> DataFrame:
     """Order rows per stored basket size, zero included, ascending."""
     return (
         orders.groupBy("total_products")
-        .agg(_n_rows().alias("jumlah_order"))
+        .agg(row_count(orders).alias("jumlah_order"))
         .orderBy("total_products")
         .select(F.col("total_products").alias("jumlah_produk"), "jumlah_order")
     )
@@ -305,7 +310,7 @@ def busiest_days(orders: DataFrame) -> DataFrame:
     """Order rows per day name, largest first; every unknown weekday counts together."""
     return (
         orders.groupBy("order_day_name")
-        .agg(_n_rows().alias("total_orders"))
+        .agg(row_count(orders).alias("total_orders"))
         .orderBy(F.col("total_orders").desc(), "order_day_name")
     )
 
@@ -320,7 +325,7 @@ def orders_per_time_category(orders: DataFrame) -> DataFrame:
     """Order rows per time category, largest first."""
     return (
         orders.groupBy("order_time_category")
-        .agg(_n_rows().alias("total_orders"))
+        .agg(row_count(orders).alias("total_orders"))
         .orderBy(F.col("total_orders").desc(), "order_time_category")
     )
 
@@ -371,7 +376,7 @@ FROM basket_orders GROUP BY eval_set ORDER BY eval_set
 
 def top_products(lines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most ordered (product name, department) pairs, exact strings."""
-    grouped = lines.groupBy("product_name", "department").agg(_n_rows().alias("total_ordered"))
+    grouped = lines.groupBy("product_name", "department").agg(row_count(lines).alias("total_ordered"))
     return _top(grouped, "total_ordered", ["product_name", "department"], k)
 
 
@@ -386,7 +391,7 @@ def department_sales(lines: DataFrame) -> DataFrame:
     """Basket lines per department, largest first."""
     return (
         lines.groupBy("department")
-        .agg(_n_rows().alias("total_products_sold"))
+        .agg(row_count(lines).alias("total_products_sold"))
         .orderBy(F.col("total_products_sold").desc(), "department")
     )
 
@@ -399,7 +404,7 @@ FROM order_products GROUP BY department ORDER BY total_products_sold DESC, depar
 
 def _department_reorders(lines: DataFrame, flag: str) -> DataFrame:
     return lines.groupBy("department").agg(
-        _n_rows().alias("n_lines"), F.sum(flag).cast("bigint").alias("n_flagged")
+        row_count(lines).alias("n_lines"), row_sum(lines, flag).cast("bigint").alias("n_flagged")
     )
 
 
@@ -463,7 +468,7 @@ def department_cart_position(lines: DataFrame) -> DataFrame:
     """Mean cart position per department (zeros included), 2 decimals, lowest first."""
     return (
         lines.groupBy("department")
-        .agg(_n_rows().alias("total_items"), round_half_even(F.avg("add_to_cart_order"), 2).alias("avg_cart_position"))
+        .agg(row_count(lines).alias("total_items"), round_half_even(row_mean(lines, "add_to_cart_order"), 2).alias("avg_cart_position"))
         .orderBy("avg_cart_position", "department")
     )
 
@@ -480,7 +485,7 @@ def first_in_cart_products(lines: DataFrame, k: int = 10) -> DataFrame:
     grouped = (
         lines.where(F.col("add_to_cart_order") == 1)
         .groupBy("product_name", "department")
-        .agg(_n_rows().alias("times_added_first"))
+        .agg(row_count(lines).alias("times_added_first"))
     )
     return _top(grouped, "times_added_first", ["product_name", "department"], k)
 
@@ -526,7 +531,7 @@ FROM order_products GROUP BY department ORDER BY dept_rank
 def top_departments(lines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` departments with most lines, with their distinct orders."""
     grouped = lines.groupBy("department").agg(
-        _n_rows().alias("total_items_ordered"), F.count_distinct("order_id").alias("jumlah_order")
+        row_count(lines).alias("total_items_ordered"), F.count_distinct("order_id").alias("jumlah_order")
     )
     return _top(grouped, "total_items_ordered", ["department"], k)
 
@@ -542,7 +547,7 @@ def top_products_with_reorders(lines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most ordered (name, department, aisle) triples with the summed raw
     ``reordered`` value."""
     grouped = lines.groupBy("product_name", "department", "aisle").agg(
-        _n_rows().alias("frekuensi_dipesan"), F.sum("reordered").cast("bigint").alias("total_reorder")
+        row_count(lines).alias("frekuensi_dipesan"), row_sum(lines, "reordered").cast("bigint").alias("total_reorder")
     )
     return _top(grouped, "frekuensi_dipesan", ["product_name", "department", "aisle"], k)
 
@@ -557,7 +562,7 @@ ORDER BY frekuensi_dipesan DESC, product_name, department, aisle LIMIT 10
 
 def top_aisles(lines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` (aisle, department) pairs with most lines."""
-    grouped = lines.groupBy("aisle", "department").agg(_n_rows().alias("total_items"))
+    grouped = lines.groupBy("aisle", "department").agg(row_count(lines).alias("total_items"))
     return _top(grouped, "total_items", ["aisle", "department"], k)
 
 
