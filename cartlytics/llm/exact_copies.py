@@ -27,6 +27,8 @@ from cartlytics.llm.common import apply_verdicts, filter_bit, filter_slot, mater
 UNEVEN_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 BLOCK_CHARS = 4096
 HEAD_CHARS = 64
+#: Tasks that share the rows of one group in a join.
+SPREAD = 32
 
 
 def normalised(text: Column) -> Column:
@@ -50,17 +52,26 @@ def _named(values: DataFrame, by: list[str]) -> DataFrame:
     return ranges.select(*by, F.monotonically_increasing_id().alias("name"))
 
 
-def _sharing(texts: DataFrame, shared: DataFrame) -> DataFrame:
-    """The ``texts`` whose ``head_hash`` may be in ``shared``, and a few others.
+def _with_shared_heads(rows: DataFrame, shared: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``head_hash`` is in ``shared``, and a few others.
 
     The hashes set bits in 2**18 longs, so what is broadcast has the same size for any input.
     """
     hashed = F.col("head_hash")
     bits = shared.groupBy(filter_slot(hashed).alias("slot")).agg(F.bit_or(set_bit(hashed)).alias("bits"))
-    near = texts.withColumn("slot", filter_slot(hashed)).join(F.broadcast(bits), "slot")
+    near = rows.withColumn("slot", filter_slot(hashed)).join(F.broadcast(bits), "slot")
     return near.filter(F.getbit("bits", filter_bit(hashed)) == 1).drop("slot", "bits")
 
 
+def _join_spread(rows: DataFrame, groups: DataFrame, by: str) -> DataFrame:
+    """Join ``rows`` (with a ``row`` number) to one row per group, each group over ``SPREAD`` tasks.
+
+    A third of all rows may belong to one group; its small side is repeated instead.
+    """
+    repeated = groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return rows.withColumn("part", (F.col("row") % SPREAD).cast("int")).join(repeated, [by, "part"]).drop("part")
+
+
 def text_names(blocks: DataFrame, rounds: int) -> DataFrame:
     """One integer name per ``key`` from its blocks (``key``, ``place`` from 0, ``block``).
 
@@ -102,10 +113,12 @@ def exact_copies(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
         "text-rows",
     )
     shared = rows.groupBy("head_hash").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
-    suspects = materialise(rows.join(shared, "head_hash").drop("text_sha256"), "shared-heads")
+    suspects = materialise(
+        _join_spread(_with_shared_heads(rows.drop("text_sha256"), shared), shared, "head_hash"), "shared-heads"
+    )
     longest = suspects.agg(F.max("n_chars")).first()[0] or 0
     blocks = (
-        _sharing(texts.withColumn("head_hash", head_hash), suspects.select("head_hash"))
+        _with_shared_heads(texts.withColumn("head_hash", head_hash), suspects.select("head_hash"))
         .withColumn("key", _row_key(F.col("doc_id"), F.col("text")))
         .join(suspects.select("key").distinct(), "key")
         .dropDuplicates(["key"])
@@ -120,8 +133,8 @@ def exact_copies(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     rounds = math.ceil(math.log2(max(1, math.ceil(longest / block_chars))))
     named = suspects.join(text_names(materialise(blocks, "text-blocks"), rounds), "key").select("row", "name", "key")
     first = F.min(F.struct(F.col("key.id").isNull(), F.col("key.id").alias("id"), "row"))
-    groups = named.groupBy("name").agg(first.alias("first"), F.count("*").alias("n"))
-    verdicts = named.join(groups, "name").select("row", "first", "n")
+    groups = named.groupBy("name").agg(first.alias("first"), F.count("*").alias("n")).filter("n > 1")
+    verdicts = _join_spread(named, groups, "name").select("row", "first", "n")
     return rows.join(verdicts, "row", "left").select(
         F.col("key.id").alias("doc_id"),
         F.when(F.col("n").isNull(), F.col("key.id")).otherwise(F.col("first.id")).alias("keep_id"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import math
 import os
@@ -390,3 +391,18 @@ def test_toxicity_reads_letter_case_in_all_scripts_alike(spark):
     model = toxicity.ToxicityModel(("évil",), (4.0,), -2.0)
     scores = [r[0] for r in docs_of(spark, "ÉVIL", "évil", "Évil plan", "plan", None).select(toxicity.toxicity(F.col("text"), model)).collect()]
     assert scores[0] == scores[1] == scores[2] > 0.8 > 0.2 > scores[3] == scores[4]
+
+
+def test_exact_copies_equal_a_plain_grouping(spark):
+    """One text holds a third of all rows; others share its beginning, repeat or are odd."""
+    start = "The same beginning of a text that runs well past the first sixty-four characters "
+    texts = [start + "a"] * 150 + [start + c * 40 for c in "bcdeffgg"] * 5 + [None, "", " ", "\n", " ", "é", "é"] * 4
+    texts += [f"own text {i % 200}" for i in range(230)]
+    docs = docs_of(spark, *texts).repartition(5)
+    plain = {}
+    for i, text in enumerate(texts):
+        plain.setdefault(re.sub("[ \t-\r]+", " ", text or ""), []).append(i)
+    expected = {i: (ids[0], len(ids), i == ids[0], hashlib.sha256(t.encode()).hexdigest()) for t, ids in plain.items() for i in ids}
+    found = exact_copies.exact_copies(docs, block_chars=32).collect()
+    assert len(found) == len(texts)
+    assert {r.doc_id: (r.keep_id, r.group_size, r.kept, r.text_sha256) for r in found} == expected
