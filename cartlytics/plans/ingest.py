@@ -151,7 +151,8 @@ def upsert_feed_orders(spark: SparkSession, feed: DataFrame, table: str, locatio
     The table is partitioned by a hash of the order id. Only the partitions that hold
     an order of the feed are read, merged and overwritten; the others keep their files.
     The merged rows are checkpointed to reliable storage first, so the overwrite never
-    reads the files it replaces.
+    reads the files it replaces. As a partition grows, more tasks write it, each one file of
+    the session's advisory partition size.
     """
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({LATEST_ORDERS_DDL}) USING parquet "
@@ -164,7 +165,7 @@ def upsert_feed_orders(spark: SparkSession, feed: DataFrame, table: str, locatio
     touched = [r[0] for r in updates.select(bucket).distinct().collect()]
     current = spark.table(table).where(F.col("id_bucket").isin(touched)).select(*cleaning.UPSERT_COLUMNS)
     merged = cleaning.latest_version_per_order(current.unionByName(updates)).select(*cleaning.UPSERT_COLUMNS)
-    stored = merged.withColumn("id_bucket", bucket).checkpoint().repartition("id_bucket")
+    stored = merged.withColumn("id_bucket", bucket).checkpoint().hint("rebalance", "id_bucket")
     overwrite = stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     overwrite.partitionBy("id_bucket").parquet(location)
     spark.catalog.recoverPartitions(table)

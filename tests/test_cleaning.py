@@ -241,3 +241,23 @@ def test_upsert_rewrites_only_partitions_with_new_orders(spark, tmp_path):
     merged = ingest.upsert_feed_orders(spark, one, "latest_orders_parts", str(tmp_path / "t"))
     assert merged.count() == 59
     assert len(before - set((tmp_path / "t").rglob("*.parquet"))) == 1
+
+
+def test_large_partitions_are_written_by_several_tasks(spark, tmp_path):
+    """The same orders with partitions that count as large: more files, the same table."""
+    rows = [order(1, str(n), products=[product("1", "Banana")]) for n in range(1, 4001)]
+    many = spark.createDataFrame(rows, FEED_SCHEMA).repartition(8)
+    files, tables = [], []
+    # Adaptive execution would otherwise merge so few rows into one task before they are written.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1KB")
+    for size in ("64MB", "1KB"):
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", size)
+        try:
+            name = f"latest_orders_{size.lower()}"
+            tables.append(ingest.upsert_feed_orders(spark, many, name, str(tmp_path / size)))
+        finally:
+            spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        files.append(len(list((tmp_path / size).rglob("*.parquet"))))
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    assert files[0] == ingest.ID_BUCKETS < files[1]
+    assert tables[0].count() == tables[1].count() == 4000 and tables[0].exceptAll(tables[1]).isEmpty()
