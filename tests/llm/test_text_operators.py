@@ -27,7 +27,7 @@ from cartlytics.llm import (
     url_rules,
 )
 from cartlytics.llm.common import apply_verdicts
-from cartlytics.llm.components import connected_components
+from cartlytics.llm.components import _smallest_neighbour, connected_components
 
 DOCS = "doc_id bigint, text string, name string, row int"
 
@@ -127,6 +127,19 @@ def test_near_duplicates(spark):
     assert sorted(r.doc_id for r in simhash.drop_near_duplicates(docs).collect()) == [0, 2, 4]
 
 
+def _joins(found) -> set[str]:
+    """The kinds of joins that ran for ``found``."""
+    found.collect()
+    return set(re.findall(r"\w+Join(?= )", found._jdf.queryExecution().executedPlan().toString()))
+
+
+def test_near_duplicates_collect_no_table_to_broadcast_it(spark):
+    docs = spark.createDataFrame([(i, f"{i} short text about number {i % 7}") for i in range(40)], "doc_id long, text string")
+    assert _joins(simhash.near_duplicates(docs)) == {"SortMergeJoin"}
+    links = spark.createDataFrame([(i, i + 1) for i in range(20)], "a long, b long")
+    assert _joins(_smallest_neighbour(links, upward=True)) == {"SortMergeJoin"}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a bigint, b bigint")
     rows = {r.node: r.component for r in connected_components(links).collect()}
