@@ -61,6 +61,12 @@ def test_verdicts_keep_a_key_that_any_row_keeps(spark):
     assert sorted(r.other for r in joined.collect()) == [0, 1]
 
 
+def test_unclear_verdicts_are_not_broadcast(spark):
+    verdicts = spark.createDataFrame([(1, True), (1, False), (2, False)], "key long, kept boolean")
+    _, joined = apply_verdicts(spark.createDataFrame([(1,), (2,), (3,)], "key long"), "key", verdicts)
+    assert "SortMergeJoin" in _joins(joined)
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame(
         [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/es/ok", "allow")],
