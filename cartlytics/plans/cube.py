@@ -2,9 +2,9 @@
 
 Measures are defined over all pairs of an order row and one of its lines. Both tables are
 scanned once for the counts and once for the users, and each is reduced per order before
-they are joined. Once the tables are too large to broadcast, the join has brought each order's
-rows together, and subtotals are formed right there: the sixteen choices of dimensions
-then multiply no shuffle, and only finished counts travel.
+they are joined. The join is a merge join, never a broadcast: it brings each order's rows
+together, and subtotals are formed right there. So the sixteen choices of dimensions
+multiply no shuffle, and only finished counts travel.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cartlytics.functions.features import order_type_label
 from cartlytics.functions.rounding import rate_pct, ratio
 from cartlytics.operators.order_lines import join_counts, line_rows_by, order_rows_by
+from cartlytics.operators.spread import spread_by
 
 ORDER_DIMENSIONS = ["order_day_name", "order_time_category", "order_type"]
 DIMENSIONS = [*ORDER_DIMENSIONS, "department"]
@@ -37,7 +38,7 @@ def dashboard_cube(orders: DataFrame, lines: DataFrame) -> DataFrame:
     group = ["subset", *DIMENSIONS]
     typed = orders.withColumn("order_type", order_type_label(F.col("is_first_order")))
     by_department = line_rows_by(lines, "department", sums={"reordered": F.sum("is_reordered")})
-    sales = join_counts(order_rows_by(typed, *ORDER_DIMENSIONS), by_department).select(
+    sales = join_counts(spread_by(order_rows_by(typed, *ORDER_DIMENSIONS), "order_id").hint("merge"), by_department).select(
         "order_id", *DIMENSIONS, "n_pairs", (F.col("n_order_rows") * F.col("reordered")).alias("reordered")
     )
     per_order = _for_every_subset(sales).groupBy("order_id", *group).agg(F.sum("n_pairs").alias("items"), F.sum("reordered").alias("reordered"))
@@ -47,12 +48,12 @@ def dashboard_cube(orders: DataFrame, lines: DataFrame) -> DataFrame:
     buyers = (
         typed.select("order_id", "user_id", *ORDER_DIMENSIONS)
         .distinct()
-        .join(lines.select("order_id", "department").distinct(), "order_id")
+        .join(lines.select("order_id", "department").distinct().hint("merge"), "order_id")
         .select("user_id", *DIMENSIONS)
         .distinct()
     )
     # What is left of a user is a few hundred rows at most, so a busy one weighs no more than others.
-    per_user = _for_every_subset(buyers.repartition("user_id")).distinct()
+    per_user = _for_every_subset(spread_by(buyers, "user_id")).distinct()
     none = F.lit(0).cast("bigint")
     users = per_user.groupBy(*group).agg(none.alias("orders"), F.count(F.lit(1)).alias("users"), none.alias("items"), none.alias("reordered"))
     both = counts.unionByName(users).groupBy(*group).agg(*(F.sum(c).alias(c) for c in ("orders", "users", "items", "reordered")))

@@ -11,14 +11,16 @@ import datetime as dt
 import io
 import re
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cartlytics import jobs
 from cartlytics.operators import cleaning, flatten
-from cartlytics.plans import baskets
+from cartlytics.plans import baskets, repair
 from cartlytics.schemas import FEED_SCHEMA
+from cartlytics.sources.tables import read_order_products, read_orders
 from tests.conftest import tables_dir
 
 INT_TEXT = st.one_of(
@@ -114,3 +116,13 @@ def test_joined_reports_aggregate_before_joining(spark):
     assert below_join != tree
     # Both sides aggregate, each in a partial and a final step.
     assert below_join.count("HashAggregate") >= 4
+
+
+def _ran(found) -> str:
+    found.collect()
+    return found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cube_forms_subtotals_where_orders_were_joined(spark):
+    plan = _ran(jobs.dashboard_cube(spark, tables_dir("sf0.001")))
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
