@@ -123,6 +123,16 @@ def _ran(found) -> str:
     return found._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.next_basket_products,
+    ],
+)
+def test_rows_with_nearly_unique_keys_are_dealt_before_they_are_grouped(spark, job):
+    assert "REPARTITION_BY_NUM" in _ran(job(spark, tables_dir("sf0.001")))
+
+
 def test_cube_forms_subtotals_where_orders_were_joined(spark):
     plan = _ran(jobs.dashboard_cube(spark, tables_dir("sf0.001")))
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
