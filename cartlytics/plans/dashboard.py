@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from cartlytics.functions.features import local_weekday_label, order_type_label
 from cartlytics.functions.rounding import rate_pct, round_half_even
 from cartlytics.operators.merged_rows import row_count, row_mean, row_sum
+from cartlytics.operators.spread import spread_by
 
 
 def _n_rows():
@@ -614,12 +615,15 @@ FROM order_products GROUP BY department ORDER BY n_lines DESC, department
 def product_reorder_rates(lines: DataFrame) -> DataFrame:
     """Per product id (0 included): lines, distinct orders and users, reordered lines
     and their share."""
-    return lines.groupBy("product_id").agg(
-        _n_rows().alias("n_lines"),
-        F.count_distinct("order_id").alias("n_orders"),
-        F.count_distinct("user_id").alias("n_users"),
-        F.sum("is_reordered").cast("bigint").alias("reordered_lines"),
-    ).withColumn("reorder_rate_pct", rate_pct(F.col("reordered_lines"), F.col("n_lines"), 2))
+    none = F.lit(0).cast("bigint")
+    of_orders = spread_by(lines.select("product_id", "order_id", "is_reordered"), "product_id", "order_id")
+    orders = of_orders.groupBy("product_id", "order_id").agg(_n_rows().alias("n_lines"), F.sum("is_reordered").alias("reordered_lines"))
+    users = spread_by(lines.select("product_id", "user_id"), "product_id", "user_id").distinct()
+    counts = orders.select("product_id", "n_lines", F.col("order_id").isNotNull().cast("bigint").alias("n_orders"), none.alias("n_users"), "reordered_lines").unionByName(
+        users.select("product_id", none.alias("n_lines"), none.alias("n_orders"), F.col("user_id").isNotNull().cast("bigint").alias("n_users"), F.lit(None).cast("bigint").alias("reordered_lines"))
+    )
+    totals = [F.sum(c).alias(c) for c in ("n_lines", "n_orders", "n_users", "reordered_lines")]
+    return counts.groupBy("product_id").agg(*totals).withColumn("reorder_rate_pct", rate_pct(F.col("reordered_lines"), F.col("n_lines"), 2))
 
 
 PRODUCT_REORDER_RATES_SQL = """

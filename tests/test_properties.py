@@ -126,6 +126,7 @@ def _ran(found) -> str:
 @pytest.mark.parametrize(
     "job",
     [
+        jobs.product_reorder_rates,
         jobs.next_basket_products,
     ],
 )
