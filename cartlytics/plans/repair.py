@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cartlytics.functions.features import UNKNOWN, day_name, first_order_flag, reordered_flag, time_category
 from cartlytics.functions.text import DUCKDB_STRIP_CHARS, strip, text_or
+from cartlytics.operators.spread import spread_by
 
 
 def _uncleaned() -> Column:
@@ -34,7 +35,7 @@ def repair_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     }
     columns = [F.when(F.col("repaired"), clean[c]).otherwise(F.col(c)).alias(c) if c in clean else F.col(c) for c in lines.columns]
     named = ~F.col("repaired") | ~F.col("product_name").isin("", UNKNOWN)
-    return marked.select(*columns, "repaired").where(named).distinct()
+    return spread_by(marked.select(*columns, "repaired").where(named), "order_id", "user_id", "product_id").distinct()
 
 
 def repair_orders(orders: DataFrame, repaired_lines: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def repair_orders(orders: DataFrame, repaired_lines: DataFrame) -> DataFrame:
         "total_products": counted,
     }
     columns = [F.when(_uncleaned(), derived[c]).otherwise(F.col(c)).alias(c) if c in derived else F.col(c) for c in orders.columns]
-    return orders.join(sizes, "order_id", "left").select(*columns).distinct()
+    return spread_by(orders.join(sizes, "order_id", "left").select(*columns), "order_id", "user_id", "order_number").distinct()
 
 
 REPAIRED_ORDERS_SQL = f"""

@@ -137,3 +137,10 @@ def test_rows_with_nearly_unique_keys_are_dealt_before_they_are_grouped(spark, j
 def test_cube_forms_subtotals_where_orders_were_joined(spark):
     plan = _ran(jobs.dashboard_cube(spark, tables_dir("sf0.001")))
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_repair_deals_rows_before_it_looks_for_copies(spark):
+    orders, lines = (read(spark, tables_dir("sf0.001")) for read in (read_orders, read_order_products))
+    repaired = repair.repair_lines(orders, lines)
+    assert "REPARTITION_BY_NUM" in _ran(repaired)
+    assert "REPARTITION_BY_NUM" in _ran(repair.repair_orders(orders, repaired.localCheckpoint()))
