@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlytics.functions.text import DUCKDB_STRIP_CHARS, strip
+from cartlytics.operators.spread import spread_by
 from cartlytics.schemas import ORDERS_COLUMNS
 
 
@@ -58,12 +59,12 @@ FROM basket_orders
 def _check_counts(df: DataFrame, table: str, checks: dict[str, object]) -> DataFrame:
     """Count rows per check in one pass.
 
-    Rows are grouped on all columns first (partial aggregation collapses repeated
-    rows map-side); every check is a function of the columns, so it is constant
+    Rows are dealt and grouped on all columns first; every check is a function of the columns, so it is constant
     within a group and its count is the sum of group sizes where it holds.
     ``repeated_rows`` is rows minus distinct rows, the sum of (size - 1).
     """
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    exact = [c for c, kind in df.dtypes if kind not in ("float", "double")]
+    groups = spread_by(df, *exact).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     aggs = [
         F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0)).cast("bigint").alias(name)
         for name, cond in checks.items()

@@ -127,6 +127,7 @@ def _ran(found) -> str:
     "job",
     [
         jobs.product_reorder_rates,
+        jobs.table_quality_report,
         jobs.next_basket_products,
     ],
 )
