@@ -659,7 +659,8 @@ FROM order_products GROUP BY aisle_id, aisle, department
 
 def user_product_history(lines: DataFrame) -> DataFrame:
     """For every (user, product): lines, distinct orders, reorders, mean cart position."""
-    return lines.groupBy("user_id", "product_id").agg(
+    rows = lines.select("user_id", "product_id", "order_id", "is_reordered", "add_to_cart_order")
+    return spread_by(rows, "user_id", "product_id").groupBy("user_id", "product_id").agg(
         _n_rows().alias("n_lines"),
         F.count_distinct("order_id").alias("n_orders"),
         F.sum("is_reordered").cast("bigint").alias("n_reordered"),

@@ -128,6 +128,7 @@ def _ran(found) -> str:
     [
         jobs.product_reorder_rates,
         jobs.table_quality_report,
+        jobs.user_product_history,
         jobs.next_basket_products,
     ],
 )
