@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlytics.operators.spread import spread_by
+
 
 def consistent_orders(orders: DataFrame) -> DataFrame:
     """One row per order whose rows agree on user, number and split; ids 0 are missing ids."""
@@ -81,16 +83,22 @@ def product_substitutes(orders: DataFrame, lines: DataFrame, n: int = 5, min_swi
     real = consistent_orders(orders).select("order_id", F.lead("order_id").over(in_turn).alias("next_id"), F.lag("order_id").over(in_turn).alias("previous_id"))
     items = lines.where("order_id <> 0 AND product_id <> 0 AND aisle_id <> 0").select("order_id", "aisle_id", "product_id").distinct()
     placed = items.join(real, "order_id")
-    also = items.select(F.col("order_id").alias("other_id"), F.col("product_id").alias("other_product"))
 
-    def without(neighbour: str, name: str) -> DataFrame:
-        """Items that the user's neighbouring order does not hold, under the id of the later order."""
-        same = (F.col(neighbour) == F.col("other_id")) & (F.col("product_id") == F.col("other_product"))
-        later = "next_id" if neighbour == "next_id" else "order_id"
-        kept = placed.where(F.col(neighbour).isNotNull()).join(also, same, "left_anti")
-        return kept.select(F.col(later).alias("later_id"), "aisle_id", F.col("product_id").alias(name))
+    def turn(neighbour: str, later: str, was_there: bool) -> DataFrame:
+        """The items of one side of each pair of orders in a row, under the id of the later order."""
+        return placed.where(F.col(neighbour).isNotNull()).select(F.col(later).alias("later_id"), "aisle_id", "product_id", F.lit(was_there).alias("before"))
 
-    switches = without("next_id", "product_id").join(without("previous_id", "substitute_id"), ["later_id", "aisle_id"])
+    sides = turn("next_id", "next_id", True).unionByName(turn("previous_id", "order_id", False))
+    both = Window.partitionBy("later_id", "product_id")
+    # One shuffle brings both orders together; all that follows for a pair of orders stays in its task.
+    changed = (
+        spread_by(sides, "later_id")
+        .withColumn("stayed", F.min("before").over(both) != F.max("before").over(both))
+        .where("NOT stayed")
+        .groupBy("later_id", "aisle_id")
+        .agg(F.collect_list(F.when(F.col("before"), F.col("product_id"))).alias("gone"), F.collect_list(F.when(~F.col("before"), F.col("product_id"))).alias("new"))
+    )
+    switches = changed.select("aisle_id", "new", F.explode("gone").alias("product_id")).select("aisle_id", "product_id", F.explode("new").alias("substitute_id"))
     pairs = switches.groupBy("aisle_id", "product_id", "substitute_id").agg(F.count(F.lit(1)).alias("n_switches"))
     left = pairs.groupBy("aisle_id", "product_id").agg(F.sum("n_switches").alias("n_left"))
     came = pairs.groupBy("aisle_id", "substitute_id").agg(F.sum("n_switches").alias("n_came"))

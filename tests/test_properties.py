@@ -130,6 +130,7 @@ def _ran(found) -> str:
         jobs.table_quality_report,
         jobs.user_product_history,
         jobs.next_basket_products,
+        jobs.product_substitutes,
     ],
 )
 def test_rows_with_nearly_unique_keys_are_dealt_before_they_are_grouped(spark, job):
