@@ -129,6 +129,7 @@ def _ran(found) -> str:
         jobs.product_reorder_rates,
         jobs.table_quality_report,
         jobs.user_product_history,
+        jobs.recommend_new_products,
         jobs.next_basket_products,
         jobs.product_substitutes,
     ],
