@@ -9,6 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from cartlytics.sinks import files
 from cartlytics.plans import habits, repair, runs
 from cartlytics.session import work_dir
 from cartlytics.sinks import files
@@ -111,3 +112,13 @@ def test_substitutes_on_real_baskets(spark):
     per_product = found.groupBy("product_id").agg(F.count("*").alias("n"), F.max("rank").alias("last"))
     assert not found.isEmpty() and per_product.where("n <> last OR n > 5").isEmpty()
     assert found.where("product_id = substitute_id OR product_id = 0 OR substitute_id = 0").isEmpty()
+
+
+def test_many_files_are_moved_and_a_missing_one_is_an_error(spark, tmp_path):
+    for i in range(40):
+        (tmp_path / f"{i}.txt").write_text(str(i))
+    moves = [(str(tmp_path / f"{i}.txt"), str(tmp_path / "lake" / f"{i}.json")) for i in range(40)]
+    files.move_all(spark, moves, str(tmp_path / "lake"))
+    assert [(tmp_path / "lake" / f"{i}.json").read_text() for i in range(40)] == [str(i) for i in range(40)]
+    with pytest.raises(Exception):
+        files.move_all(spark, moves[:1], str(tmp_path / "lake"))
