@@ -269,6 +269,17 @@ def test_language(spark):
     assert [automaton.phrases(t) for t in ("abcbc", "bcbc", "cab", "x", "")] == [1, 1, 2, 1, 0]
 
 
+@pytest.mark.parametrize("max_table", [language_id.MAX_TABLE, 0])
+def test_texts_parsed_side_by_side_have_the_same_phrases(monkeypatch, max_table):
+    monkeypatch.setattr(language_id, "MAX_TABLE", max_table)
+    monkeypatch.setattr(language_id, "CHARS_AT_ONCE", 3000)
+    chance = random.Random(3)
+    texts = ["".join(chance.choices("abc é中x", k=chance.choice([0, 1, 20, 90]))) for _ in range(200)] + ["ab c" * 500]
+    automata = [language_id.SuffixAutomaton("".join(chance.choices(letters, k=300))) for letters in ("abc ", "bé中 ")]
+    expected = [[a.phrases(text) for a in automata] for text in texts]
+    assert language_id.count_phrases(automata, texts).tolist() == expected
+
+
 def test_markov_likelihood_sums_over_all_paths():
     rng = np.random.default_rng(0)
     norm = lambda a, axis: a / a.sum(axis=axis, keepdims=True)
