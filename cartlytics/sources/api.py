@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 DEFAULT_TIMEOUT_S = 30.0
 DEFAULT_RETRIES = 1
 DEFAULT_RETRY_DELAY_S = 120.0
+#: A task hands on the bodies that it has fetched once they hold this many characters.
+MAX_HELD_CHARS = 8_000_000
 
 FETCH_SCHEMA = (
     "response_id long, endpoint string, fetched_at timestamp, status_code int, "
@@ -45,6 +47,8 @@ def fetch_payloads(
     The calls are made when the result is computed, and again when it is computed
     again: ``checkpoint()`` it before sorting it or reading it twice."""
 
+    max_held = MAX_HELD_CHARS
+
     # Defined here so that they travel to the executors with the task.
     def call(url: str) -> tuple:
         fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -68,13 +72,20 @@ def fetch_payloads(
                 return *answer, n_calls
             time.sleep(retry_delay * 2 ** (n_calls - 1))
 
+    def as_frame(rows: list[tuple]) -> pd.DataFrame:
+        names = ["response_id", "endpoint", "fetched_at", "status_code", "content_type", "body", "error", "n_calls"]
+        return pd.DataFrame(rows, columns=names).astype({"response_id": "Int64", "status_code": "Int32"})
+
     def fetch(batches):
         for pdf in batches:
-            rows = [call_until_good(url) for url in pdf["endpoint"]]
-            out = pd.DataFrame(rows, columns=["fetched_at", "status_code", "content_type", "body", "error", "n_calls"])
-            out.insert(0, "endpoint", pdf["endpoint"].to_numpy())
-            out.insert(0, "response_id", pdf["response_id"].to_numpy())
-            out["status_code"] = out["status_code"].astype("Int32")
-            yield out
+            rows, held = [], 0
+            for response_id, url in zip(pdf["response_id"].astype("Int64"), pdf["endpoint"]):
+                rows.append((response_id, url, *call_until_good(url)))
+                held += len(rows[-1][5] or "")
+                if held >= max_held:
+                    yield as_frame(rows)
+                    rows, held = [], 0
+            if rows:
+                yield as_frame(rows)
 
     return endpoints.select("response_id", "endpoint").mapInPandas(fetch, FETCH_SCHEMA)

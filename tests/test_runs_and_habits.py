@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,3 +123,22 @@ def test_many_files_are_moved_and_a_missing_one_is_an_error(spark, tmp_path):
     assert [(tmp_path / "lake" / f"{i}.json").read_text() for i in range(40)] == [str(i) for i in range(40)]
     with pytest.raises(Exception):
         files.move_all(spark, moves[:1], str(tmp_path / "lake"))
+
+
+def test_fetched_bodies_are_handed_on_in_parts(monkeypatch, tmp_path):
+    monkeypatch.setattr(api, "MAX_HELD_CHARS", 10)
+    (tmp_path / "body").write_text("12345")
+
+    class Endpoints:
+        """Gives back the function that a task would run."""
+
+        def select(self, *columns):
+            return self
+
+        def mapInPandas(self, fetch, schema):
+            return fetch
+
+    batch = pd.DataFrame({"response_id": range(5), "endpoint": [f"file://{tmp_path}/body"] * 5})
+    parts = list(api.fetch_payloads(Endpoints())([batch]))
+    assert [len(part) for part in parts] == [2, 2, 1]
+    assert [i for part in parts for i in part["response_id"]] == list(range(5))
