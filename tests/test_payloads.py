@@ -9,7 +9,9 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from cartlytics.operators import payloads
 from cartlytics.plans import ingest
 from cartlytics.sinks.warehouse import Warehouse
 
@@ -228,3 +230,11 @@ def test_load_lake_dir_archives_only_after_success(spark, tmp_path):
     with pytest.raises(ingest.LakeLoadError):
         ingest.load_lake_dir(spark, str(lake), wh, str(archive))
     assert (lake / "bad.json").exists() and spark.table(wh.orders).count() == 3
+
+
+def test_responses_of_one_file_are_parsed_by_many_tasks(spark):
+    columns = "response_id long, fetched_at timestamp, status_code int, body string"
+    responses = spark.createDataFrame([(i, None, 200, '{"orders": []}') for i in range(20)], columns).coalesce(1)
+    parsed = payloads.parse_api_responses(responses)
+    assert parsed.select(F.spark_partition_id()).distinct().count() > 1
+    assert parsed.where("outcome = 'ok'").count() == 20
