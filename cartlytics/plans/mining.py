@@ -9,19 +9,29 @@ pairs are formed. Pairs are then formed by a self-join of the (basket,
 product) table on the basket id; both sides share one shuffle, and adaptive
 execution splits a basket partition that is far larger than the rest.
 
-Frequent itemsets of any size come from Spark ML's parallel FP-growth. Each
-basket is first reduced to its frequent products, of which there are at most
-the mean basket size divided by ``min_support``, so no collected basket can
-grow with the number of baskets.
+Frequent itemsets of any size are counted level by level (Apriori). Baskets are
+first reduced to their frequent products, of which there are at most the mean
+number of lines of a basket divided by ``min_support``, and packed into one bit
+for each basket and product. Every partition counts the candidate sets in its own
+baskets by bitwise "and", and Spark adds the counts up. Only candidates and counts
+pass through the driver; how many there are depends on ``min_support``, not on
+the number of baskets.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import combinations, groupby
+
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Baskets times products that a task holds unpacked at once.
+BLOCK_CELLS = 1 << 24
+
 
 def basket_items(lines: DataFrame) -> DataFrame:
     """Distinct (order_id, product_id) of every real basket."""
@@ -113,30 +123,93 @@ ORDER BY lift DESC, antecedent, consequent
 """
 
 
+def _basket_bits(items: DataFrame, products: np.ndarray) -> DataFrame:
+    """Blocks of whole baskets: a row of ``bits`` for each of the sorted ``products``, one bit for each basket."""
+    width = max(64, BLOCK_CELLS // max(1, len(products)) // 64 * 64)
+
+    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, last, basket = np.zeros((len(products), width), bool), None, -1
+
+        def packed(n_baskets: int) -> pa.RecordBatch:
+            bits = np.packbits(held[:, : -(-n_baskets // 64) * 64], axis=1)
+            return pa.RecordBatch.from_arrays([pa.array([bits.tobytes()], pa.binary())], ["bits"])
+
+        for batch in batches:
+            if not len(batch):
+                continue
+            orders, ranks = batch["order_id"].to_numpy(), np.searchsorted(products, batch["product_id"].to_numpy())
+            at = basket + np.cumsum(np.append(orders[0] != last, orders[1:] != orders[:-1]))
+            while at[-1] >= width:
+                fits = np.searchsorted(at, width)
+                held[ranks[:fits], at[:fits]] = True
+                yield packed(width)
+                held[:] = False
+                ranks, at = ranks[fits:], at[fits:] - width
+            held[ranks, at] = True
+            last, basket = orders[-1], at[-1]
+        if basket >= 0:
+            yield packed(basket + 1)
+
+    return items.repartition("order_id").sortWithinPartitions("order_id").mapInArrow(of_partition, "bits binary")
+
+
+def _count_sets(baskets: DataFrame, n_products: int, sets: list[tuple[int, ...]]) -> np.ndarray:
+    """How many baskets hold each of the sorted ``sets`` of product ranks."""
+    ranks = np.array(sets)
+    starts = np.flatnonzero(np.append(True, (ranks[1:, :-1] != ranks[:-1, :-1]).any(axis=1)))
+
+    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(ranks), np.int64)
+        for batch in batches:
+            for bits in batch["bits"]:
+                held = np.frombuffer(bits.as_buffer(), np.uint64).reshape(n_products, -1)
+                # Sets that differ in their last product only are counted together.
+                for low, high in zip(starts, [*starts[1:], len(ranks)]):
+                    both = held[ranks[low:high, -1]]
+                    for rank in ranks[low, :-1]:
+                        both &= held[rank]
+                    total[low:high] += np.bitwise_count(both).sum(axis=1, dtype=np.int64)
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["at", "n"])
+
+    counts = np.zeros(len(ranks), np.int64)
+    for row in baskets.mapInArrow(of_partition, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).collect():
+        counts[row["at"]] = row["n"]
+    return counts
+
+
+def _larger_sets(sets: list[tuple[int, ...]]) -> list[tuple[int, ...]]:
+    """The sets with one more product all of whose parts are among the sorted ``sets``."""
+    known, larger = set(sets), []
+    for _, group in groupby(sets, key=lambda s: s[:-1]):
+        for a, b in combinations(list(group), 2):
+            joined = (*a, b[-1])
+            if all(joined[:i] + joined[i + 1 :] in known for i in range(len(joined) - 2)):
+                larger.append(joined)
+    return larger
+
+
 def frequent_itemsets(lines: DataFrame, min_support: float = 0.01) -> DataFrame:
     """Every product set, of any size, held by at least ``min_support`` of the
     baskets: its products ascending, its basket count and its support."""
-    # FP-growth runs several jobs over the baskets; they are built once.
-    items = basket_items(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    items = lines.where(F.col("order_id") != 0).select("order_id", "product_id")
+    n = items.select("order_id").distinct().count()
+    least = max(1, min_support * n)
+    # Lines are at least as many as baskets, so no frequent product is missed here.
+    often = items.where("product_id IS NOT NULL").groupBy("product_id").agg(F.count("*").alias("n_lines")).where(F.col("n_lines") >= least)
+    products = np.array(sorted(row["product_id"] for row in often.collect()), np.int64)
+    kept = items.join(F.broadcast(lines.sparkSession.createDataFrame([(int(p),) for p in products], "product_id long")), "product_id", "left_semi")
+    baskets = _basket_bits(kept, products).persist(StorageLevel.MEMORY_AND_DISK)
+    found = []
     try:
-        n = items.select("order_id").distinct().count()
-        counts = product_basket_counts(items)
-        frequent = counts.where(F.col("n_baskets") >= F.lit(min_support) * F.lit(n)).select("product_id")
-        kept = items.join(frequent, "product_id", "left_semi")
-        trimmed = kept.groupBy("order_id").agg(F.collect_set("product_id").alias("items"))
-        # Every basket takes part, also those without a frequent product, so that
-        # FP-growth's threshold is taken over all N baskets.
-        baskets = items.select("order_id").distinct().join(trimmed, "order_id", "left").select(
-            F.coalesce(F.col("items"), F.array().cast("array<bigint>")).alias("items")
-        )
-        model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(baskets)
-        itemsets = model.freqItemsets.select(
-            F.array_sort("items").alias("items"),
-            F.col("freq").cast("bigint").alias("n_baskets"),
-            (F.col("freq").cast("double") / F.lit(n)).alias("support"),
-        ).checkpoint()
+        sets = [(rank,) for rank in range(len(products))]
+        while sets:
+            counted = [(s, int(k)) for s, k in zip(sets, _count_sets(baskets, len(products), sets)) if k >= least]
+            found += [(products[list(s)].tolist(), k, k / n) for s, k in counted]
+            sets = _larger_sets([s for s, _ in counted])
     finally:
-        items.unpersist()
+        baskets.unpersist()
+    itemsets = lines.sparkSession.createDataFrame(found, "items array<bigint>, n_baskets bigint, support double")
     return itemsets.orderBy(F.col("n_baskets").desc(), "items")
 
 

@@ -55,6 +55,17 @@ def test_frequent_itemsets_brute_force(lines, min_support):
     assert all(abs(s - c / n) < 1e-12 for c, s in got.values())
 
 
+def test_frequent_itemsets_over_many_blocks_of_baskets(spark, monkeypatch):
+    monkeypatch.setattr(mining, "BLOCK_CELLS", 64)
+    # Made-up baskets: 700 equal to one of five, with repeated lines.
+    kinds = [(1, 2, 3, 4), (1, 2, 3), (2, 4), (5,), (1, 5)]
+    rows = [(oid, p) for oid in range(1, 701) for p in kinds[oid % 5] * 2]
+    got = mining.frequent_itemsets(spark.createDataFrame(rows, "order_id long, product_id long"), 0.2).collect()
+    expected = Counter(c for kind in kinds for size in range(1, 5) for c in itertools.combinations(kind, size))
+    assert {tuple(r["items"]): r["n_baskets"] for r in got} == {c: 140 * k for c, k in expected.items()}
+    assert len(got) == len(expected)
+
+
 def test_pairs_and_rules_brute_force(lines):
     baskets = [set(p) for oid, p in BASKETS.items() if oid != 0]
     pair_counts = Counter(pair for b in baskets for pair in itertools.combinations(sorted(b), 2))
