@@ -298,6 +298,12 @@ def test_markov_likelihood_sums_over_all_paths():
     assert np.isclose(counts.emits.sum(), 5) and np.isclose(counts.moves.sum(), 3) and np.isclose(counts.start.sum(), 2)
 
 
+def test_word_counts_of_many_distinct_words(spark, monkeypatch):
+    monkeypatch.setattr(hidden_markov, "REMEMBERED_WORDS", 2)
+    docs = docs_of(spark, "A b\x0ba", "É é c\u00a0d", None, "", "b\n a").coalesce(1)
+    assert {r.word: r.n for r in hidden_markov.word_counts(docs).collect()} == {"a": 3, "b": 2, "É": 1, "é": 1, "c\u00a0d": 1}
+
+
 def test_markov_scores(spark):
     docs = docs_of(spark, "A b a", "a c", None, "d")
     rows = hidden_markov.score_texts(docs, F.col("doc_id") < 3, frequent_words=1).orderBy("doc_id").collect()
