@@ -323,6 +323,13 @@ def test_line_templates(spark):
     assert [r.n_dropped for r in rows] == [0, 2, 2, 2, 0, 0] and rows[4].text is None and rows[5].text == ""
 
 
+def test_repeated_documents_repeat_their_lines_once(spark):
+    # Invented lines; every document comes twice.
+    docs = docs_of(spark, *[f"own {c}\nOrder number {n} was sent by mail" for n, c in enumerate("abc")])
+    rows = line_templates.repeated_lines(docs.union(docs)).collect()
+    assert sorted((r.key.id, r.line, r.template) for r in rows) == [(n, 1, "Order number <#> was sent by mail") for n in (1, 2)]
+
+
 def test_fields_stay_fields_in_many_documents(spark):
     # Invented lines of one template; each value of its fields stands in about eight documents.
     names = [a + b for a in "bdfgklm" for b in ("ana", "elo", "iru", "oti", "una", "yra", "ebi")]
